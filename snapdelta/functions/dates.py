@@ -41,7 +41,7 @@ def calendar_date(c: Column | str) -> Column:
     """The ``DateType`` value of eight-digit text that forms a real calendar
     date, NULL otherwise (``20250230`` is not a date)."""
     c = _col(c)
-    parsed = F.try_to_date(c, F.lit("yyyyMMdd"))
+    parsed = F.try_to_date(c, "yyyyMMdd")
     return F.when(is_snapshot_date(c) & (F.date_format(parsed, "yyyyMMdd") == c), parsed)
 
 
