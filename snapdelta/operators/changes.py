@@ -135,6 +135,18 @@ def classify_by_key(
     )
 
 
+def new_keys(newer: DataFrame, older: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct key tuples of ``newer`` that ``older`` lacks, in one
+    aggregate.  A tuple with a NULL part never matches and is output once."""
+    keys = list(keys)
+    tagged = newer.select(*keys, F.lit(True).alias("_new")).unionByName(older.select(*keys, F.lit(False).alias("_new")))
+    seen = tagged.groupBy(*keys).agg(F.bool_or("_new").alias("_in_new"), F.bool_or(~F.col("_new")).alias("_in_old"))
+    null_part = F.lit(False)
+    for k in keys:
+        null_part = null_part | F.col(k).isNull()
+    return seen.where(F.col("_in_new") & (~F.col("_in_old") | null_part)).select(*keys)
+
+
 def coalesce_images(paired: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One merged image per key: newer values, falling back to older ones."""
     return paired.select(*_key_cols(keys), *[F.coalesce(last(v), prev(v)).alias(v) for v in values])

@@ -76,7 +76,7 @@ def pair_sides(
     newer: DataFrame, older: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """Pair two DataFrames holding the same columns (newer and older side)."""
-    cols = [*keys, *values]
+    cols = list(dict.fromkeys([*keys, *values]))
     tagged = newer.select(*cols, F.lit(True).alias(IS_LAST)).unionByName(
         older.select(*cols, F.lit(False).alias(IS_LAST))
     )
@@ -105,5 +105,6 @@ def pair_dates(
     cond = F.col(date_column).isin(last_value, prev_value)
     if row_filter is not None:
         cond = cond & row_filter
-    tagged = rows.where(cond).select(*keys, *values, (F.col(date_column) == F.lit(last_value)).alias(IS_LAST))
+    cols = list(dict.fromkeys([*keys, *values]))
+    tagged = rows.where(cond).select(*cols, (F.col(date_column) == F.lit(last_value)).alias(IS_LAST))
     return pair_tagged(tagged, keys, values)
