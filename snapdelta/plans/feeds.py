@@ -119,6 +119,14 @@ def branch_delta_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_feed(spark, result, fresh_dir(spark, "feeds/CNPJ14"))
 
 
+def sink_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The company delta feed written as delimited text with a header into a
+    fresh root output folder (replacing it), read back as strings."""
+    snaps = tables.registry(spark, tables_dir)
+    result = feed(snaps, tables.crosswalk(spark, tables_dir, ROOT.base), ROOT, "delta")
+    return publish_feed(spark, result, fresh_dir(spark, "feeds/CNPJ9"))
+
+
 def root_full_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every company of the newest snapshot (head-office row) with its ids,
     written as delimited text to a fresh root output folder."""

@@ -18,7 +18,8 @@ from snapdelta.operators.dedup import dedup_by_key
 from snapdelta.operators.enrich import rows_with_keys
 from snapdelta.operators.pairing import pair_sides
 from snapdelta.sources import tables
-from snapdelta.sources.parquet import read_snapshot_pair
+from snapdelta.session import fresh_dir
+from snapdelta.sources.parquet import read_snapshot_pair, write_parquet_table
 
 DATE = "data"
 
@@ -116,6 +117,14 @@ def tagged_changelog(spark: SparkSession, tables_dir: str, run_date: str | None
     return tagged_changelog_of(*sides(spark, tables_dir), run_date)
 
 
+def sink_parquet(spark: SparkSession, tables_dir: str, run_date: str | None = "2025-04-27") -> DataFrame:
+    """The tagged change log written as a Parquet table folder named for the
+    table (replacing it), read back."""
+    path = f"{fresh_dir(spark, 'results')}/CNPJ9"
+    write_parquet_table(tagged_changelog(spark, tables_dir, run_date), path)
+    return spark.read.parquet(path)
+
+
 def coalesce_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One merged image per company, new values falling back to old ones."""
     e = MESH_ROOT
