@@ -10,7 +10,7 @@ scan.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +48,9 @@ def previous_date(snapshots: DataFrame, date_column: str = "anomesdia") -> DataF
     return top.agg(F.when(F.count(F.lit(1)) == 2, F.min("snapshot_date")).cast("int").alias("previous_date"))
 
 
-@dataclass(frozen=True)
-class Resolved:
+class Resolved(NamedTuple):
+    """The dates one run compares (``prev`` is ``None`` in full mode)."""
+
     last: int
     prev: int | None
 

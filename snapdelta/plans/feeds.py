@@ -21,10 +21,10 @@ from snapdelta.operators import changes
 from snapdelta.operators.catalog import collect_dates, resolve_pair, resolve_requests
 from snapdelta.operators.dedup import dedup_by_key
 from snapdelta.operators.enrich import attach_external_id
-from snapdelta.operators.pairing import pair_dates
+from snapdelta.operators.pairing import IS_LAST, in_last, in_prev, last, pair_dates, pair_tagged
 from snapdelta.session import fresh_dir
 from snapdelta.sources import tables
-from snapdelta.sources.text import read_text_table, write_text_table
+from snapdelta.sources.text import READ_OPTIONS, read_text_table, write_text_table
 
 log = logging.getLogger(__name__)
 
@@ -240,6 +240,51 @@ def resolve_snapshot_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolved.select("request_id", "base", "type_process", "last_date", "prev_date", "outcome")
 
 
+def request_feeds(snapshots: DataFrame, resolved: list, entity: Entity, crosswalk: DataFrame) -> DataFrame:
+    """The feeds of every resolved request of one entity, from one scan.
+
+    Each row of a needed date is tagged with every (request, side) that uses
+    its date and fanned out, then one aggregate on ``(request_id, key)``
+    deduplicates and pairs all requests at once; full requests keep every
+    key of their date, delta requests the new and renamed keys.  One left
+    join attaches the ids.  The tags enter the plan as a literal map from
+    date to tags, sized by the number of requests.
+    """
+    tags: dict[str, list] = {}
+    full: dict[int, bool] = {}
+    for r in resolved:
+        rid = int(r["request_id"])
+        full[rid] = r["type_process"] == "full"
+        tags.setdefault(f"{r['last_date']:08d}", []).append((rid, True))
+        if not full[rid]:
+            tags.setdefault(f"{r['prev_date']:08d}", []).append((rid, False))
+    tag_struct = "struct<request_id:bigint,is_last:boolean>"
+    tag_map = F.create_map(
+        *[
+            x
+            for date, ts in sorted(tags.items())
+            for x in (
+                F.lit(date),
+                F.array(*[F.struct(F.lit(rid).cast("bigint").alias("request_id"), F.lit(last).alias("is_last")) for rid, last in ts]).cast(f"array<{tag_struct}>"),
+            )
+        ]
+    )
+    rows = snapshots.where(F.col(DATE).isin(*sorted(tags)))
+    cond = entity.filter_condition()
+    if cond is not None:
+        rows = rows.where(cond)
+    tagged = rows.select(*entity.columns, F.explode(F.try_element_at(tag_map, F.col(DATE))).alias("_t")).select(
+        F.col("_t.request_id").alias("request_id"), *entity.columns, F.col("_t.is_last").alias(IS_LAST)
+    )
+    keys = ["request_id", *entity.keys]
+    paired = pair_tagged(tagged, keys, entity.values)
+    full_map = F.create_map(*[x for rid, f in sorted(full.items()) for x in (F.lit(rid).cast("bigint"), F.lit(f))])
+    is_full = F.coalesce(F.try_element_at(full_map, F.col("request_id")), F.lit(False))
+    keep = in_last() & (is_full | ~in_prev() | changes.tracked_differs(entity.tracked))
+    out = paired.where(keep).select(*keys, *[last(v).alias(v) for v in entity.values])
+    return attach_external_id(out, crosswalk, entity)
+
+
 def run_requests(
     spark: SparkSession,
     snapshots: DataFrame,
@@ -247,32 +292,31 @@ def run_requests(
     crosswalks: dict[str, DataFrame],
     out_dir: str,
 ) -> tuple[DataFrame, DataFrame]:
-    """Run every submitted request from one extraction.
+    """Run every submitted request from one extraction per entity.
 
     One date query resolves all requests; the resolved request list (a run
-    configuration, one row per request) is read on the driver to plan each
-    feed with literal dates.  All feeds are unioned, tagged with their
-    ``request_id``, and written in one job as delimited text partitioned by
-    request, so each request's feed lands in its own folder.  Returns the
-    feed rows read back and the resolution report, whose rejected and
-    skipped requests are also logged.
+    configuration, one row per request) is read on the driver to build the
+    tags.  The feeds of all requests are written in one job as delimited
+    text partitioned by request, so each request's feed lands in its own
+    folder.  Returns the feed rows read back and the resolution report,
+    whose rejected and skipped requests are also logged.
     """
     resolved = resolve_requests(requests, collect_dates(snapshots, DATE))
     report = resolved.select("request_id", "base", "type_process", "last_date", "prev_date", "outcome")
-    plans = []
+    by_entity: dict[str, list] = {}
     for r in report.collect():
         if r["outcome"] != "ok":
             log.warning("request %s (%s, %s) not run: %s", r["request_id"], r["base"], r["type_process"], r["outcome"])
             continue
-        entity = registry_entity(r["base"])
-        xw = crosswalks[entity.base]
-        if r["type_process"] == "full":
-            part = full_feed(snapshots, xw, entity, r["last_date"])
-        else:
-            part = delta_feed(snapshots, xw, entity, r["last_date"], r["prev_date"])
-        plans.append(
+        by_entity.setdefault(r["base"], []).append(r)
+    columns = ["request_id", "base", "entity_key", "des_nome_cliente_razao_social", "status", "id_chave_dynamics"]
+    parts = []
+    for base, resolved_rows in sorted(by_entity.items()):
+        entity = registry_entity(base)
+        part = request_feeds(snapshots, resolved_rows, entity, crosswalks[entity.base])
+        parts.append(
             part.select(
-                F.lit(r["request_id"]).cast("bigint").alias("request_id"),
+                F.col("request_id"),
                 F.lit(entity.base).alias("base"),
                 F.col(entity.key).alias("entity_key"),
                 F.col("des_nome_cliente_razao_social"),
@@ -280,25 +324,18 @@ def run_requests(
                 F.col(entity.id_column).alias("id_chave_dynamics"),
             )
         )
-    columns = ["request_id", "base", "entity_key", "des_nome_cliente_razao_social", "status", "id_chave_dynamics"]
-    if not plans:
-        empty = "request_id bigint, base string, entity_key string, des_nome_cliente_razao_social string, status string, id_chave_dynamics string"
+    if not parts:
+        empty = ", ".join(f"{c} {'bigint' if c == 'request_id' else 'string'}" for c in columns)
         return spark.createDataFrame([], empty), report
-    union = plans[0]
-    for p in plans[1:]:
+    union = parts[0]
+    for p in parts[1:]:
         union = union.unionByName(p)
     write_text_table(union, out_dir, partition_by=("request_id",))
-    back = spark.read.options(**_partitioned_read_options()).csv(out_dir)
+    back = spark.read.options(**READ_OPTIONS).csv(out_dir)
     back = back.select(F.col("request_id").cast("bigint").alias("request_id"), *[F.col(c) for c in columns[1:]])
     return back, report
 
 
-def _partitioned_read_options() -> dict[str, str]:
-    from snapdelta.sources.text import READ_OPTIONS
-
-    return dict(READ_OPTIONS)
-
-
 def multi_entity_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entry point: every submitted request's feed, each written to its own
     folder below a fresh run folder, returned as one tagged table."""
