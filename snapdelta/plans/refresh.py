@@ -2,11 +2,17 @@
 
 One refresh step compares the current snapshot of date ``S`` with the
 baseline's newest date ``B``, writes the key audit as the result table,
-publishes ``S`` into the baseline and retires ``B``.  Steps are restartable:
-each stage is recorded in an append-only journal, and a run that finds an
-unfinished step completes it from the first unfinished stage before doing
-anything else.  The new date is published with a staged partition write, and
-the old date is dropped only after the new one is published.
+publishes ``S`` into the baseline and retires ``B``, in that order.  The new
+date is published with a staged partition write, and the old date is dropped
+only after the new one is published.
+
+Steps are restartable.  A step is recorded as ``started`` in an append-only
+journal before it changes anything and as ``retired`` once done.  Every
+stage in between is idempotent (the audit is deterministic, publishing
+overwrites the date, dropping an absent date does nothing), so a run that
+finds a started step completes it before doing anything else: while ``B`` is
+still in the baseline it redoes all stages, and once ``B`` is gone it only
+records the step as done.
 """
 
 from __future__ import annotations
@@ -25,7 +31,7 @@ from snapdelta.sources.parquet import drop_partition, publish_partition, table_d
 log = logging.getLogger(__name__)
 
 DATE = "data"
-STAGES = ("started", "diffed", "published", "retired")
+STAGES = ("started", "retired")
 JOURNAL_SCHEMA = "run_last int, run_prev int, stage string, at timestamp"
 
 
@@ -65,20 +71,14 @@ def unfinished(spark: SparkSession, target: Baseline) -> list[tuple[int, int, st
     return [(r["run_last"], r["run_prev"], STAGES[r["r"] - 1]) for r in rows]
 
 
-def _finish(spark: SparkSession, current: DataFrame, target: Baseline, s: int, b: int, stage: str) -> None:
-    done = STAGES.index(stage)
-    if done < STAGES.index("diffed"):
+def _finish(spark: SparkSession, current: DataFrame, target: Baseline, s: int, b: int) -> None:
+    if b in table_dates(spark, target.table, DATE):
         newer = current.where(F.col(DATE) == s)
         older = spark.table(target.table).where(F.col(DATE) == b)
         write_parquet_table(classify_by_key_of(newer, older), target.result_path(s))
-        _record(spark, target, s, b, "diffed")
-    if done < STAGES.index("published"):
-        publish_partition(current.where(F.col(DATE) == s), target.table)
-        _record(spark, target, s, b, "published")
-    if done < STAGES.index("retired"):
-        if s != b:
-            drop_partition(spark, target.table, DATE, b)
-        _record(spark, target, s, b, "retired")
+        publish_partition(newer, target.table)
+        drop_partition(spark, target.table, DATE, b)
+    _record(spark, target, s, b, "retired")
 
 
 def resume(spark: SparkSession, current: DataFrame, target: Baseline) -> list[tuple[int, int]]:
@@ -86,7 +86,7 @@ def resume(spark: SparkSession, current: DataFrame, target: Baseline) -> list[tu
     out = []
     for s, b, stage in unfinished(spark, target):
         log.warning("resuming refresh %s against %s after stage %s", s, b, stage)
-        _finish(spark, current, target, s, b, stage)
+        _finish(spark, current, target, s, b)
         out.append((s, b))
     return out
 
@@ -101,7 +101,7 @@ def refresh_step(spark: SparkSession, current: DataFrame, target: Baseline, run_
     if run_last <= b:
         return None
     _record(spark, target, run_last, b, "started")
-    _finish(spark, current, target, run_last, b, "started")
+    _finish(spark, current, target, run_last, b)
     return run_last, b
 
 

@@ -160,7 +160,7 @@ def test_refresh_cycle_once_then_nothing(spark):
     assert _state(spark, target) == state
 
 
-@pytest.mark.parametrize("stopped_after", ["started", "diffed", "published"])
+@pytest.mark.parametrize("stopped_after", ["started", "diffed", "published", "retired"])
 def test_refresh_resumes_after_a_stop(spark, stopped_after):
     folder = data_dir("sf0.01")
     clean_current, clean = _refresh_setup(spark, folder)
@@ -168,18 +168,19 @@ def test_refresh_resumes_after_a_stop(spark, stopped_after):
     current, target = _refresh_setup(spark, folder)
     s = current.agg(F.max("data")).first()[0]
     b = table_dates(spark, target.table, "data")[-1]
-    # Replay the stages a stopped run would have completed.
+    # Replay the work a run stopped after ``stopped_after`` would have done.
     refresh._record(spark, target, s, b, "started")
-    if stopped_after in ("diffed", "published"):
-        newer, older = current.where(F.col("data") == s), spark.table(target.table).where(F.col("data") == b)
+    newer, older = current.where(F.col("data") == s), spark.table(target.table).where(F.col("data") == b)
+    if stopped_after != "started":
         write_parquet_table(mesh.classify_by_key_of(newer, older), target.result_path(s))
-        refresh._record(spark, target, s, b, "diffed")
-    if stopped_after == "published":
-        publish_partition(current.where(F.col("data") == s), target.table)
-        refresh._record(spark, target, s, b, "published")
+    if stopped_after in ("published", "retired"):
+        publish_partition(newer, target.table)
+    if stopped_after == "retired":
+        drop_partition(spark, target.table, "data", b)
     out = refresh.refresh_cycle(spark, current, target)
     assert _state(spark, target) == _state(spark, clean)
     assert normalise(out.collect()) == normalise(spark.read.parquet(clean.result_path(s)).collect())
+    assert refresh.unfinished(spark, target) == []
 
 
 def test_catch_up_steps_through_every_pending_date(spark):
