@@ -76,11 +76,10 @@ def snapshot_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     counts = date_row_counts(tables.registry(spark, tables_dir), DATE)
     top = counts.select("snapshot_date").orderBy(F.desc("snapshot_date")).limit(2)
+    newest = counts.agg(F.max("snapshot_date")).scalar()
     roles = top.select(
         "snapshot_date",
-        F.when(F.col("snapshot_date") == F.max("snapshot_date").over(Window.partitionBy()), F.lit("last"))
-        .otherwise(F.lit("prev"))
-        .alias("role"),
+        F.when(F.col("snapshot_date") == newest, F.lit("last")).otherwise(F.lit("prev")).alias("role"),
     )
     requests = tables.run_requests(spark, tables_dir)
     pins = (
@@ -225,31 +224,46 @@ def _date_map(pairs: list[tuple[int, int]]):
 
 def change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Company inserts (``I``), renames (``A``) and removals (``D``) for every
-    pair of consecutive valid dates, in one pass.
+    pair of consecutive valid dates."""
+    return change_history_of(tables.registry(spark, tables_dir), ROOT)
 
-    Each head-office row is tagged as the newer side of its own date's pair
-    and as the older side of the next date's pair; one aggregate on
-    ``(pair, key)`` then deduplicates and pairs every comparison at once.
+
+def branch_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Establishment inserts, renames and removals for every pair of
+    consecutive valid dates."""
+    return change_history_of(tables.registry(spark, tables_dir), BRANCH)
+
+
+def change_history_of(snaps: DataFrame, entity: Entity) -> DataFrame:
+    """Changes of ``entity`` for every pair of consecutive valid dates, in
+    one pass.
+
+    Each row is tagged as the newer side of its own date's pair and as the
+    older side of the next date's pair; one aggregate on ``(pair, key)`` then
+    deduplicates and pairs every comparison at once.
     """
-    snaps = tables.registry(spark, tables_dir)
     dates = collect_dates(snaps, DATE)
     next_of = _date_map(list(zip(dates, dates[1:])))
     prev_of = _date_map(list(zip(dates[1:], dates)))
     first = dates[0] if dates else None
     d = snapshot_date(DATE)
-    rows = snaps.where(d.isNotNull() & ROOT.filter_condition()).select(d.alias("_d"), *ROOT.columns)
+    cond = d.isNotNull()
+    if entity.row_filter:
+        cond = cond & entity.filter_condition()
+    rows = snaps.where(cond).select(d.alias("_d"), *entity.columns)
     as_last = rows.where(F.col("_d") != F.lit(first)).select(
-        F.col("_d").alias("snapshot_date"), *ROOT.columns, F.lit(True).alias(IS_LAST)
+        F.col("_d").alias("snapshot_date"), *entity.columns, F.lit(True).alias(IS_LAST)
     )
     as_prev = rows.select(
-        F.try_element_at(next_of, F.col("_d")).alias("snapshot_date"), *ROOT.columns, F.lit(False).alias(IS_LAST)
+        F.try_element_at(next_of, F.col("_d")).alias("snapshot_date"), *entity.columns, F.lit(False).alias(IS_LAST)
     ).where(F.col("snapshot_date").isNotNull())
-    paired = pair_tagged(as_last.unionByName(as_prev), ["snapshot_date", *ROOT.keys], ROOT.values)
-    log = changes.tagged_changelog(paired, ["snapshot_date", *ROOT.keys], ROOT.values, ROOT.tracked)
+    keys = ["snapshot_date", *entity.keys]
+    paired = pair_tagged(as_last.unionByName(as_prev), keys, entity.values)
+    log = changes.tagged_changelog(paired, keys, entity.values, entity.tracked)
     return log.select(
         "snapshot_date",
         F.try_element_at(prev_of, F.col("snapshot_date")).alias("previous_date"),
-        *ROOT.columns,
+        *entity.columns,
         "acao",
     )
 
