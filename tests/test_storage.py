@@ -193,6 +193,14 @@ def test_catch_up_steps_through_every_pending_date(spark):
     assert steps == list(zip(pending, [base[-1], *pending[:-1]]))
     assert table_dates(spark, target.table, "data") == [*base[:-1], pending[-1]]
     assert refresh.refresh_catch_up(spark, current, target).count() == 0
+    original = tables.baseline(spark, folder)
+    for run_last, run_prev in steps:
+        older = (original if run_prev == base[-1] else current).where(F.col("data") == run_prev)
+        audit = mesh.classify_by_key_of(current.where(F.col("data") == run_last), older).select(
+            "cnpj9", "acao", "razao_social_last", "razao_social_prev", "id_cliente_last", "id_cliente_prev"
+        )
+        step = out.where((F.col("run_last") == run_last) & (F.col("run_prev") == run_prev)).drop("run_last", "run_prev")
+        assert normalise(step.collect()) == normalise(audit.collect())
 
 
 def test_merge_is_idempotent(spark):
