@@ -153,6 +153,24 @@ def crosswalk_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_key.join(companies, "num_cpfcnpj", "left_anti")
 
 
+def crosswalk_key_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crosswalk company keys that match no company of the newest snapshot as
+    stored, but match one once the leading zeros they lost are restored
+    (digits only, padded to nine).  ``crosswalk_rows`` counts the crosswalk
+    rows of the stored key, repeats included."""
+    snaps = tables.registry(spark, tables_dir)
+    companies = (
+        rows_at(snaps, _latest(snaps)).where(ROOT.filter_condition() & F.col("num_cpfcnpj").isNotNull())
+        .select("num_cpfcnpj").distinct()
+    )
+    xw = tables.crosswalk(spark, tables_dir, ROOT.base).where(F.col("num_cpfcnpj").rlike("^[0-9]{1,8}$"))
+    per_key = xw.groupBy("num_cpfcnpj").agg(F.count(F.lit(1)).alias("crosswalk_rows"))
+    orphans = per_key.join(companies, "num_cpfcnpj", "left_anti")
+    repaired = orphans.withColumn("repaired_key", F.lpad("num_cpfcnpj", 9, "0"))
+    matched = repaired.join(companies.withColumnRenamed("num_cpfcnpj", "repaired_key"), "repaired_key", "left_semi")
+    return matched.select("num_cpfcnpj", "repaired_key", "crosswalk_rows")
+
+
 def _coverage(rows: DataFrame, crosswalk: DataFrame, entity: Entity) -> DataFrame:
     key = entity.key
     keys = rows.select(key).distinct()
