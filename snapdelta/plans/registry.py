@@ -214,9 +214,14 @@ def snapshot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_roots_per_date(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct companies per valid date (HyperLogLog++, relative
-    standard deviation ``rsd``; the default keeps 2% at four deviations)."""
+def approx_distinct_roots_per_date(spark: SparkSession, tables_dir: str, rsd: float = 0.008) -> DataFrame:
+    """Estimated distinct companies per valid date (HyperLogLog++).
+
+    ``rsd`` sets the sketch precision: the default gives 2^15 registers, a
+    standard error of about 0.61%, so an estimate misses 2% about once in a
+    thousand dates.  Each task ships one fixed-size sketch per date, however
+    many rows it read.
+    """
     snaps = tables.registry(spark, tables_dir)
     d = snapshot_date(DATE)
     return (
