@@ -235,7 +235,7 @@ def enrich_external_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw establishment row of the newest snapshot with its ids."""
     snaps = tables.registry(spark, tables_dir)
     rows = rows_at(snaps, _latest(snaps)).select(*BRANCH.columns)
-    return attach_external_id(rows, tables.crosswalk(spark, tables_dir, BRANCH.base), BRANCH)
+    return attach_external_id(rows, tables.crosswalk(spark, tables_dir, BRANCH.base), BRANCH, split_hot=True)
 
 
 def _date_map(pairs: list[tuple[int, int]]):

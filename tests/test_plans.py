@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapdelta.entities import ROOT
 from snapdelta.plans import feeds, registry
 from snapdelta.sources import tables
-from tests.helpers import data_dir
+from tests.helpers import data_dir, normalise
 
 
 def _plan(df) -> str:
@@ -56,3 +56,31 @@ def test_approx_distinct_within_two_percent(spark):
     assert approx.keys() == exact.keys()
     for date, n in exact.items():
         assert abs(approx[date] - n) <= 0.02 * n, (date, approx[date], n)
+
+
+def test_hot_key_is_joined_apart(spark):
+    """One key holding a third of the raw rows is joined against a broadcast
+    of its few matching rows, the rest by a shuffled join; results equal the
+    plain join.  The rows are invented for the test."""
+    from snapdelta.entities import BRANCH
+    from snapdelta.operators.enrich import attach_external_id, rows_with_keys, top_keys
+
+    n = 30000
+    hot = F.when(F.col("id") % 3 == 0, F.lit("00000000000100"))
+    rows = spark.range(n).select(
+        hot.otherwise(F.format_string("%014d", F.col("id"))).alias("num_cpfcnpj14"),
+        F.concat(F.lit("Nome "), F.col("id").cast("string")).alias("des_nome_cliente_razao_social"),
+        F.lit("ABERTA").alias("des_cpfcnpj14_status"),
+    )
+    xw = spark.range(0, n, 7).where(F.col("id") % 3 != 0).select(
+        F.format_string("%014d", F.col("id")).alias("num_cpfcnpj14"),
+        F.concat(F.lit("id-"), F.col("id").cast("string")).alias("id_chave_dynamics"),
+    ).unionByName(spark.createDataFrame([("00000000000100", "id-hot")], "num_cpfcnpj14 string, id_chave_dynamics string"))
+    assert top_keys(rows, "num_cpfcnpj14", 1) == ["00000000000100"]
+    split = attach_external_id(rows, xw, BRANCH, split_hot=True)
+    plain = attach_external_id(rows, xw, BRANCH)
+    assert "BroadcastHashJoin" in _plan(split)
+    assert normalise(split.collect()) == normalise(plain.collect())
+    semi = rows_with_keys(rows, xw, ["num_cpfcnpj14"])
+    plain_semi = rows.join(xw.select("num_cpfcnpj14"), "num_cpfcnpj14", "left_semi")
+    assert normalise(semi.collect()) == normalise(plain_semi.collect())
