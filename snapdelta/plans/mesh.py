@@ -190,6 +190,38 @@ def delta_with_cached_rows(spark: SparkSession, tables_dir: str, run_date: str |
     return delta.unionByName(cached, allowMissingColumns=True)
 
 
+def late_rows_report_of(current: DataFrame) -> DataFrame:
+    """Per published date: rows, first and last load time, the next date's
+    first load time, and ``late_rows``, the rows loaded after the next date
+    began loading (NULL for the newest date, which has no next date).
+
+    The first load time of each date comes from one small aggregate (one row
+    per date); it enters the counting aggregate as a literal map.
+    """
+    firsts = sorted(
+        (r[0], r[1]) for r in current.groupBy(DATE).agg(F.min("ts_carga")).where(F.col(DATE).isNotNull()).collect()
+    )
+    pairs = [x for (d, _), (_, t) in zip(firsts, firsts[1:]) for x in (F.lit(d), F.lit(t))]
+    next_first = (
+        F.try_element_at(F.create_map(*pairs), F.col(DATE)) if pairs else F.lit(None).cast("timestamp")
+    )
+    report = current.groupBy(DATE).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("ts_carga").alias("first_load"),
+        F.max("ts_carga").alias("last_load"),
+        F.first(next_first).alias("next_first_load"),
+        F.count_if(F.col("ts_carga") > next_first).alias("_late"),
+    )
+    late = F.when(F.col("next_first_load").isNotNull(), F.col("_late"))
+    return report.select(DATE, "rows", "first_load", "last_load", "next_first_load", late.alias("late_rows"))
+
+
+def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published rows loaded after the next date's rows began loading, per
+    date: the rows a refresh taken at that moment would miss."""
+    return late_rows_report_of(tables.mesh(spark, tables_dir))
+
+
 # Column maps ------------------------------------------------------------
 
 # Named maps from the published snapshot's columns to the registry's.
