@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EIGHT_DIGITS = r"^[0-9]{8}$"
+EIGHT_DIGITS = r"\A[0-9]{8}\z"
 
 
 def _col(c: Column | str) -> Column:

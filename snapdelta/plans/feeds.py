@@ -223,6 +223,32 @@ def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.status_transitions(paired_snapshots(snaps, ROOT, last, prev), ROOT.key, ROOT.carried[0])
 
 
+def feed_replay_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys where replaying the delta feed onto the previous company snapshot
+    does not give the newest one.
+
+    The replay keeps every key of the previous snapshot and takes the newer
+    name for keys the delta feed reports.  Disagreements with the newest
+    snapshot are keys the feed cannot remove (``not_removed``) and names
+    cleared to or filled in from NULL (``name_not_updated``).  Only non-NULL
+    keys are compared; the whole check is one pairing aggregate.
+    """
+    snaps, last_date, prev_date = _newest_pair(spark, tables_dir)
+    paired = paired_snapshots(snaps, ROOT, last_date, prev_date)
+    name = ROOT.tracked[0]
+    reported = in_last() & (~in_prev() | changes.tracked_differs(ROOT.tracked))
+    replayed = F.when(reported, last(name)).otherwise(F.col("_p")[name])
+    in_replay = in_prev() | reported
+    reason = (
+        F.when(in_replay & ~in_last(), F.lit("not_removed"))
+        .when(in_replay & in_last() & ~replayed.eqNullSafe(last(name)), F.lit("name_not_updated"))
+    )
+    checked = paired.where(F.col(ROOT.key).isNotNull()).select(
+        ROOT.key, replayed.alias("replayed_name"), last(name).alias("last_name"), reason.alias("reason")
+    )
+    return checked.where(F.col("reason").isNotNull())
+
+
 def entity_snapshot_job(
     spark: SparkSession, tables_dir: str, entity: str = "CNPJ9", date: int = 20250405
 ) -> DataFrame:

@@ -163,7 +163,7 @@ def crosswalk_key_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows_at(snaps, _latest(snaps)).where(ROOT.filter_condition() & F.col("num_cpfcnpj").isNotNull())
         .select("num_cpfcnpj").distinct()
     )
-    xw = tables.crosswalk(spark, tables_dir, ROOT.base).where(F.col("num_cpfcnpj").rlike("^[0-9]{1,8}$"))
+    xw = tables.crosswalk(spark, tables_dir, ROOT.base).where(F.col("num_cpfcnpj").rlike(r"\A[0-9]{1,8}\z"))
     per_key = xw.groupBy("num_cpfcnpj").agg(F.count(F.lit(1)).alias("crosswalk_rows"))
     orphans = per_key.join(companies, "num_cpfcnpj", "left_anti")
     repaired = orphans.withColumn("repaired_key", F.lpad("num_cpfcnpj", 9, "0"))
@@ -332,8 +332,8 @@ def validation_reason(c=F.col):
     return (
         F.when(~is_calendar_date(DATE), F.lit("bad_date"))
         .when(root.isNull() | branch.isNull(), F.lit("null_key"))
-        .when(~root.rlike(r"^[0-9]{9}$"), F.lit("bad_root"))
-        .when(~branch.rlike(r"^[0-9]{14}$"), F.lit("bad_branch"))
+        .when(~root.rlike(r"\A[0-9]{9}\z"), F.lit("bad_root"))
+        .when(~branch.rlike(r"\A[0-9]{14}\z"), F.lit("bad_branch"))
         .when(filial.isNull() | (filial != F.substring(branch, 9, 4)), F.lit("bad_filial"))
         .when(F.substring(branch, 1, 8) != F.substring(root, 2, 8), F.lit("root_mismatch"))
     )
