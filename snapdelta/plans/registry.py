@@ -273,15 +273,21 @@ def change_history_of(snaps: DataFrame, entity: Entity) -> DataFrame:
     cond = d.isNotNull()
     if entity.row_filter:
         cond = cond & entity.filter_condition()
-    rows = snaps.where(cond).select(d.alias("_d"), *entity.columns)
-    as_last = rows.where(F.col("_d") != F.lit(first)).select(
-        F.col("_d").alias("snapshot_date"), *entity.columns, F.lit(True).alias(IS_LAST)
+    # Each row is the newer side of its own date's pair (except on the first
+    # date) and the older side of the next date's pair (except on the last).
+    tags = F.filter(
+        F.array(
+            F.struct(F.when(d != F.lit(first), d).alias("pair"), F.lit(True).alias("is_last")),
+            F.struct(F.try_element_at(next_of, d).alias("pair"), F.lit(False).alias("is_last")),
+        ),
+        lambda t: t["pair"].isNotNull(),
+    )
+    fanned = snaps.where(cond).select(*entity.columns, F.explode(tags).alias("_t"))
+    tagged = fanned.select(
+        F.col("_t.pair").alias("snapshot_date"), *entity.columns, F.col("_t.is_last").alias(IS_LAST)
     )
-    as_prev = rows.select(
-        F.try_element_at(next_of, F.col("_d")).alias("snapshot_date"), *entity.columns, F.lit(False).alias(IS_LAST)
-    ).where(F.col("snapshot_date").isNotNull())
     keys = ["snapshot_date", *entity.keys]
-    paired = pair_tagged(as_last.unionByName(as_prev), keys, entity.values)
+    paired = pair_tagged(tagged, keys, entity.values)
     log = changes.tagged_changelog(paired, keys, entity.values, entity.tracked)
     return log.select(
         "snapshot_date",
