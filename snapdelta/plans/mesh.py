@@ -18,7 +18,7 @@ from snapdelta.operators.dedup import dedup_by_key
 from snapdelta.operators.enrich import rows_with_keys
 from snapdelta.operators.pairing import pair_sides
 from snapdelta.sources import tables
-from snapdelta.session import fresh_dir
+from snapdelta.session import fresh_dir, shared_dir
 from snapdelta.sources.parquet import read_snapshot_pair, write_parquet_table
 
 DATE = "data"
@@ -177,15 +177,22 @@ def lookup_cached_rows_of(baseline: DataFrame, delta: DataFrame) -> DataFrame:
 
 
 def lookup_cached_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cached baseline rows of the companies in the value-based delta."""
+    """Cached baseline rows of the companies in the value-based delta.
+
+    The delta's keys are materialised once in the shared checkpoint folder,
+    since the lookup reads them twice (hot and other keys)."""
+    shared_dir(spark)
     delta = classify_by_value_of(*sides(spark, tables_dir), None)
-    return lookup_cached_rows_of(tables.baseline(spark, tables_dir), delta)
+    keys = delta.select("cnpj_raiz").where(F.col("cnpj_raiz").isNotNull()).distinct().checkpoint()
+    return lookup_cached_rows_of(tables.baseline(spark, tables_dir), keys)
 
 
 def delta_with_cached_rows(spark: SparkSession, tables_dir: str, run_date: str | None = "2025-04-27") -> DataFrame:
     """The value-based delta followed by the cached rows of its companies,
-    combined by column name."""
-    delta = classify_by_value_of(*sides(spark, tables_dir), run_date)
+    combined by column name.  The delta is materialised once in the shared
+    checkpoint folder and read for both parts."""
+    shared_dir(spark)
+    delta = classify_by_value_of(*sides(spark, tables_dir), run_date).checkpoint()
     cached = lookup_cached_rows_of(tables.baseline(spark, tables_dir), delta)
     return delta.unionByName(cached, allowMissingColumns=True)
 
