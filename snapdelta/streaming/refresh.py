@@ -10,8 +10,10 @@ then:
 * late rows of a date the baseline already holds as its newest copy are
   republished into that baseline date, so the baseline stays an exact copy.
 
-The streaming checkpoint makes each batch run once; the refresh journal makes
-a batch interrupted midway resume where it stopped.
+The streaming checkpoint makes each batch count once; a batch replayed after
+a failure overwrites the partitions it landed before (idempotent landing),
+and the refresh journal makes an interrupted refresh resume where it
+stopped.
 """
 
 from __future__ import annotations
@@ -27,17 +29,38 @@ from snapdelta.streaming.ingest import landing_stream
 DATE = "data"
 
 
-def _land(batch: DataFrame, current_dir: str) -> list[int]:
-    dates = [r[0] for r in batch.select(DATE).distinct().collect()]
+BATCH = "_batch"
+
+
+def _land(batch: DataFrame, current_dir: str, batch_id: int) -> list[int]:
+    """Write one micro-batch into the current table under its own
+    ``(data, _batch)`` partitions.  A replayed batch overwrites exactly its
+    own partitions, so landing is idempotent."""
+    dates = sorted(r[0] for r in batch.select(DATE).distinct().collect())
     if dates:
-        batch.write.mode("append").partitionBy(DATE).parquet(current_dir)
-    return sorted(dates)
+        (
+            batch.withColumn(BATCH, F.lit(int(batch_id)))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(DATE, BATCH)
+            .parquet(current_dir)
+        )
+    return dates
+
+
+def read_current(spark: SparkSession, current_dir: str) -> DataFrame:
+    """The current table built from landed micro-batches."""
+    return spark.read.parquet(current_dir).drop(BATCH)
 
 
-def refresh_batch(spark: SparkSession, batch: DataFrame, current_dir: str, target: Baseline) -> None:
+def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, current_dir: str, target: Baseline) -> None:
     """Land one micro-batch and refresh what it closes (see module doc)."""
-    landed = _land(batch, current_dir)
-    current = spark.read.parquet(current_dir)
+    batch.persist()
+    try:
+        landed = _land(batch, current_dir, batch_id)
+    finally:
+        batch.unpersist()
+    current = read_current(spark, current_dir)
     resume(spark, current, target)
     if not landed:
         return
@@ -63,7 +86,7 @@ def start_continuous_refresh(
 ) -> StreamingQuery:
     """Start the continuous refresh over ``landing_dir``."""
     rows = landing_stream(spark, landing_dir, files_per_batch=files_per_batch)
-    writer = rows.writeStream.foreachBatch(lambda b, _: refresh_batch(spark, b, current_dir, target)).option(
+    writer = rows.writeStream.foreachBatch(lambda b, i: refresh_batch(spark, b, i, current_dir, target)).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -231,3 +231,18 @@ def test_ingest_is_exactly_once_across_a_restart(spark):
         ingest.start_ingest(spark, str(landing), target, checkpoint).awaitTermination()
     ingest.start_ingest(spark, str(landing), target, checkpoint).awaitTermination()
     assert normalise(ingest.read_landed(spark, target).collect()) == normalise(rows.collect())
+
+
+def test_replayed_micro_batch_lands_once(spark):
+    from snapdelta.streaming import refresh as continuous
+
+    folder = data_dir("sf0.001")
+    target = refresh.Baseline(_baseline_table(spark, folder), fresh_dir(spark, "results"), fresh_dir(spark, "journal"))
+    current_dir = fresh_dir(spark, "current")
+    rows = tables.mesh(spark, folder)
+    first = rows.agg(F.min("data")).first()[0]
+    batch = rows.where(F.col("data") == first)
+    continuous.refresh_batch(spark, batch, 0, current_dir, target)
+    continuous.refresh_batch(spark, batch, 0, current_dir, target)
+    landed = continuous.read_current(spark, current_dir).select(*MESH_COLUMNS)
+    assert normalise(landed.collect()) == normalise(batch.collect())
