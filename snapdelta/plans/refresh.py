@@ -118,7 +118,7 @@ def refresh_cycle(spark: SparkSession, current: DataFrame, target: Baseline) ->
     if step is not None:
         steps.append(step)
     if not steps:
-        return classify_by_key_of(current.limit(0), current.limit(0))
+        return classify_by_key_of(current, current).where(F.lit(False))
     return spark.read.parquet(target.result_path(steps[-1][0]))
 
 
