@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdelta.entities import BRANCH, ROOT, Entity, registry_entity
@@ -266,49 +266,88 @@ def resolve_snapshot_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolved.select("request_id", "base", "type_process", "last_date", "prev_date", "outcome")
 
 
-def request_feeds(snapshots: DataFrame, resolved: list, entity: Entity, crosswalk: DataFrame) -> DataFrame:
-    """The feeds of every resolved request of one entity, from one scan.
+FEED_COLUMNS = ["request_id", "base", "entity_key", "des_nome_cliente_razao_social", "status", "id_chave_dynamics"]
+
+
+def request_feeds(snapshots: DataFrame, resolved: list, crosswalks: dict[str, DataFrame]) -> DataFrame:
+    """The feeds of every resolved request, of any registry entity, from one
+    scan of the snapshots.
 
     Each row of a needed date is tagged with every (request, side) that uses
-    its date and fanned out, then one aggregate on ``(request_id, key)``
-    deduplicates and pairs all requests at once; full requests keep every
-    key of their date, delta requests the new and renamed keys.  One left
-    join attaches the ids.  The tags enter the plan as a literal map from
+    its date and whose entity accepts the row (company requests take
+    head-office rows only), and fanned out.  One aggregate on
+    ``(request_id, base, entity_key)`` then deduplicates and pairs all
+    requests at once: full requests keep every key of their date, delta
+    requests the new and renamed keys.  One left join to the union of the
+    crosswalks attaches the ids.  Tags enter the plan as a literal map from
     date to tags, sized by the number of requests.
     """
+    entities = {r["base"]: registry_entity(r["base"]) for r in resolved}
     tags: dict[str, list] = {}
     full: dict[int, bool] = {}
     for r in resolved:
         rid = int(r["request_id"])
         full[rid] = r["type_process"] == "full"
-        tags.setdefault(f"{r['last_date']:08d}", []).append((rid, True))
+        tags.setdefault(f"{r['last_date']:08d}", []).append((rid, True, r["base"]))
         if not full[rid]:
-            tags.setdefault(f"{r['prev_date']:08d}", []).append((rid, False))
-    tag_struct = "struct<request_id:bigint,is_last:boolean>"
+            tags.setdefault(f"{r['prev_date']:08d}", []).append((rid, False, r["base"]))
+    tag_type = "array<struct<request_id:bigint,is_last:boolean,base:string>>"
     tag_map = F.create_map(
         *[
             x
             for date, ts in sorted(tags.items())
             for x in (
                 F.lit(date),
-                F.array(*[F.struct(F.lit(rid).cast("bigint").alias("request_id"), F.lit(last).alias("is_last")) for rid, last in ts]).cast(f"array<{tag_struct}>"),
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(rid).cast("bigint").alias("request_id"), F.lit(side).alias("is_last"), F.lit(base).alias("base")
+                        )
+                        for rid, side, base in ts
+                    ]
+                ).cast(tag_type),
             )
         ]
     )
+
+    def accepts(t):
+        ok = F.lit(False)
+        for base, entity in entities.items():
+            cond = entity.filter_condition()
+            ok = ok | ((t["base"] == base) & (F.coalesce(cond, F.lit(False)) if cond is not None else F.lit(True)))
+        return ok
+
+    def per_base(pick) -> Column:
+        out = None
+        for base, entity in entities.items():
+            value = F.col(pick(entity))
+            out = F.when(F.col("_t.base") == base, value) if out is None else out.when(F.col("_t.base") == base, value)
+        return out
+
+    name = ROOT.tracked[0]
     rows = snapshots.where(F.col(DATE).isin(*sorted(tags)))
-    cond = entity.filter_condition()
-    if cond is not None:
-        rows = rows.where(cond)
-    tagged = rows.select(*entity.columns, F.explode(F.try_element_at(tag_map, F.col(DATE))).alias("_t")).select(
-        F.col("_t.request_id").alias("request_id"), *entity.columns, F.col("_t.is_last").alias(IS_LAST)
+    fanned = rows.select("*", F.explode(F.filter(F.try_element_at(tag_map, F.col(DATE)), accepts)).alias("_t"))
+    tagged = fanned.select(
+        F.col("_t.request_id").alias("request_id"),
+        F.col("_t.base").alias("base"),
+        per_base(lambda e: e.key).alias("entity_key"),
+        F.col(name),
+        per_base(lambda e: e.carried[0]).alias("status"),
+        F.col("_t.is_last").alias(IS_LAST),
     )
-    keys = ["request_id", *entity.keys]
-    paired = pair_tagged(tagged, keys, entity.values)
+    keys = ["request_id", "base", "entity_key"]
+    paired = pair_tagged(tagged, keys, [name, "status"])
     full_map = F.create_map(*[x for rid, f in sorted(full.items()) for x in (F.lit(rid).cast("bigint"), F.lit(f))])
     is_full = F.coalesce(F.try_element_at(full_map, F.col("request_id")), F.lit(False))
-    keep = in_last() & (is_full | ~in_prev() | changes.tracked_differs(entity.tracked))
-    out = paired.where(keep).select(*keys, *[last(v).alias(v) for v in entity.values])
-    return attach_external_id(out, crosswalk, entity)
+    keep = in_last() & (is_full | ~in_prev() | changes.tracked_differs([name]))
+    out = paired.where(keep).select(*keys, last(name).alias(name), last("status").alias("status"))
+    ids = None
+    for base, entity in sorted(entities.items()):
+        part = crosswalks[base].select(
+            F.lit(base).alias("base"), F.col(entity.key).alias("entity_key"), F.col(entity.id_column).alias("id_chave_dynamics")
+        )
+        ids = part if ids is None else ids.unionByName(part)
+    return out.join(ids, ["base", "entity_key"], "left").select(*FEED_COLUMNS)
 
 
 def run_requests(
@@ -318,47 +357,30 @@ def run_requests(
     crosswalks: dict[str, DataFrame],
     out_dir: str,
 ) -> tuple[DataFrame, DataFrame]:
-    """Run every submitted request from one extraction per entity.
+    """Run every submitted request from one extraction.
 
     One date query resolves all requests; the resolved request list (a run
     configuration, one row per request) is read on the driver to build the
-    tags.  The feeds of all requests are written in one job as delimited
-    text partitioned by request, so each request's feed lands in its own
-    folder.  Returns the feed rows read back and the resolution report,
-    whose rejected and skipped requests are also logged.
+    tags.  The feeds of all requests come from one scan and one aggregate
+    (see ``request_feeds``) and are written in one job as delimited text
+    partitioned by request, so each request's feed lands in its own folder.
+    Returns the feed rows read back and the resolution report, whose
+    rejected and skipped requests are also logged.
     """
     resolved = resolve_requests(requests, collect_dates(snapshots, DATE))
     report = resolved.select("request_id", "base", "type_process", "last_date", "prev_date", "outcome")
-    by_entity: dict[str, list] = {}
+    ok = []
     for r in report.collect():
         if r["outcome"] != "ok":
             log.warning("request %s (%s, %s) not run: %s", r["request_id"], r["base"], r["type_process"], r["outcome"])
             continue
-        by_entity.setdefault(r["base"], []).append(r)
-    columns = ["request_id", "base", "entity_key", "des_nome_cliente_razao_social", "status", "id_chave_dynamics"]
-    parts = []
-    for base, resolved_rows in sorted(by_entity.items()):
-        entity = registry_entity(base)
-        part = request_feeds(snapshots, resolved_rows, entity, crosswalks[entity.base])
-        parts.append(
-            part.select(
-                F.col("request_id"),
-                F.lit(entity.base).alias("base"),
-                F.col(entity.key).alias("entity_key"),
-                F.col("des_nome_cliente_razao_social"),
-                F.col(entity.carried[0]).alias("status"),
-                F.col(entity.id_column).alias("id_chave_dynamics"),
-            )
-        )
-    if not parts:
-        empty = ", ".join(f"{c} {'bigint' if c == 'request_id' else 'string'}" for c in columns)
+        ok.append(r)
+    if not ok:
+        empty = ", ".join(f"{c} {'bigint' if c == 'request_id' else 'string'}" for c in FEED_COLUMNS)
         return spark.createDataFrame([], empty), report
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    write_text_table(union, out_dir, partition_by=("request_id",))
+    write_text_table(request_feeds(snapshots, ok, crosswalks), out_dir, partition_by=("request_id",))
     back = spark.read.options(**READ_OPTIONS).csv(out_dir)
-    back = back.select(F.col("request_id").cast("bigint").alias("request_id"), *[F.col(c) for c in columns[1:]])
+    back = back.select(F.col("request_id").cast("bigint").alias("request_id"), *[F.col(c) for c in FEED_COLUMNS[1:]])
     return back, report
 
 
