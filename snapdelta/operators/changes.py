@@ -165,11 +165,12 @@ def status_only_changes(paired: DataFrame, key: str, name: str, status: str) ->
     )
 
 
-def change_counts(paired: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
-    """Inserted, updated, deleted and unchanged key counts in one aggregate."""
+def change_counts(paired: DataFrame, key: str, tracked: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Inserted, updated, deleted and unchanged key counts in one aggregate,
+    per value of the ``by`` columns."""
     both = in_last() & in_prev()
     changed = tracked_differs(tracked)
-    return paired.agg(
+    return paired.groupBy(*by).agg(
         F.count_if(in_last() & ~in_prev()).alias("inserted"),
         F.count_if(both & changed).alias("updated"),
         F.count_if(in_prev() & ~in_last()).alias("deleted"),

@@ -11,6 +11,7 @@ to the crosswalk.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -205,16 +206,44 @@ def status_only_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.status_only_changes(paired, ROOT.key, ROOT.tracked[0], ROOT.carried[0])
 
 
+def entity_rows_of(rows: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    """Rows fanned out to every single-key registry entity that accepts them,
+    as ``(entity, key, <tracked>, status)`` plus the date column when
+    present; an entity's row filter decides.  One scan serves all
+    entities."""
+    names = F.array(*[F.lit(e.name) for e in entities])
+
+    def accepts(n):
+        ok = F.lit(False)
+        for e in entities:
+            cond = e.filter_condition()
+            ok = ok | ((n == e.name) & (F.coalesce(cond, F.lit(False)) if cond is not None else F.lit(True)))
+        return ok
+
+    def per_entity(pick) -> Column:
+        out = None
+        for e in entities:
+            value = F.col(pick(e))
+            out = F.when(F.col("entity") == e.name, value) if out is None else out.when(F.col("entity") == e.name, value)
+        return out
+
+    fanned = rows.select("*", F.explode(F.filter(names, accepts)).alias("entity"))
+    tracked = list(entities[0].tracked)
+    dates = [DATE] if DATE in rows.columns else []
+    return fanned.select(
+        "entity", per_entity(lambda e: e.key).alias("key"), *tracked, per_entity(lambda e: e.carried[0]).alias("status"), *dates
+    )
+
+
 def change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Inserted, renamed, removed and unchanged keys per entity."""
-    snaps, last, prev = _newest_pair(spark, tables_dir)
-    parts = [
-        changes.change_counts(paired_snapshots(snaps, e, last, prev), e.key, e.tracked).select(
-            F.lit(e.name).alias("entity"), "*"
-        )
-        for e in (ROOT, BRANCH)
-    ]
-    return parts[0].unionByName(parts[1])
+    """Inserted, renamed, removed and unchanged keys per entity, from one
+    scan and one aggregate for both entities."""
+    snaps, last_date, prev_date = _newest_pair(spark, tables_dir)
+    rows = snaps.where(F.col(DATE).isin(f"{last_date:08d}", f"{prev_date:08d}"))
+    fanned = entity_rows_of(rows, [ROOT, BRANCH]).withColumn(IS_LAST, F.col(DATE) == f"{last_date:08d}")
+    paired = pair_tagged(fanned, ["entity", "key"], [*ROOT.tracked, "status"])
+    counts = changes.change_counts(paired, "key", ROOT.tracked, by=["entity"])
+    return counts.select("entity", "inserted", "updated", "deleted", "unchanged")
 
 
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:

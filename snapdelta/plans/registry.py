@@ -18,6 +18,7 @@ from snapdelta.operators.catalog import collect_dates, date_row_counts, latest_d
 from snapdelta.operators.dedup import dedup_by_key
 from snapdelta.operators.enrich import attach_external_id
 from snapdelta.operators.pairing import IS_LAST, pair_tagged
+from snapdelta.plans.feeds import entity_rows_of
 from snapdelta.session import fresh_dir
 from snapdelta.sources import tables
 
@@ -171,13 +172,19 @@ def crosswalk_key_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matched.select("num_cpfcnpj", "repaired_key", "crosswalk_rows")
 
 
-def _coverage(rows: DataFrame, crosswalk: DataFrame, entity: Entity) -> DataFrame:
-    key = entity.key
-    keys = rows.select(key).distinct()
-    ids = crosswalk.where(F.col(entity.id_column).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+def crosswalk_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys of the newest snapshot with none, one or several downstream ids,
+    per entity: one scan of the newest date fanned out to both entities, one
+    join to the per-key id counts of both crosswalks."""
+    snaps = tables.registry(spark, tables_dir)
+    keys = entity_rows_of(rows_at(snaps, _latest(snaps)), [ROOT, BRANCH]).select("entity", "key").distinct()
+    counts = None
+    for e in (ROOT, BRANCH):
+        xw = tables.crosswalk(spark, tables_dir, e.base).where(F.col(e.id_column).isNotNull())
+        part = xw.groupBy(F.lit(e.name).alias("entity"), F.col(e.key).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+        counts = part if counts is None else counts.unionByName(part)
     n = F.coalesce(F.col("n"), F.lit(0))
-    return keys.join(ids, key, "left").agg(
-        F.lit(entity.name).alias("entity"),
+    return keys.join(counts, ["entity", "key"], "left").groupBy("entity").agg(
         F.count(F.lit(1)).alias("keys"),
         F.count_if(n == 0).alias("without_id"),
         F.count_if(n == 1).alias("one_id"),
@@ -185,15 +192,6 @@ def _coverage(rows: DataFrame, crosswalk: DataFrame, entity: Entity) -> DataFram
     )
 
 
-def crosswalk_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keys of the newest snapshot with none, one or several downstream ids."""
-    snaps = tables.registry(spark, tables_dir)
-    rows = rows_at(snaps, _latest(snaps))
-    root = _coverage(rows.where(ROOT.filter_condition()), tables.crosswalk(spark, tables_dir, ROOT.base), ROOT)
-    branch = _coverage(rows, tables.crosswalk(spark, tables_dir, BRANCH.base), BRANCH)
-    return root.unionByName(branch)
-
-
 def snapshot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored date: rows, distinct companies and establishments and dirt
     counts.  Distinct full rows are counted first (NULL equal to NULL), so
