@@ -198,3 +198,32 @@ def test_changelog_laws(sides):
     log = changes.tagged_changelog(pair_sides(newer, older, e.keys, e.values), e.keys, e.values, e.tracked).collect()
     keyed = [(r[0], r[4]) for r in log if r[0] is not None]
     assert len({k for k, _ in keyed}) == len(keyed)
+
+
+def test_unknown_names_are_errors(spark):
+    from snapdelta.entities import registry_entity
+    from snapdelta.plans import mesh as mesh_jobs
+
+    df = spark.createDataFrame([mesh_row(20250426, "100000001", "N", "C")], MESH)
+    with pytest.raises(ValueError):
+        mesh_jobs.map_columns_of(df, "CONTA")
+    with pytest.raises(ValueError):
+        mesh_jobs.diff_by_table_of(df, df, "CNPJ15")
+    with pytest.raises(ValueError):
+        registry_entity("CARTEIRA")
+    mapped = mesh_jobs.map_columns_of(df, "CNPJ14").first()
+    assert mapped["anomesdia"] == "20250426" and mapped["num_cpfcnpj"] == "100000001"
+
+
+def test_diff_by_table_for_establishments_gives_new_pairs(spark):
+    from snapdelta.plans import mesh as mesh_jobs
+
+    newer = spark.createDataFrame(
+        [(20250426, "1", "1", None, None, None, "11", "A", "c", "c", "ATIVA", T),
+         (20250426, "1", "1", None, None, None, "12", "A", "c", "c", "ATIVA", T),
+         (20250426, None, None, None, None, None, "13", "A", "c", "c", "ATIVA", T)],
+        MESH,
+    )
+    older = spark.createDataFrame([(20250322, "1", "1", None, None, None, "11", "B", "c", "c", "ATIVA", T)], MESH)
+    got = normalise(mesh_jobs.diff_by_table_of(newer, older, "CNPJ14").collect())
+    assert got == normalise([("1", "12"), (None, "13")])
