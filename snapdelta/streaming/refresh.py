@@ -1,12 +1,15 @@
 """Refreshing the baseline continuously as published rows land.
 
 Rows are read from the landing folder as a stream in load order.  Each
-micro-batch is appended to the current table (partitioned by ``data``) and
+micro-batch is landed in the current table (partitioned by ``data``) and
 then:
 
 * a date is *closed* once rows of a later date have landed (the next weekly
-  snapshot has begun); every closed date newer than the baseline is
-  refreshed, oldest first, with the restartable batch refresh step;
+  snapshot has begun) or, with ``close_after``, once the newest load time
+  seen reaches the date's first load time plus ``close_after`` (an
+  event-time watermark over the dates not yet refreshed, read by partition);
+  every closed date newer than the baseline is refreshed, oldest first, with
+  the restartable batch refresh step;
 * late rows of a date the baseline already holds as its newest copy are
   republished into that baseline date, so the baseline stays an exact copy.
 
@@ -18,6 +21,8 @@ stopped.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,8 +32,7 @@ from snapdelta.sources.parquet import publish_partition, table_dates
 from snapdelta.streaming.ingest import landing_stream
 
 DATE = "data"
-
-
+LOADED = "ts_carga"
 BATCH = "_batch"
 
 
@@ -53,7 +57,14 @@ def read_current(spark: SparkSession, current_dir: str) -> DataFrame:
     return spark.read.parquet(current_dir).drop(BATCH)
 
 
-def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, current_dir: str, target: Baseline) -> None:
+def refresh_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    current_dir: str,
+    target: Baseline,
+    close_after: dt.timedelta | None = None,
+) -> None:
     """Land one micro-batch and refresh what it closes (see module doc)."""
     batch.persist()
     try:
@@ -68,13 +79,26 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, current_
     if base and base[-1] in landed:
         publish_partition(current.where(F.col(DATE) == base[-1]), target.table)
     known = sorted(r[0] for r in current.select(DATE).distinct().collect())
-    closed = [d for d in known if d < known[-1]]
-    for d in closed:
+    closed = {d for d in known if d < known[-1]}
+    if close_after is not None and base:
+        closed |= _closed_by_time(current.where(F.col(DATE) >= base[-1]), close_after)
+    for d in sorted(closed):
         if base and d > base[-1]:
             refresh_step(spark, current, target, d)
             base = table_dates(spark, target.table, DATE)
 
 
+def _closed_by_time(pending: DataFrame, close_after: dt.timedelta) -> set[int]:
+    """Dates whose first load lies at least ``close_after`` before the newest
+    load time seen among ``pending`` rows (an event-time watermark)."""
+    firsts = pending.groupBy(DATE).agg(F.min(LOADED).alias("first"), F.max(LOADED).alias("newest")).collect()
+    marks = [r["newest"] for r in firsts if r["newest"] is not None]
+    if not marks:
+        return set()
+    mark = max(marks)
+    return {r[DATE] for r in firsts if r["first"] is not None and r["first"] + close_after <= mark}
+
+
 def start_continuous_refresh(
     spark: SparkSession,
     landing_dir: str,
@@ -83,10 +107,14 @@ def start_continuous_refresh(
     checkpoint_dir: str,
     available_now: bool = True,
     files_per_batch: int | None = None,
+    close_after: dt.timedelta | None = None,
 ) -> StreamingQuery:
-    """Start the continuous refresh over ``landing_dir``."""
+    """Start the continuous refresh over ``landing_dir``; ``close_after``
+    turns on closing dates by load time (see module doc)."""
     rows = landing_stream(spark, landing_dir, files_per_batch=files_per_batch)
-    writer = rows.writeStream.foreachBatch(lambda b, i: refresh_batch(spark, b, i, current_dir, target)).option(
+    writer = rows.writeStream.foreachBatch(
+        lambda b, i: refresh_batch(spark, b, i, current_dir, target, close_after)
+    ).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
