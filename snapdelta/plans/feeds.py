@@ -252,6 +252,16 @@ def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.status_transitions(paired_snapshots(snaps, ROOT, last, prev), ROOT.key, ROOT.carried[0])
 
 
+def branch_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Establishments per (older status, newer status) pair, for example
+    open establishments that closed."""
+    snaps, last, prev = _newest_pair(spark, tables_dir)
+    paired = paired_snapshots(snaps, BRANCH, last, prev)
+    return changes.status_transitions(paired, BRANCH.key, BRANCH.carried[0]).withColumnRenamed(
+        "companies", "establishments"
+    )
+
+
 def feed_replay_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys where replaying the delta feed onto the previous company snapshot
     does not give the newest one.
