@@ -9,6 +9,8 @@ which prune partitions of date-partitioned tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -250,15 +252,20 @@ COLUMN_MAPS: dict[str, tuple[tuple[str, str], ...]] = {
 }
 
 
-def map_columns_of(df: DataFrame, name: str) -> DataFrame:
-    """Conform ``df`` to a named column map; unmapped columns are dropped and
-    an integer date becomes its eight-digit text.  An unknown map is a
-    ``ValueError``."""
-    if name not in COLUMN_MAPS:
-        raise ValueError(f"unknown column map {name!r}; expected one of {sorted(COLUMN_MAPS)}")
+def map_columns_of(df: DataFrame, column_map: str | Sequence[tuple[str, str]]) -> DataFrame:
+    """Conform ``df`` to a column map: the name of one in ``COLUMN_MAPS`` or
+    the caller's own ``(source, target)`` pairs.  Unmapped columns are
+    dropped and an integer date mapped to ``anomesdia`` becomes its
+    eight-digit text.  An unknown map name is a ``ValueError``."""
+    if isinstance(column_map, str):
+        if column_map not in COLUMN_MAPS:
+            raise ValueError(f"unknown column map {column_map!r}; expected one of {sorted(COLUMN_MAPS)}")
+        pairs = COLUMN_MAPS[column_map]
+    else:
+        pairs = tuple(column_map)
     types = dict(df.dtypes)
     cols = []
-    for source, target in COLUMN_MAPS[name]:
+    for source, target in pairs:
         c = F.col(source)
         if target == "anomesdia" and types[source] != "string":
             c = F.format_string("%08d", c)

@@ -213,6 +213,8 @@ def test_unknown_names_are_errors(spark):
         registry_entity("CARTEIRA")
     mapped = mesh_jobs.map_columns_of(df, "CNPJ14").first()
     assert mapped["anomesdia"] == "20250426" and mapped["num_cpfcnpj"] == "100000001"
+    own = mesh_jobs.map_columns_of(df, [("cnpj9", "key"), ("razao_social", "name")])
+    assert own.columns == ["key", "name"] and tuple(own.first()) == ("100000001", "N")
 
 
 def test_diff_by_table_for_establishments_gives_new_pairs(spark):
