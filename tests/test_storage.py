@@ -266,3 +266,18 @@ def test_continuous_refresh_closes_dates(spark, close_after_days):
     assert normalise(spark.table(target.table).where(F.col("data") == newest).select(*MESH_COLUMNS).collect()) == normalise(
         rows.where(F.col("data") == newest).collect()
     )
+
+
+def test_append_after_a_stopped_append_keeps_one_copy(spark):
+    folder = data_dir("odd")
+    path = fresh_dir(spark, "registry-parquet")
+    snaps = tables.registry(spark, folder)
+    storage.convert_snapshots(snaps, path)
+    rows = snaps.where("anomesdia = '20250426'")
+    # What a write stopped before its commit leaves: staged files only.
+    staged = f"{path}/.spark-staging-stopped/anomesdia=20250503"
+    rows.drop("anomesdia").write.parquet(staged)
+    assert not storage.date_present(spark, path, 20250503)
+    storage.append_date(spark, path, rows, 20250503)
+    counts = dict(storage.date_counts(spark, path).collect())
+    assert counts[20250503] == rows.count()
