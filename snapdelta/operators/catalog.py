@@ -21,9 +21,14 @@ ENTITY_BASES = ("CNPJ9", "CNPJ14")
 MODES = ("delta", "full")
 
 
+def date_value(snapshots: DataFrame, date_column: str = "anomesdia") -> Column:
+    """The date as an integer: text dates are valid only as eight digits."""
+    return snapshot_date(date_column) if dict(snapshots.dtypes)[date_column] == "string" else F.col(date_column)
+
+
 def valid_dates(snapshots: DataFrame, date_column: str = "anomesdia") -> DataFrame:
     """Distinct valid snapshot dates as integers (column ``snapshot_date``)."""
-    d = snapshot_date(date_column) if dict(snapshots.dtypes)[date_column] == "string" else F.col(date_column)
+    d = date_value(snapshots, date_column)
     return snapshots.select(d.alias("snapshot_date")).where(F.col("snapshot_date").isNotNull()).distinct()
 
 
@@ -38,8 +43,9 @@ def latest_two(snapshots: DataFrame, date_column: str = "anomesdia") -> DataFram
 
 
 def latest_date(snapshots: DataFrame, date_column: str = "anomesdia") -> DataFrame:
-    """One row: the greatest valid date, NULL if there is none."""
-    return valid_dates(snapshots, date_column).agg(F.max("snapshot_date").alias("latest_date"))
+    """One row: the greatest valid date, NULL if there is none; one global
+    max, combined map-side."""
+    return snapshots.agg(F.max(date_value(snapshots, date_column)).alias("latest_date"))
 
 
 def previous_date(snapshots: DataFrame, date_column: str = "anomesdia") -> DataFrame:

@@ -26,7 +26,11 @@ DATE = "anomesdia"
 
 
 def _latest(snaps: DataFrame) -> int:
-    return resolve_pair(collect_dates(snaps, DATE), "full").last
+    """The newest valid date: one global max, combined map-side."""
+    newest = latest_date(snaps, DATE).first()[0]
+    if newest is None:
+        raise ValueError("the snapshot table has no valid snapshot date")
+    return newest
 
 
 def rows_at(snaps: DataFrame, date: int) -> DataFrame:
