@@ -21,6 +21,7 @@ from snapdelta.operators.pairing import IS_LAST, pair_tagged
 from snapdelta.plans.feeds import entity_rows_of
 from snapdelta.session import fresh_dir
 from snapdelta.sources import tables
+from snapdelta.sources.parquet import refuse_input_target
 
 DATE = "anomesdia"
 
@@ -354,6 +355,7 @@ def check_rows(snapshots: DataFrame, out_dir: str) -> tuple[str, str]:
     checked = snapshots.select(*REGISTRY_COLUMNS, validation_reason().alias("reason")).withColumn(
         "quality", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
+    refuse_input_target(checked, out_dir)
     checked.write.mode("overwrite").partitionBy("quality").parquet(out_dir)
     return f"{out_dir}/quality=clean", f"{out_dir}/quality=quarantine"
 
