@@ -128,6 +128,8 @@ def refresh_catch_up(spark: SparkSession, current: DataFrame, target: Baseline)
     tagged with ``run_last`` and ``run_prev``."""
     steps = resume(spark, current, target)
     base = table_dates(spark, target.table, DATE)
+    if not base:
+        raise ValueError(f"baseline {target.table} holds no date")
     pending = [
         r[0] for r in current.select(DATE).where(F.col(DATE) > F.lit(base[-1])).distinct().orderBy(DATE).collect()
     ]
