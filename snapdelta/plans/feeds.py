@@ -312,25 +312,32 @@ def request_feeds(snapshots: DataFrame, resolved: list, crosswalks: dict[str, Da
     """The feeds of every resolved request, of any registry entity, from one
     scan of the snapshots.
 
-    Each row of a needed date is tagged with every (request, side) that uses
-    its date and whose entity accepts the row (company requests take
+    Requests asking for the same feed (entity, mode and dates) share one
+    job.  Each row of a needed date is tagged with every (job, side) that
+    uses its date and whose entity accepts the row (company jobs take
     head-office rows only), and fanned out.  One aggregate on
-    ``(request_id, base, entity_key)`` then deduplicates and pairs all
-    requests at once: full requests keep every key of their date, delta
-    requests the new and renamed keys.  One left join to the union of the
-    crosswalks attaches the ids.  Tags enter the plan as a literal map from
-    date to tags, sized by the number of requests.
+    ``(job, base, entity_key)`` then deduplicates and pairs all jobs at
+    once: full jobs keep every key of their date, delta jobs the new and
+    renamed keys.  One left join to the union of the crosswalks attaches the
+    ids, and each job's rows then fan out to its request ids.  Tags enter the
+    plan as literal maps sized by the number of requests.
     """
     entities = {r["base"]: registry_entity(r["base"]) for r in resolved}
+    # Requests asking for the same feed are paired once and fanned out after.
+    shapes: dict[tuple, list[int]] = {}
+    for r in resolved:
+        shape = (r["base"], r["type_process"] == "full", r["last_date"], r["prev_date"])
+        shapes.setdefault(shape, []).append(int(r["request_id"]))
     tags: dict[str, list] = {}
     full: dict[int, bool] = {}
-    for r in resolved:
-        rid = int(r["request_id"])
-        full[rid] = r["type_process"] == "full"
-        tags.setdefault(f"{r['last_date']:08d}", []).append((rid, True, r["base"]))
-        if not full[rid]:
-            tags.setdefault(f"{r['prev_date']:08d}", []).append((rid, False, r["base"]))
-    tag_type = "array<struct<request_id:bigint,is_last:boolean,base:string>>"
+    requests_of: dict[int, list[int]] = {}
+    for job, ((base, is_full, last_date, prev_date), rids) in enumerate(sorted(shapes.items(), key=lambda kv: kv[1])):
+        full[job] = is_full
+        requests_of[job] = rids
+        tags.setdefault(f"{last_date:08d}", []).append((job, True, base))
+        if not is_full:
+            tags.setdefault(f"{prev_date:08d}", []).append((job, False, base))
+    tag_type = "array<struct<job:int,is_last:boolean,base:string>>"
     tag_map = F.create_map(
         *[
             x
@@ -339,10 +346,8 @@ def request_feeds(snapshots: DataFrame, resolved: list, crosswalks: dict[str, Da
                 F.lit(date),
                 F.array(
                     *[
-                        F.struct(
-                            F.lit(rid).cast("bigint").alias("request_id"), F.lit(side).alias("is_last"), F.lit(base).alias("base")
-                        )
-                        for rid, side, base in ts
+                        F.struct(F.lit(job).alias("job"), F.lit(side).alias("is_last"), F.lit(base).alias("base"))
+                        for job, side, base in ts
                     ]
                 ).cast(tag_type),
             )
@@ -367,26 +372,34 @@ def request_feeds(snapshots: DataFrame, resolved: list, crosswalks: dict[str, Da
     rows = snapshots.where(F.col(DATE).isin(*sorted(tags)))
     fanned = rows.select("*", F.explode(F.filter(F.try_element_at(tag_map, F.col(DATE)), accepts)).alias("_t"))
     tagged = fanned.select(
-        F.col("_t.request_id").alias("request_id"),
+        F.col("_t.job").alias("job"),
         F.col("_t.base").alias("base"),
         per_base(lambda e: e.key).alias("entity_key"),
         F.col(name),
         per_base(lambda e: e.carried[0]).alias("status"),
         F.col("_t.is_last").alias(IS_LAST),
     )
-    keys = ["request_id", "base", "entity_key"]
+    keys = ["job", "base", "entity_key"]
     paired = pair_tagged(tagged, keys, [name, "status"])
-    full_map = F.create_map(*[x for rid, f in sorted(full.items()) for x in (F.lit(rid).cast("bigint"), F.lit(f))])
-    is_full = F.coalesce(F.try_element_at(full_map, F.col("request_id")), F.lit(False))
+    full_map = F.create_map(*[x for job, f in sorted(full.items()) for x in (F.lit(job), F.lit(f))])
+    is_full = F.coalesce(F.try_element_at(full_map, F.col("job")), F.lit(False))
     keep = in_last() & (is_full | ~in_prev() | changes.tracked_differs([name]))
-    out = paired.where(keep).select(*keys, last(name).alias(name), last("status").alias("status"))
+    rid_map = F.create_map(
+        *[x for job, rids in sorted(requests_of.items()) for x in (F.lit(job), F.array(*[F.lit(r).cast("bigint") for r in rids]))]
+    )
+    out = paired.where(keep).select(
+        "job", "base", "entity_key", last(name).alias(name), last("status").alias("status")
+    )
     ids = None
     for base, entity in sorted(entities.items()):
         part = crosswalks[base].select(
             F.lit(base).alias("base"), F.col(entity.key).alias("entity_key"), F.col(entity.id_column).alias("id_chave_dynamics")
         )
         ids = part if ids is None else ids.unionByName(part)
-    return out.join(ids, ["base", "entity_key"], "left").select(*FEED_COLUMNS)
+    enriched = out.join(ids, ["base", "entity_key"], "left")
+    return enriched.select(
+        F.explode(F.try_element_at(rid_map, F.col("job"))).alias("request_id"), *FEED_COLUMNS[1:]
+    )
 
 
 def run_requests(
