@@ -281,3 +281,15 @@ def test_append_after_a_stopped_append_keeps_one_copy(spark):
     storage.append_date(spark, path, rows, 20250503)
     counts = dict(storage.date_counts(spark, path).collect())
     assert counts[20250503] == rows.count()
+
+
+def test_checked_rows_split_the_input_exactly(spark):
+    from snapdelta.plans import registry
+
+    snaps = tables.registry(spark, data_dir("odd"))
+    out = fresh_dir(spark, "checked")
+    clean, quarantine = registry.check_rows(snaps, out)
+    n_clean, n_bad = spark.read.parquet(clean).count(), spark.read.parquet(quarantine).count()
+    assert n_clean + n_bad == snaps.count()
+    assert n_bad > 0 and spark.read.parquet(quarantine).where("reason IS NULL").count() == 0
+    assert spark.read.parquet(clean).where("reason IS NOT NULL").count() == 0
