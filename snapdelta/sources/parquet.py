@@ -70,6 +70,18 @@ def save_partitioned_table(df: DataFrame, table: str, date_column: str) -> None:
     df.write.mode("overwrite").format("parquet").partitionBy(date_column).saveAsTable(table)
 
 
+def save_bucketed_table(df: DataFrame, table: str, key: str, buckets: int) -> None:
+    """Store ``df`` as a managed Parquet table hash-bucketed and sorted by
+    ``key``.
+
+    A crosswalk stored this way is read already partitioned by key: when
+    ``buckets`` equals the session's shuffle partitions, a delta feed joins it
+    without shuffling the crosswalk (only the delta's own aggregate
+    shuffles), run after run.
+    """
+    df.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key).saveAsTable(table)
+
+
 def table_dates(spark: SparkSession, table: str, date_column: str) -> list[int]:
     """The table's date partitions, ascending, read from the catalog."""
     rows = spark.sql(f"SHOW PARTITIONS {table}").collect()

@@ -84,3 +84,23 @@ def test_hot_key_is_joined_apart(spark):
     semi = rows_with_keys(rows, xw, ["num_cpfcnpj14"])
     plain_semi = rows.join(xw.select("num_cpfcnpj14"), "num_cpfcnpj14", "left_semi")
     assert normalise(semi.collect()) == normalise(plain_semi.collect())
+
+
+def test_bucketed_crosswalk_is_joined_without_a_shuffle(spark, no_broadcast):
+    import uuid
+
+    from snapdelta.session import fresh_dir
+    from snapdelta.sources.parquet import create_database, save_bucketed_table
+
+    folder = data_dir("sf0.01")
+    db = f"b_{uuid.uuid4().hex[:8]}"
+    create_database(spark, db, fresh_dir(spark, "warehouse"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{db}.root_crosswalk"
+    save_bucketed_table(tables.crosswalk(spark, folder, "CNPJ9"), table, "num_cpfcnpj", partitions)
+    snaps = tables.registry(spark, folder)
+    bucketed = feeds.delta_feed(snaps, spark.table(table), ROOT, 20250426, 20250405)
+    plain = feeds.delta_feed(snaps, tables.crosswalk(spark, folder, "CNPJ9"), ROOT, 20250426, 20250405)
+    assert _plan(bucketed).count("Exchange hashpartitioning") == 1
+    assert _plan(plain).count("Exchange hashpartitioning") == 2
+    assert normalise(bucketed.collect()) == normalise(plain.collect())
