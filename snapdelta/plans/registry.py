@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapdelta.entities import BRANCH, REGISTRY_COLUMNS, ROOT, Entity
+from snapdelta.entities import BRANCH, REGISTRY_COLUMNS, ROOT, Entity, registry_entity
 from snapdelta.functions.compare import differs_null_safe
 from snapdelta.functions.dates import is_calendar_date, snapshot_date, snapshot_date_text
 from snapdelta.operators import changes
@@ -150,6 +150,31 @@ def crosswalk_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_key.where(F.size("ids") >= 2).select("num_cpfcnpj", "ids", F.size("ids").alias("id_count"))
 
 
+def crosswalk_id_reuse_of(crosswalks: dict[str, DataFrame]) -> DataFrame:
+    """Downstream ids that a crosswalk assigns to two or more distinct keys,
+    per entity, with the number of keys and the smallest and largest key.
+    Bounded per id however many keys share it; pairs are made distinct
+    first, so repeats combine map-side."""
+    parts = None
+    for base, xw in sorted(crosswalks.items()):
+        e = registry_entity(base)
+        part = xw.select(
+            F.lit(e.name).alias("entity"), F.col(e.id_column).alias("id_chave_dynamics"), F.col(e.key).alias("key")
+        ).where(F.col("key").isNotNull() & F.col("id_chave_dynamics").isNotNull())
+        parts = part if parts is None else parts.unionByName(part)
+    pairs = parts.distinct()
+    per_id = pairs.groupBy("entity", "id_chave_dynamics").agg(
+        F.count(F.lit(1)).alias("keys"), F.min("key").alias("first_key"), F.max("key").alias("last_key")
+    )
+    return per_id.where(F.col("keys") >= 2)
+
+
+def crosswalk_id_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downstream ids shared by several company or establishment keys, which
+    would merge distinct records downstream."""
+    return crosswalk_id_reuse_of({b: tables.crosswalk(spark, tables_dir, b) for b in ("CNPJ9", "CNPJ14")})
+
+
 def crosswalk_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crosswalk company keys matching no company of the newest snapshot."""
     snaps = tables.registry(spark, tables_dir)

@@ -229,3 +229,16 @@ def test_diff_by_table_for_establishments_gives_new_pairs(spark):
     older = spark.createDataFrame([(20250322, "1", "1", None, None, None, "11", "B", "c", "c", "ATIVA", T)], MESH)
     got = normalise(mesh_jobs.diff_by_table_of(newer, older, "CNPJ14").collect())
     assert got == normalise([("1", "12"), (None, "13")])
+
+
+def test_crosswalk_id_reuse(spark):
+    from snapdelta.plans.registry import crosswalk_id_reuse_of
+
+    # Invented crosswalk rows: one id shared by two keys, one repeated pair.
+    root = spark.createDataFrame(
+        [("000000001", "G1"), ("000000002", "G1"), ("000000003", "G3"), ("000000003", "G3"), (None, "G3"), ("000000004", None)],
+        "num_cpfcnpj string, id_chave_dynamics string",
+    )
+    branch = spark.createDataFrame([("00000001000100", "H1")], "num_cpfcnpj14 string, id_chave_dynamics string")
+    got = crosswalk_id_reuse_of({"CNPJ9": root, "CNPJ14": branch}).collect()
+    assert normalise(got) == normalise([("root", "G1", 2, "000000001", "000000002")])
