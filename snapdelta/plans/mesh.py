@@ -18,7 +18,8 @@ from snapdelta.entities import MESH_AUDIT, MESH_COLUMNS, MESH_ESTABLISHMENT_KEYS
 from snapdelta.operators import changes
 from snapdelta.operators.dedup import dedup_by_key
 from snapdelta.operators.enrich import rows_with_keys
-from snapdelta.operators.pairing import pair_sides
+from snapdelta.functions.compare import differs_null_safe
+from snapdelta.operators.pairing import IS_LAST, in_last, in_prev, last, pair_sides, pair_tagged, prev
 from snapdelta.sources import tables
 from snapdelta.session import fresh_dir, shared_dir
 from snapdelta.sources.parquet import read_snapshot_pair, write_parquet_table
@@ -231,6 +232,49 @@ def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_rows_report_of(tables.mesh(spark, tables_dir))
 
 
+def customer_id_changes_of(current: DataFrame) -> DataFrame:
+    """Companies whose customer id changed between consecutive published
+    dates: keys present at both dates (one row per company and date as in
+    the mesh diffs) whose ``id_chave_cliente`` differs, NULL counting as a
+    value.  One scan: each row is the newer side of its own date's pair and
+    the older side of the next date's pair, paired in one aggregate."""
+    dates = sorted(r[0] for r in current.select(DATE).where(F.col(DATE).isNotNull()).distinct().collect())
+    pairs = [x for d, n in zip(dates, dates[1:]) for x in (F.lit(d), F.lit(n))]
+    prevs = [x for d, n in zip(dates, dates[1:]) for x in (F.lit(n), F.lit(d))]
+    next_of = F.create_map(*pairs) if pairs else F.create_map().cast("map<int,int>")
+    prev_of = F.create_map(*prevs) if prevs else F.create_map().cast("map<int,int>")
+    d = F.col(DATE)
+    first = dates[0] if dates else None
+    tags = F.filter(
+        F.array(
+            F.struct(F.when(d != F.lit(first), d).alias("pair"), F.lit(True).alias("is_last")),
+            F.struct(F.try_element_at(next_of, d).alias("pair"), F.lit(False).alias("is_last")),
+        ),
+        lambda t: t["pair"].isNotNull(),
+    )
+    e = MESH_ROOT
+    fanned = current.where(d.isNotNull()).select(*e.columns, F.explode(tags).alias("_t"))
+    tagged = fanned.select(F.col("_t.pair").alias("snapshot_date"), *e.columns, F.col("_t.is_last").alias(IS_LAST))
+    paired = pair_tagged(tagged, ["snapshot_date", *e.keys], e.values)
+    ident = "id_chave_cliente"
+    changed = (
+        F.col(e.key).isNotNull() & in_last() & in_prev() & differs_null_safe(last(ident), prev(ident))
+    )
+    return paired.where(changed).select(
+        "snapshot_date",
+        F.try_element_at(prev_of, F.col("snapshot_date")).alias("previous_date"),
+        e.key,
+        prev(ident).alias("id_prev"),
+        last(ident).alias("id_last"),
+    )
+
+
+def customer_id_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies whose bank customer id changed between consecutive
+    published dates, with both ids."""
+    return customer_id_changes_of(tables.mesh(spark, tables_dir))
+
+
 # Column maps ------------------------------------------------------------
 
 # Named maps from the published snapshot's columns to the registry's.
