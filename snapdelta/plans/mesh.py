@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdelta.entities import MESH_AUDIT, MESH_COLUMNS, MESH_ESTABLISHMENT_KEYS, MESH_ROOT, Entity
+from snapdelta.entities import MESH_AUDIT, MESH_COLUMNS, MESH_ESTABLISHMENT_KEYS, MESH_ROOT, ROOT, Entity
 from snapdelta.operators import changes
 from snapdelta.operators.dedup import dedup_by_key
 from snapdelta.operators.enrich import rows_with_keys
@@ -275,6 +275,45 @@ def customer_id_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_id_changes_of(tables.mesh(spark, tables_dir))
 
 
+def registry_mesh_reconciliation_of(registry: DataFrame, current: DataFrame) -> DataFrame:
+    """Companies whose published name or status differs (NULL as a value)
+    from the registry's head-office row of the same date.
+
+    Each source is reduced to one row per (date, company) by its own rule:
+    the registry's head-office survivor and the published snapshot's
+    survivor as in the mesh diffs.  Both aggregates hash-partition on
+    ``(date, company)``, so the inner join that compares them adds no
+    shuffle.  The registry scan reads only the published dates.
+    """
+    dates = sorted(r[0] for r in current.select(DATE).where(F.col(DATE).isNotNull()).distinct().collect())
+    reg_rows = registry.where(F.col("anomesdia").isin(*[f"{d:08d}" for d in dates]) & ROOT.filter_condition()).select(
+        F.col("anomesdia").cast("int").alias("snapshot_date"),
+        F.col("num_cpfcnpj"),
+        F.col("des_nome_cliente_razao_social").alias("registry_name"),
+        F.col("des_cpfcnpj_status").alias("registry_status"),
+    )
+    reg = dedup_by_key(reg_rows, ["snapshot_date", "num_cpfcnpj"], ["registry_name", "registry_status"])
+    pub_rows = current.where(F.col(DATE).isNotNull()).select(
+        F.col(DATE).alias("snapshot_date"),
+        F.col("cnpj_raiz").alias("num_cpfcnpj"),
+        F.col("razao_social").alias("mesh_name"),
+        F.col("id_chave_cliente"),
+        F.col("status_cnpj").alias("mesh_status"),
+    )
+    pub = dedup_by_key(pub_rows, ["snapshot_date", "num_cpfcnpj"], ["mesh_name", "id_chave_cliente", "mesh_status"])
+    both = reg.join(pub, ["snapshot_date", "num_cpfcnpj"], "inner")
+    differs = differs_null_safe("registry_name", "mesh_name") | differs_null_safe("registry_status", "mesh_status")
+    return both.where(differs).select(
+        "snapshot_date", "num_cpfcnpj", "registry_name", "mesh_name", "registry_status", "mesh_status"
+    )
+
+
+def registry_mesh_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies whose published name or status disagrees with the registry
+    on the same date."""
+    return registry_mesh_reconciliation_of(tables.registry(spark, tables_dir), tables.mesh(spark, tables_dir))
+
+
 # Column maps ------------------------------------------------------------
 
 # Named maps from the published snapshot's columns to the registry's.
