@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from snapdelta.llm import tables
 from snapdelta.llm.contamination import find_benchmark_passages
 from snapdelta.llm.repeats import drop_repeated_passages
 from snapdelta.llm.similar import group_similar
+from snapdelta.llm.tokens import read_tokens, write_tokens
+from snapdelta.session import fresh_dir
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,6 +21,22 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_similar(tables.documents(spark, tables_dir))
 
 
+#: Id appended to every document in token files.
+END_ID = 2
+
+
+def tokenizer_definition(folder: str | None = None) -> str:
+    """The byte-level tokenizer's definition; ``folder`` defaults to TOKENIZER_DIR."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token files and read each document's place and digest back."""
+    path = fresh_dir(spark, "tokens")
+    write_tokens(tables.documents(spark, tables_dir), path, tokenizer_definition(), END_ID)
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much benchmark text every document holds, with a digest of the items found."""
     found = find_benchmark_passages(tables.documents(spark, tables_dir), tables.benchmark(spark, tables_dir))

@@ -10,7 +10,8 @@ on the words, so equal windows have equal representatives, and one
 representative serves about a dozen neighbouring windows. Only where a
 half-length window repeats in another document is the text extended to the
 full length and compared there. A longer repeat needs no further doubling: its
-full-length windows already cover it.
+full-length windows already cover it. A document that repeats an earlier one
+word for word is removed whole, so its windows need no comparing.
 
 Keys are 64-bit hashes. Two different windows share one with probability 2^-64.
 """
@@ -21,13 +22,16 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdelta.llm.tables import map_batches, stored
-from snapdelta.llm.words import SPACED, scan_words, text_slices, window_keys, window_starts
+from snapdelta.llm.words import SPACED, scan_words, span_keys, text_slices, window_keys, window_starts
 
 WINDOW = 50
+#: Base of the keys of whole texts, which keeps them apart from window keys.
+_WHOLE = np.uint64(0x9FB21C651E98DF25)
 
 
 def _representatives(keys: np.ndarray, window: int) -> np.ndarray:
@@ -60,7 +64,10 @@ def _half_keys(window: int):
             new = np.ones(len(low), dtype=bool)
             new[1:] = (low[1:] != low[:-1]) | (rows[1:] != rows[:-1])
             rows, low = _distinct(rows[new], low[new])
-            yield [batch.column(0).take(pa.array(a + rows)), pa.array(low.view(np.int64))]
+            long = np.flatnonzero(np.diff(words.first) >= window)
+            whole = span_keys(words.keys, words.first[long], words.first[long + 1], _WHOLE)
+            rows, keys = np.concatenate([rows, long]), np.concatenate([low, whole])
+            yield [batch.column(0).take(pa.array(a + rows)), pa.array(keys.view(np.int64)), pa.array(np.arange(len(rows)) >= len(low))]
 
     return convert
 
@@ -99,7 +106,8 @@ def _cut(window: int):
             edges = np.zeros(len(words.keys) + 1, dtype=np.int64)
             np.add.at(edges, hit, 1)
             np.add.at(edges, hit + window, -1)
-            kept = np.cumsum(edges)[:-1] == 0
+            copies = pc.fill_null(batch.column(3).slice(a, b - a), False).to_numpy(zero_copy_only=False)
+            kept = (np.cumsum(edges)[:-1] == 0) & ~np.repeat(copies, np.diff(words.first))
             removed = np.concatenate([[0], np.cumsum(~kept)])[words.first]
             texts = []
             for i in range(b - a):
@@ -130,13 +138,18 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    halves = stored(map_batches(docs, f"id {kind}, key bigint", _half_keys(window)), "half-windows")
-    shared = stored(_across(halves).select("key"), "shared-half-windows")
-    near = halves.join(shared, "key").groupBy("id").agg(F.collect_list("key").alias("keys"))
-    windows = map_batches(docs.join(near, "id"), f"id {kind}, key bigint", _window_keys(window))
+    halves = stored(map_batches(docs, f"id {kind}, key bigint, whole boolean", _half_keys(window)), "half-windows")
+    shared = stored(_across(halves), "shared-half-windows")
+    copy = F.col("whole") & (F.col("id") > F.col("earliest"))
+    near = halves.join(shared, "key").groupBy("id").agg(
+        F.max(copy).alias("copy"), F.collect_list(F.when(~F.col("whole"), F.col("key"))).alias("keys")
+    )
+    near = stored(near.select("id", "copy", F.when(~F.col("copy"), F.col("keys")).alias("keys")), "documents-to-compare")
+    windows = map_batches(docs.join(near.where(~F.col("copy")), "id").select("id", "text", "keys"), f"id {kind}, key bigint", _window_keys(window))
     later = windows.join(_across(windows), "key").where(F.col("id") > F.col("earliest"))
-    hits = later.groupBy("id").agg(F.collect_list("key").alias("keys"))
-    out = map_batches(docs.join(hits, "id", "left"), f"id {kind}, n_words bigint, n_removed bigint, kept string", _cut(window))
+    hits = later.groupBy("id").agg(F.collect_list("key").alias("keys"), F.lit(False).alias("copy"))
+    hits = hits.unionByName(near.where("copy").select("id", "keys", "copy"))
+    out = map_batches(docs.join(hits, "id", "left").select("id", "text", "keys", "copy"), f"id {kind}, n_words bigint, n_removed bigint, kept string", _cut(window))
     return out.withColumnRenamed("id", id_col)
 
 

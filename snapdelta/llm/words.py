@@ -74,7 +74,7 @@ def _power_tables(base: np.uint64, n: int) -> tuple[np.ndarray, np.ndarray]:
     return known
 
 
-def _span_keys(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: np.uint64) -> np.ndarray:
+def span_keys(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: np.uint64) -> np.ndarray:
     """Position-free polynomial hash of ``values[start:end]`` for each span."""
     power, inverse = _power_tables(base, len(values))
     total = np.zeros(len(values) + 1, dtype=np.uint64)
@@ -107,7 +107,7 @@ def scan_words(data: np.ndarray, bounds: np.ndarray, rule: WordRule) -> Words:
     while a < len(start):
         b = max(a + 1, int(np.searchsorted(end, start[a] + SLICE_BYTES, side="right")))
         low, high = start[a], end[b - 1]
-        keys[a:b] = _span_keys(rule.byte_keys[data[low:high]], start[a:b] - low, end[a:b] - low, _BASE)
+        keys[a:b] = span_keys(rule.byte_keys[data[low:high]], start[a:b] - low, end[a:b] - low, _BASE)
         a = b
     return Words(np.searchsorted(start, bounds), start, end, keys, data)
 
@@ -135,7 +135,7 @@ def window_keys(keys: np.ndarray, length: int) -> np.ndarray:
     if len(keys) < length:
         return np.empty(0, dtype=np.uint64)
     start = np.arange(len(keys) - length + 1)
-    return _span_keys(keys, start, start + length, _STEP)
+    return span_keys(keys, start, start + length, _STEP)
 
 
 def window_starts(first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
