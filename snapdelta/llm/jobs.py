@@ -10,12 +10,36 @@ from pyspark.sql import functions as F
 
 from snapdelta.llm import tables
 from snapdelta.llm.contamination import find_benchmark_passages
+from snapdelta.llm.languages import identify_language, language_dictionaries
+from snapdelta.llm.quality import grade_documents, train_grades
 from snapdelta.llm.repeats import drop_repeated_passages
 from snapdelta.llm.similar import group_similar
 from snapdelta.llm.tokens import read_tokens, write_tokens
 from snapdelta.session import fresh_dir
 
 
+def document_grades(labels: DataFrame) -> DataFrame:
+    """Ratings as grades: 0 toxic, 1 poor, 2 good. Rows lacking a rating they need have none."""
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when((F.col("quality") == 1) & (F.col("toxic") == 0), 2)
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected grade of every document, and whether it is good enough to keep."""
+    docs = tables.documents(spark, tables_dir).select("doc_id", "text")
+    model = train_grades(docs, document_grades(tables.labels(spark, tables_dir)))
+    return grade_documents(docs, model).drop("text")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a fixed quarter of them is held out of training."""
+    docs = tables.documents(spark, tables_dir)
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    dictionaries = language_dictionaries(docs.where(~held_out), F.col("text"), F.col("lang"))
+    found = identify_language(docs, dictionaries)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "reliable")
+
+
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its number of shingles and its group of similar documents."""
     return group_similar(tables.documents(spark, tables_dir))
