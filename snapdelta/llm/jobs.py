@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from snapdelta.llm import tables
 from snapdelta.llm.contamination import find_benchmark_passages
 from snapdelta.llm.languages import identify_language, language_dictionaries
+from snapdelta.llm.lines import drop_repeated_lines
+from snapdelta.llm.mixing import mix_documents
 from snapdelta.llm.quality import grade_documents, train_grades
 from snapdelta.llm.repeats import drop_repeated_passages
 from snapdelta.llm.similar import group_similar
@@ -45,6 +47,24 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_similar(tables.documents(spark, tables_dir))
 
 
+def domain_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Domains to learn from: the known language of documents rated as good."""
+    good = labels.where("quality = 1 AND toxic = 0").select("doc_id")
+    return docs.select("doc_id", F.col("lang").alias("domain")).join(good, "doc_id", "left_semi")
+
+
+def domain_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often to take every document so that smaller languages gain weight."""
+    docs = tables.documents(spark, tables_dir)
+    return mix_documents(docs, domain_labels(docs, tables.labels(spark, tables_dir)))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines removed from every document as repeats, with a digest of the text kept."""
+    cut = drop_repeated_lines(tables.documents(spark, tables_dir))
+    return cut.select("doc_id", "n_lines", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 #: Id appended to every document in token files.
 END_ID = 2
 
