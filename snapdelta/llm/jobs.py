@@ -74,11 +74,16 @@ def tokenizer_definition(folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
 
 
+def token_places(docs: DataFrame) -> DataFrame:
+    """Write documents as token files and read each one's place and digest back."""
+    path = fresh_dir(docs.sparkSession, "tokens")
+    write_tokens(docs, path, tokenizer_definition(), END_ID)
+    return read_tokens(docs.sparkSession, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all documents as token files and read each document's place and digest back."""
-    path = fresh_dir(spark, "tokens")
-    write_tokens(tables.documents(spark, tables_dir), path, tokenizer_definition(), END_ID)
-    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    """All documents as token files."""
+    return token_places(tables.documents(spark, tables_dir))
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
