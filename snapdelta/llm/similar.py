@@ -223,7 +223,7 @@ def _links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
     """Exact links inside each cluster: every set with the smallest one it reaches there."""
     sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_SETS)).alias("blocks"))
     members = clusters.join(sizes, "component").select(F.col("node").alias("id"), "component", "blocks")
-    sets = map_batches(docs.join(members, "id").select("id", "text", "component", "blocks"),
+    sets = map_batches(docs.join(members.hint("merge"), "id").select("id", "text", "component", "blocks"),
                        "id bigint, component bigint, blocks bigint, shingles binary", _shingle_sets)
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
@@ -254,7 +254,7 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     described = map_batches(docs, "id bigint, n bigint, name bigint, subsets array<bigint>, rare array<bigint>", _describe(shipped, small_boundary(sizes)))
     sets = stored(described, "sets")
     classes = stored(sets.where("n > 0").groupBy("name", "n").agg(F.min("id").alias("leader")), "classes")
-    leaders = sets.join(classes.select(F.col("leader").alias("id")), "id", "left_semi")
+    leaders = sets.join(classes.select(F.col("leader").alias("id")).hint("merge"), "id", "left_semi")
     clusters = stored(connected_components(_candidate_links(leaders)), "clusters")
     found = connected_components(_links(docs, clusters))
     named = classes.join(found, F.col("leader") == F.col("node"), "left").select("name", "n", F.coalesce("component", "leader").alias("found"))
