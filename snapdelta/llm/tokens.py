@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -155,9 +156,15 @@ class TextEncoder:
         return self.whole(text) if None in parts else b"".join(parts)
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> TextEncoder:
+    """One encoder per Python worker, so that tasks share the remembered words."""
+    return TextEncoder(definition)
+
+
 def _segments(definition, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = TextEncoder(definition.value), TaskContext.get().partitionId(), 0
+        encoder, part, start = _encoder(definition.value), TaskContext.get().partitionId(), 0
         end, names = np.array([end_id], dtype="<u4").tobytes(), ["part", "start", "doc_ids", "lengths", "codes"]
         doc_ids, texts, size = [], [], 0
 
