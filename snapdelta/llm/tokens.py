@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 #: Ids in a segment, unless one document is longer.
 SEGMENT_IDS = 1 << 19
-#: Words whose ids a task remembers.
-KNOWN_WORDS = 400_000
+#: Words of each kind whose ids a worker remembers.
+KNOWN_WORDS = 500_000
 #: Bits of a bitmap per entry of its rank directory.
 RANK_BITS = 512
 _COUNTS = np.array([bin(i).count("1") for i in range(256)], dtype=np.uint8)
@@ -98,14 +98,19 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes | None:
         return self.extra[word]
 
+    def room(self) -> dict[str, bytes | None]:
+        """Where to put new words."""
+        self.extra = {}
+        return self if len(self) < KNOWN_WORDS else self.extra
+
 
 class TextEncoder:
     """Token ids of texts as little-endian 32-bit integers.
 
-    Byte-level tokenizers cut a text before every single space, so the words
-    between single spaces are encoded once each and remembered. Texts in which
-    a space stands next to other white space, and all texts of other
-    tokenizers, are encoded as a whole.
+    Byte-level tokenizers cut a text before every single space, around a single
+    line feed, and between a letter and a punctuation mark. Words are therefore
+    encoded once each and remembered. Texts in which white space stands next to
+    a space, and all texts of other tokenizers, are encoded as a whole.
     """
 
     def __init__(self, definition: str):
@@ -115,45 +120,63 @@ class TextEncoder:
         parts = json.loads(definition)
         cut = parts.get("pre_tokenizer") or {}
         self.by_word = cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space") and not parts.get("normalizer")
-        size = self.tokenizer.get_vocab_size()
-        self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-        self.words = _Words()
-        self.first: dict[str, bytes | None] = {}
+        tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        # How the vocabulary writes a space and a line feed.
+        self.opens = {" ": np.array([t.startswith("Ġ") for t in tokens]), "\n": np.array([t == "Ċ" for t in tokens])}
+        self.marks = {mark: self.whole(mark) for mark in ".,;:!?\n"}
+        self.known = {" ": _Words(), "\n": _Words()}
+        self.chunks = _Words()
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _learn(self, words: list[str], into: dict[str, bytes | None]) -> None:
-        """Encode words as they stand after a space; None marks words that touch white space."""
-        for word in [w for w in words if not w or w[0].isspace() or w[-1].isspace()]:
-            into[word] = None
-        words = [w for w in words if w not in into]
-        for i in range(0, len(words), 64):
-            some = words[i : i + 64]
-            ids = np.array(self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False).ids, dtype="<u4")
-            cuts = [*np.flatnonzero(self.opens[ids]).tolist(), len(ids)]
+    def _learn(self, words: set[str], before: str) -> None:
+        """Encode words as they stand after a space or a line feed."""
+        known = self.known[before]
+        new, room = list(words.difference(known)), known.room()
+        for i in range(0, len(new), 64):
+            some = new[i : i + 64]
+            ids = np.array(self.tokenizer.encode(before + before.join(some), add_special_tokens=False).ids, dtype="<u4")
+            cuts = [*np.flatnonzero(self.opens[before][ids]).tolist(), len(ids)]
+            skip = before == "\n"
             if len(cuts) == len(some) + 1:
-                into.update((w, ids[a:b].tobytes()) for w, a, b in zip(some, cuts, cuts[1:]))
+                room.update((w, ids[a + skip : b].tobytes()) for w, a, b in zip(some, cuts, cuts[1:]))
             else:
-                into.update((w, self.whole(" " + w)) for w in some)
+                room.update((w, self.whole(w if skip else " " + w)) for w in some)
+
+    def _split(self, chunk: str) -> list[tuple[str, str]] | None:
+        """Words of a chunk, each with its closing mark; None if white space touches a space or a line feed."""
+        out = []
+        for word in chunk.split("\n"):
+            if not word or word[0].isspace() or word[-1].isspace():
+                return None
+            closed = word[-1] in self.marks and word[-2:-1].isalnum()
+            out.append((word[:-1], word[-1]) if closed else (word, ""))
+        return out
+
+    def _ids(self, parts: list[tuple[str, str]], before: str) -> bytes:
+        out = []
+        for word, mark in parts:
+            out += [self.known[before][word], self.marks.get(mark, b"")]
+            before = "\n"
+            out.append(self.marks["\n"])
+        return b"".join(out[:-1])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return [self.whole(t) for t in texts]
         split = [t.split(" ") for t in texts]
-        new = list({w for words in split for w in words[1:]}.difference(self.words))
-        self.words.extra = {}
-        self._learn(new, self.words if len(self.words) < KNOWN_WORDS else self.words.extra)
-        return [self._join(text, words) for text, words in zip(texts, split)]
-
-    def _join(self, text: str, words: list[str]) -> bytes:
-        head = words[0]
-        if head not in self.first:
-            if len(self.first) >= KNOWN_WORDS // 8:
-                self.first.clear()
-            self.first[head] = None if head[-1:].isspace() or (not head and len(words) > 1) else self.whole(head)
-        parts = [self.first[head], *map(self.words.__getitem__, words[1:])]
-        return self.whole(text) if None in parts else b"".join(parts)
+        new = {w: self._split(w) for w in {w for words in split for w in words[1:]}.difference(self.chunks)}
+        heads = [self._split(words[0]) for words in split]
+        cut = [parts for parts in new.values() if parts]
+        self._learn({parts[0][0] for parts in cut}, " ")
+        self._learn({w for parts in cut for w, _ in parts[1:]} | {w for parts in heads if parts for w, _ in parts}, "\n")
+        self.chunks.room().update((w, parts and self._ids(parts, " ")) for w, parts in new.items())
+        out = []
+        for text, words, head in zip(texts, split, heads):
+            ids = [head and self._ids(head, "\n"), *map(self.chunks.__getitem__, words[1:])]
+            out.append(self.whole(text) if None in ids else b"".join(ids))
+        return out
 
 
 @lru_cache(maxsize=1)
