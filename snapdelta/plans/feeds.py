@@ -235,6 +235,12 @@ def entity_rows_of(rows: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     )
 
 
+def for_each_entity(counts: DataFrame) -> DataFrame:
+    """Counts per entity with a row for both entities, zeros where nothing was counted."""
+    names = counts.sparkSession.createDataFrame([(ROOT.name,), (BRANCH.name,)], "entity string")
+    return names.join(counts, "entity", "left").fillna(0)
+
+
 def change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inserted, renamed, removed and unchanged keys per entity, from one
     scan and one aggregate for both entities."""
@@ -243,7 +249,7 @@ def change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     fanned = entity_rows_of(rows, [ROOT, BRANCH]).withColumn(IS_LAST, F.col(DATE) == f"{last_date:08d}")
     paired = pair_tagged(fanned, ["entity", "key"], [*ROOT.tracked, "status"])
     counts = changes.change_counts(paired, "key", ROOT.tracked, by=["entity"])
-    return counts.select("entity", "inserted", "updated", "deleted", "unchanged")
+    return for_each_entity(counts.select("entity", "inserted", "updated", "deleted", "unchanged"))
 
 
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -431,9 +437,15 @@ def run_requests(
         empty = ", ".join(f"{c} {'bigint' if c == 'request_id' else 'string'}" for c in FEED_COLUMNS)
         return spark.createDataFrame([], empty), report
     write_text_table(request_feeds(snapshots, ok, crosswalks), out_dir, partition_by=("request_id",))
-    back = spark.read.options(**READ_OPTIONS).csv(out_dir)
-    back = back.select(F.col("request_id").cast("bigint").alias("request_id"), *[F.col(c) for c in FEED_COLUMNS[1:]])
-    return back, report
+    columns = ", ".join(f"{c} string" for c in FEED_COLUMNS[1:])
+    reader = spark.read.options(**READ_OPTIONS).schema(f"{columns}, request_id bigint")
+    filled = {r[0] for r in reader.csv(out_dir).select("request_id").distinct().collect()}
+    for r in ok:
+        if r["request_id"] not in filled:
+            # An empty feed still gets its folder, with a header.
+            nothing = spark.createDataFrame([], columns).coalesce(1)
+            write_text_table(nothing, f"{out_dir}/request_id={r['request_id']}")
+    return reader.csv(out_dir).select(*FEED_COLUMNS), report
 
 
 def multi_entity_run(spark: SparkSession, tables_dir: str) -> DataFrame:

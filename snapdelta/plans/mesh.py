@@ -49,6 +49,11 @@ def side_dates(current: DataFrame, baseline: DataFrame) -> tuple[int, int]:
     return row["mesh_latest"], row["baseline_latest"]
 
 
+def newest_rows(current: DataFrame) -> DataFrame:
+    """Rows of the table's newest date; none if it has no date."""
+    return current.where(F.col(DATE) == F.lit(current.agg(F.max(DATE)).first()[0]))
+
+
 def sides(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The rows of ``S`` in the mesh table and of ``B`` in the baseline."""
     current, base = tables.mesh(spark, tables_dir), tables.baseline(spark, tables_dir)
@@ -142,8 +147,7 @@ def high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_by_composite_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per establishment composite key of the current snapshot."""
-    newer, _ = sides(spark, tables_dir)
-    return dedup_by_key(newer, MESH_ESTABLISHMENT_KEYS)
+    return dedup_by_key(newest_rows(tables.mesh(spark, tables_dir)), MESH_ESTABLISHMENT_KEYS)
 
 
 def scan_snapshot_pair_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,14 +183,20 @@ def lookup_cached_rows_of(baseline: DataFrame, delta: DataFrame) -> DataFrame:
     return rows_with_keys(baseline, delta, ["cnpj_raiz"])
 
 
-def lookup_cached_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cached baseline rows of the companies in the value-based delta.
+def _stored_keys(delta: DataFrame) -> DataFrame:
+    """The distinct companies of ``delta``, written to the shared folder and read
+    back. Read from files, they are shuffled for the join, which lets adaptive
+    execution split a company with many cached rows."""
+    spark = delta.sparkSession
+    path = fresh_dir(spark, "delta-keys")
+    delta.select("cnpj_raiz").where(F.col("cnpj_raiz").isNotNull()).distinct().write.parquet(path)
+    return spark.read.parquet(path)
 
-    The delta's keys are materialised once in the shared checkpoint folder,
-    since the lookup reads them twice (hot and other keys)."""
-    shared_dir(spark)
+
+def lookup_cached_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cached baseline rows of the companies in the value-based delta."""
     delta = classify_by_value_of(*sides(spark, tables_dir), None)
-    keys = delta.select("cnpj_raiz").where(F.col("cnpj_raiz").isNotNull()).distinct().checkpoint()
+    keys = _stored_keys(delta)
     return lookup_cached_rows_of(tables.baseline(spark, tables_dir), keys)
 
 
@@ -196,7 +206,8 @@ def delta_with_cached_rows(spark: SparkSession, tables_dir: str, run_date: str |
     checkpoint folder and read for both parts."""
     shared_dir(spark)
     delta = classify_by_value_of(*sides(spark, tables_dir), run_date).checkpoint()
-    cached = lookup_cached_rows_of(tables.baseline(spark, tables_dir), delta)
+    keys = _stored_keys(delta)
+    cached = lookup_cached_rows_of(tables.baseline(spark, tables_dir), keys)
     return delta.unionByName(cached, allowMissingColumns=True)
 
 
@@ -234,9 +245,9 @@ def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_id_changes_of(current: DataFrame) -> DataFrame:
     """Companies whose customer id changed between consecutive published
-    dates: keys present at both dates (one row per company and date as in
-    the mesh diffs) whose ``id_chave_cliente`` differs, NULL counting as a
-    value.  One scan: each row is the newer side of its own date's pair and
+    dates: keys that have an id at both dates, where the smallest
+    ``id_chave_cliente`` differs. Rows without an id are gaps, not changes.
+    One scan: each row is the newer side of its own date's pair and
     the older side of the next date's pair, paired in one aggregate."""
     dates = sorted(r[0] for r in current.select(DATE).where(F.col(DATE).isNotNull()).distinct().collect())
     pairs = [x for d, n in zip(dates, dates[1:]) for x in (F.lit(d), F.lit(n))]
@@ -253,10 +264,11 @@ def customer_id_changes_of(current: DataFrame) -> DataFrame:
         lambda t: t["pair"].isNotNull(),
     )
     e = MESH_ROOT
-    fanned = current.where(d.isNotNull()).select(*e.columns, F.explode(tags).alias("_t"))
-    tagged = fanned.select(F.col("_t.pair").alias("snapshot_date"), *e.columns, F.col("_t.is_last").alias(IS_LAST))
-    paired = pair_tagged(tagged, ["snapshot_date", *e.keys], e.values)
     ident = "id_chave_cliente"
+    known = current.where(d.isNotNull() & F.col(ident).isNotNull())
+    fanned = known.select(*e.keys, ident, F.explode(tags).alias("_t"))
+    tagged = fanned.select(F.col("_t.pair").alias("snapshot_date"), *e.keys, ident, F.col("_t.is_last").alias(IS_LAST))
+    paired = pair_tagged(tagged, ["snapshot_date", *e.keys], [ident])
     changed = (
         F.col(e.key).isNotNull() & in_last() & in_prev() & differs_null_safe(last(ident), prev(ident))
     )
@@ -281,7 +293,8 @@ def registry_mesh_reconciliation_of(registry: DataFrame, current: DataFrame) ->
 
     Each source is reduced to one row per (date, company) by its own rule:
     the registry's head-office survivor and the published snapshot's
-    survivor as in the mesh diffs.  Both aggregates hash-partition on
+    head-office survivor as in the mesh diffs, since branches may carry a
+    trade name.  Both aggregates hash-partition on
     ``(date, company)``, so the inner join that compares them adds no
     shuffle.  The registry scan reads only the published dates.
     """
@@ -293,7 +306,7 @@ def registry_mesh_reconciliation_of(registry: DataFrame, current: DataFrame) ->
         F.col("des_cpfcnpj_status").alias("registry_status"),
     )
     reg = dedup_by_key(reg_rows, ["snapshot_date", "num_cpfcnpj"], ["registry_name", "registry_status"])
-    pub_rows = current.where(F.col(DATE).isNotNull()).select(
+    pub_rows = current.where(F.col(DATE).isNotNull() & (F.col("cnpj_ordem") == "0001")).select(
         F.col(DATE).alias("snapshot_date"),
         F.col("cnpj_raiz").alias("num_cpfcnpj"),
         F.col("razao_social").alias("mesh_name"),
@@ -314,6 +327,14 @@ def registry_mesh_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
     return registry_mesh_reconciliation_of(tables.registry(spark, tables_dir), tables.mesh(spark, tables_dir))
 
 
+def customer_id_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published rows whose two customer id columns disagree, NULL counting as
+    a value, with the number of rows behind each pair of ids."""
+    ids = ["id_chave_cliente", "id_cliente"]
+    rows = tables.mesh(spark, tables_dir).where(differs_null_safe(*ids))
+    return rows.groupBy(DATE, "cnpj_raiz", *ids).agg(F.count(F.lit(1)).alias("rows"))
+
+
 # Column maps ------------------------------------------------------------
 
 # Named maps from the published snapshot's columns to the registry's.
@@ -358,6 +379,4 @@ def map_columns_of(df: DataFrame, column_map: str | Sequence[tuple[str, str]]) -
 
 def map_columns(spark: SparkSession, tables_dir: str, name: str = "CNPJ14") -> DataFrame:
     """The current mesh snapshot under the registry's column names."""
-    current = tables.mesh(spark, tables_dir)
-    s, _ = side_dates(current, tables.baseline(spark, tables_dir))
-    return map_columns_of(current.where(F.col(DATE) == s), name)
+    return map_columns_of(newest_rows(tables.mesh(spark, tables_dir)), name)

@@ -45,7 +45,13 @@ class Baseline:
     journal_dir: str
 
     def result_path(self, run_last: int) -> str:
-        return f"{self.results_dir.rstrip('/')}/CNPJ9/run_last={run_last}"
+        """The change log of one step."""
+        return f"{self.results_dir.rstrip('/')}/steps/run_last={run_last}"
+
+    @property
+    def result_table(self) -> str:
+        """The change log of the latest refresh, replaced by each."""
+        return f"{self.results_dir.rstrip('/')}/CNPJ9"
 
 
 def _journal(spark: SparkSession, target: Baseline) -> DataFrame | None:
@@ -76,6 +82,7 @@ def _finish(spark: SparkSession, current: DataFrame, target: Baseline, s: int, b
         newer = current.where(F.col(DATE) == s)
         older = spark.table(target.table).where(F.col(DATE) == b)
         write_parquet_table(classify_by_key_of(newer, older), target.result_path(s))
+        write_parquet_table(spark.read.parquet(target.result_path(s)), target.result_table)
         publish_partition(newer, target.table)
         drop_partition(spark, target.table, DATE, b)
     _record(spark, target, s, b, "retired")

@@ -18,7 +18,7 @@ from snapdelta.operators.catalog import collect_dates, date_row_counts, latest_d
 from snapdelta.operators.dedup import dedup_by_key
 from snapdelta.operators.enrich import attach_external_id
 from snapdelta.operators.pairing import IS_LAST, pair_tagged
-from snapdelta.plans.feeds import entity_rows_of
+from snapdelta.plans.feeds import entity_rows_of, for_each_entity
 from snapdelta.session import fresh_dir
 from snapdelta.sources import tables
 from snapdelta.sources.parquet import refuse_input_target
@@ -178,7 +178,7 @@ def crosswalk_id_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def crosswalk_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crosswalk company keys matching no company of the newest snapshot."""
     snaps = tables.registry(spark, tables_dir)
-    companies = rows_at(snaps, _latest(snaps)).where(ROOT.filter_condition()).select("num_cpfcnpj")
+    companies = rows_at(snaps, _latest(snaps)).where(ROOT.filter_condition()).select("num_cpfcnpj").distinct()
     xw = tables.crosswalk(spark, tables_dir, ROOT.base).where(F.col("num_cpfcnpj").isNotNull())
     per_key = xw.groupBy("num_cpfcnpj").agg(F.count(F.lit(1)).alias("crosswalk_rows"))
     return per_key.join(companies, "num_cpfcnpj", "left_anti")
@@ -214,12 +214,13 @@ def crosswalk_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         part = xw.groupBy(F.lit(e.name).alias("entity"), F.col(e.key).alias("key")).agg(F.count(F.lit(1)).alias("n"))
         counts = part if counts is None else counts.unionByName(part)
     n = F.coalesce(F.col("n"), F.lit(0))
-    return keys.join(counts, ["entity", "key"], "left").groupBy("entity").agg(
+    found = keys.join(counts, ["entity", "key"], "left").groupBy("entity").agg(
         F.count(F.lit(1)).alias("keys"),
         F.count_if(n == 0).alias("without_id"),
         F.count_if(n == 1).alias("one_id"),
         F.count_if(n >= 2).alias("several_ids"),
     )
+    return for_each_entity(found)
 
 
 def snapshot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,12 +243,11 @@ def snapshot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_roots_per_date(spark: SparkSession, tables_dir: str, rsd: float = 0.008) -> DataFrame:
-    """Estimated distinct companies per valid date (HyperLogLog++).
+def approx_distinct_roots_per_date(spark: SparkSession, tables_dir: str, log2_registers: int = 15) -> DataFrame:
+    """Estimated distinct companies per valid date (HyperLogLog).
 
-    ``rsd`` sets the sketch precision: the default gives 2^15 registers, a
-    standard error of about 0.61%, so an estimate misses 2% about once in a
-    thousand dates.  Each task ships one fixed-size sketch per date, however
+    The default of 2^15 registers has a standard error of about 0.6%, so an
+    estimate misses 2% about once in a thousand dates.  Each task ships one fixed-size sketch per date, however
     many rows it read.
     """
     snaps = tables.registry(spark, tables_dir)
@@ -255,15 +255,29 @@ def approx_distinct_roots_per_date(spark: SparkSession, tables_dir: str, rsd: fl
     return (
         snaps.where(d.isNotNull())
         .groupBy(d.alias("snapshot_date"))
-        .agg(F.approx_count_distinct("num_cpfcnpj", rsd).cast("double").alias("approx_companies"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("num_cpfcnpj", log2_registers)).cast("double").alias("approx_companies"))
     )
 
 
+def reappearing_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies that vanish from the company feeds and return later, with the
+    snapshot dates at which they were missing. The list of dates is short, so
+    each company's dates fit in one row."""
+    snaps = tables.registry(spark, tables_dir)
+    dates = F.array(*[F.lit(d) for d in sorted(collect_dates(snaps, DATE))]).cast("array<int>")
+    day = snapshot_date(DATE)
+    rows = snaps.where(day.isNotNull() & ROOT.filter_condition() & F.col(ROOT.key).isNotNull())
+    seen = rows.groupBy(ROOT.key).agg(F.collect_set(day).alias("seen"))
+    between = F.filter(dates, lambda d: (d > F.array_min("seen")) & (d < F.array_max("seen")))
+    missing = seen.select(ROOT.key, F.sort_array(F.array_except(between, F.col("seen"))).alias("missing_dates"))
+    return missing.where(F.size("missing_dates") > 0)
+
+
 def enrich_external_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw establishment row of the newest snapshot with its ids."""
     snaps = tables.registry(spark, tables_dir)
     rows = rows_at(snaps, _latest(snaps)).select(*BRANCH.columns)
-    return attach_external_id(rows, tables.crosswalk(spark, tables_dir, BRANCH.base), BRANCH, split_hot=True)
+    return attach_external_id(rows, tables.crosswalk(spark, tables_dir, BRANCH.base), BRANCH)
 
 
 def _date_map(pairs: list[tuple[int, int]]):

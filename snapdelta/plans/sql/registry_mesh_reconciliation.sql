@@ -7,7 +7,7 @@ WITH r AS (
 ), m AS (
   SELECT data AS d, cnpj_raiz AS k, razao_social AS name, status_cnpj AS status FROM (
     SELECT *, row_number() OVER (PARTITION BY data, cnpj_raiz ORDER BY razao_social ASC NULLS LAST, id_chave_cliente ASC NULLS LAST, status_cnpj ASC NULLS LAST) AS rn
-    FROM mesh_snapshots WHERE data IS NOT NULL) WHERE rn = 1
+    FROM mesh_snapshots WHERE data IS NOT NULL AND cnpj_ordem = '0001') WHERE rn = 1
 )
 SELECT CAST(r.d AS INTEGER) AS snapshot_date, r.k AS num_cpfcnpj, r.name AS registry_name, m.name AS mesh_name, r.status AS registry_status, m.status AS mesh_status
 FROM r JOIN m ON m.d = r.d AND m.k = r.k

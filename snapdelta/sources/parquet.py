@@ -11,26 +11,37 @@ a managed table removes the stored files as well as the catalog entry.
 
 from __future__ import annotations
 
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _normalise(path: str) -> str:
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return "file://" + parsed.path.rstrip("/")
-    return f"{parsed.scheme}://{parsed.netloc}{parsed.path.rstrip('/')}"
+def _input_roots(df: DataFrame) -> list:
+    """Root folders (Hadoop paths) of the tables ``df`` reads: a few per table,
+    however many files they hold."""
+    leaves, roots = df._jdf.queryExecution().analyzed().collectLeaves(), []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            paths = leaf.relation().location().rootPaths()
+            roots += [paths.apply(k) for k in range(paths.size())]
+    return roots
 
 
 def refuse_input_target(df: DataFrame, path: str) -> None:
-    """Raise if ``path`` holds (or lies under, or above) a file ``df`` reads."""
-    target = _normalise(path)
-    for f in df.inputFiles():
-        src = _normalise(f)
-        if src == target or src.startswith(target + "/") or target.startswith(src + "/"):
-            raise ValueError(f"refusing to overwrite {path}: it is also an input ({f})")
+    """Raise if ``path`` is, lies under or lies above a folder ``df`` reads.
+
+    Both sides are full file-system paths, so spaces, accents and percent signs
+    compare as they are stored."""
+    spark = df.sparkSession
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def full(p) -> str:
+        return p.getFileSystem(conf).makeQualified(p).toString().rstrip("/") + "/"
+
+    target = full(spark._jvm.org.apache.hadoop.fs.Path(path))
+    for root in map(full, _input_roots(df)):
+        if root.startswith(target) or target.startswith(root):
+            raise ValueError(f"refusing to overwrite {path}: it is also an input ({root})")
 
 
 def write_parquet_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:

@@ -58,32 +58,40 @@ def test_approx_distinct_within_two_percent(spark):
         assert abs(approx[date] - n) <= 0.02 * n, (date, approx[date], n)
 
 
-def test_hot_key_is_joined_apart(spark):
-    """One key holding a third of the raw rows is joined against a broadcast
-    of its few matching rows, the rest by a shuffled join; results equal the
-    plain join.  The rows are invented for the test."""
+def test_hot_key_is_split_by_adaptive_execution(spark):
+    """With one key holding a third of the rows, the executed joins split its
+    partition. The rows are invented for the test."""
     from snapdelta.entities import BRANCH
-    from snapdelta.operators.enrich import attach_external_id, rows_with_keys, top_keys
+    from snapdelta.operators.enrich import attach_external_id, rows_with_keys
+    from snapdelta.session import fresh_dir
 
-    n = 30000
+    n = 60000
     hot = F.when(F.col("id") % 3 == 0, F.lit("00000000000100"))
-    rows = spark.range(n).select(
+    rows = spark.range(0, n, 1, 8).select(
         hot.otherwise(F.format_string("%014d", F.col("id"))).alias("num_cpfcnpj14"),
-        F.concat(F.lit("Nome "), F.col("id").cast("string")).alias("des_nome_cliente_razao_social"),
+        F.sha2(F.col("id").cast("string"), 512).alias("des_nome_cliente_razao_social"),
         F.lit("ABERTA").alias("des_cpfcnpj14_status"),
     )
-    xw = spark.range(0, n, 7).where(F.col("id") % 3 != 0).select(
-        F.format_string("%014d", F.col("id")).alias("num_cpfcnpj14"),
-        F.concat(F.lit("id-"), F.col("id").cast("string")).alias("id_chave_dynamics"),
-    ).unionByName(spark.createDataFrame([("00000000000100", "id-hot")], "num_cpfcnpj14 string, id_chave_dynamics string"))
-    assert top_keys(rows, "num_cpfcnpj14", 1) == ["00000000000100"]
-    split = attach_external_id(rows, xw, BRANCH, split_hot=True)
-    plain = attach_external_id(rows, xw, BRANCH)
-    assert "BroadcastHashJoin" in _plan(split)
-    assert normalise(split.collect()) == normalise(plain.collect())
-    semi = rows_with_keys(rows, xw, ["num_cpfcnpj14"])
-    plain_semi = rows.join(xw.select("num_cpfcnpj14"), "num_cpfcnpj14", "left_semi")
-    assert normalise(semi.collect()) == normalise(plain_semi.collect())
+    path = fresh_dir(spark, "keys")
+    rows.select("num_cpfcnpj14").distinct().write.parquet(path)
+    keys = spark.read.parquet(path)
+    crosswalk = keys.withColumn("id_chave_dynamics", F.concat(F.lit("id-"), F.col("num_cpfcnpj14")))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        for joined in (attach_external_id(rows, crosswalk, BRANCH), rows_with_keys(rows, keys, ["num_cpfcnpj14"])):
+            assert len(joined.collect()) == n
+            assert "skew=true" in _plan(joined)
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
 
 
 def test_bucketed_crosswalk_is_joined_without_a_shuffle(spark, no_broadcast):
