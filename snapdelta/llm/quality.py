@@ -26,10 +26,10 @@ FEATURES = 1 << 18
 #: Rated rows used for training; more are left out by a hash of their id.
 TRAINING_ROWS = 8192
 STEPS = 150
-LEARNING_RATE = 0.05
+LEARNING_RATE = 0.1
 DECAY = 1e-4
 #: A document is kept when it reaches the top grade with at least this probability.
-KEEP = 0.5
+KEEP = 0.6
 
 
 class GradeModel(NamedTuple):
@@ -117,7 +117,7 @@ def grade_documents(docs: DataFrame, model: GradeModel, text_col: str = "text")
     ``p_top`` (probability of the top grade) and ``keep``.
 
     A NULL or empty text has no features: its grades are as likely as a neutral
-    text's. The names of the new columns must be free.
+    text's. Columns that already have one of these names are replaced.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
