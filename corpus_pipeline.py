@@ -18,10 +18,15 @@ from snapdelta.llm.quality import grade_documents, train_grades
 from snapdelta.llm.similar import group_similar
 
 
+def _packed(docs: DataFrame, column: str) -> DataFrame:
+    """One column of ``docs`` beside the whole row, so that no other column's name can clash."""
+    return docs.select(column, F.struct("*").alias("row"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are likely to be rated as toxic or poor."""
     model = train_grades(tables.documents(spark, sf_dir), jobs.document_grades(tables.labels(spark, sf_dir)))
-    return grade_documents(docs, model).where("keep").select(docs.columns)
+    return grade_documents(_packed(docs, "text"), model).where("keep").select("row.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +46,7 @@ def weigh_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     mix = mix_documents(docs, jobs.domain_labels(docs, tables.labels(spark, sf_dir)))
     repeated = mix.where("copies > 1").select("doc_id", "copies")
     copies = F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1))))
-    return docs.join(repeated, "doc_id", "left").withColumn("copy", copies).select(docs.columns)
+    return _packed(docs, "doc_id").join(repeated, "doc_id", "left").select("row", copies).select("row.*")
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
