@@ -13,6 +13,10 @@ overwrites the date, dropping an absent date does nothing), so a run that
 finds a started step completes it before doing anything else: while ``B`` is
 still in the baseline it redoes all stages, and once ``B`` is gone it only
 records the step as done.
+
+Rows that come late for the date the baseline already holds are a correction:
+the date is published again, and what that changes is kept as a further audit,
+with the date as both ``run_last`` and ``run_prev``.
 """
 
 from __future__ import annotations
@@ -25,14 +29,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from snapdelta.entities import MESH_AUDIT
 from snapdelta.plans.mesh import classify_by_key_of
+from snapdelta.session import shared_dir
 from snapdelta.sources.parquet import drop_partition, publish_partition, table_dates, write_parquet_table
 
 log = logging.getLogger(__name__)
 
 DATE = "data"
 STAGES = ("started", "retired")
-JOURNAL_SCHEMA = "run_last int, run_prev int, stage string, at timestamp"
+JOURNAL_SCHEMA = "run_last int, run_prev int, stage string, at timestamp, batch bigint"
 
 
 @dataclass(frozen=True)
@@ -48,6 +54,10 @@ class Baseline:
         """The change log of one step."""
         return f"{self.results_dir.rstrip('/')}/steps/run_last={run_last}"
 
+    def correction_path(self, date: int, batch: int) -> str:
+        """What the late rows of one micro-batch changed."""
+        return f"{self.results_dir.rstrip('/')}/corrections/date={date}/batch={batch}"
+
     @property
     def result_table(self) -> str:
         """The change log of the latest refresh, replaced by each."""
@@ -61,8 +71,8 @@ def _journal(spark: SparkSession, target: Baseline) -> DataFrame | None:
         return None
 
 
-def _record(spark: SparkSession, target: Baseline, run_last: int, run_prev: int, stage: str) -> None:
-    row = [(int(run_last), int(run_prev), stage, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+def _record(spark: SparkSession, target: Baseline, run_last: int, run_prev: int, stage: str, batch: int | None = None) -> None:
+    row = [(int(run_last), int(run_prev), stage, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), batch)]
     spark.createDataFrame(row, JOURNAL_SCHEMA).coalesce(1).write.mode("append").parquet(target.journal_dir)
 
 
@@ -112,6 +122,32 @@ def refresh_step(spark: SparkSession, current: DataFrame, target: Baseline, run_
     return run_last, b
 
 
+def correct_newest(spark: SparkSession, current: DataFrame, target: Baseline, batch: int) -> None:
+    """Publish the baseline's newest date again, after micro-batch ``batch``
+    brought late rows for it, and keep what changed as a correction.
+
+    The correction is recorded before the date is published, so a repeated
+    batch keeps the first one instead of finding nothing changed. A date that
+    the baseline did not get from ``current`` keeps the rows it has.
+    """
+    date = table_dates(spark, target.table, DATE)[-1]
+    newer = current.where(F.col(DATE) == date)
+    older = spark.table(target.table).where(F.col(DATE) == date)
+    journal = _journal(spark, target)
+    past = [] if journal is None else journal.where(F.col("run_last") == date).select("run_prev", "batch").collect()
+    if all(r["run_prev"] == date for r in past):
+        columns = older.columns
+        newer = older.unionByName(newer.select(columns)).distinct()
+        shared_dir(spark)
+        newer = newer.checkpoint()
+    if (date, batch) not in {(r["run_prev"], r["batch"]) for r in past}:
+        same = " AND ".join(f"{c}_last <=> {c}_prev" for c in MESH_AUDIT.tracked)
+        changed = classify_by_key_of(newer, older).where(f"{MESH_AUDIT.key} IS NOT NULL AND (acao IS NOT NULL OR NOT ({same}))")
+        write_parquet_table(changed, target.correction_path(date, batch))
+        _record(spark, target, date, date, "retired", batch)
+    publish_partition(newer, target.table)
+
+
 def newest_date(current: DataFrame) -> int | None:
     return current.agg(F.max(DATE)).first()[0]
 
@@ -147,19 +183,35 @@ def refresh_catch_up(spark: SparkSession, current: DataFrame, target: Baseline)
     return step_logs(spark, target, steps)
 
 
-def step_logs(spark: SparkSession, target: Baseline, steps: list[tuple[int, int]]) -> DataFrame:
-    columns = ["cnpj9", "acao", "razao_social_last", "razao_social_prev", "id_cliente_last", "id_cliente_prev"]
-    parts = [
-        spark.read.parquet(target.result_path(s)).select(
-            F.lit(int(s)).alias("run_last"), F.lit(int(b)).alias("run_prev"), *columns
-        )
-        for s, b in steps
-    ]
-    if not parts:
-        return spark.createDataFrame(
-            [], "run_last int, run_prev int, " + ", ".join(f"{c} string" for c in columns)
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+AUDIT_COLUMNS = ["cnpj9", "acao", "razao_social_last", "razao_social_prev", "id_cliente_last", "id_cliente_prev"]
+
+
+def _tagged_logs(spark: SparkSession, logs: list[tuple[int, int, int | None, str]]) -> DataFrame:
+    tags = "run_last int, run_prev int, batch bigint, "
+    out = spark.createDataFrame([], tags + ", ".join(f"{c} string" for c in AUDIT_COLUMNS))
+    for s, b, batch, path in logs:
+        tag = [F.lit(s).cast("int").alias("run_last"), F.lit(b).cast("int").alias("run_prev"), F.lit(batch).cast("bigint").alias("batch")]
+        out = out.unionByName(spark.read.parquet(path).select(*tag, *AUDIT_COLUMNS))
     return out
+
+
+def step_logs(spark: SparkSession, target: Baseline, steps: list[tuple[int, int]]) -> DataFrame:
+    """The audits of some steps, tagged with the dates each compared."""
+    return _tagged_logs(spark, [(s, b, None, target.result_path(s)) for s, b in steps]).drop("batch")
+
+
+def audit_history(spark: SparkSession, target: Baseline) -> DataFrame:
+    """Every finished step's audit and every correction.
+
+    ``batch`` numbers the corrections of a date and is NULL for the step that
+    published it. Applied by date, then by ``batch`` with NULL first, the rows
+    lead from the first baseline's companies, names and ids to the present ones.
+    """
+    journal = _journal(spark, target)
+    if journal is None:
+        return _tagged_logs(spark, [])
+    done = journal.where("stage = 'retired'").select("run_last", "run_prev", "batch").distinct().collect()
+    return _tagged_logs(
+        spark,
+        [(s, b, n, target.result_path(s) if n is None else target.correction_path(s, n)) for s, b, n in done],
+    )

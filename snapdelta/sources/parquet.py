@@ -102,7 +102,7 @@ def table_dates(spark: SparkSession, table: str, date_column: str) -> list[int]:
             name, _, value = part.partition("=")
             if name == date_column:
                 out.append(int(value))
-    return sorted(out)
+    return sorted(set(out))
 
 
 def publish_partition(df: DataFrame, table: str) -> None:

@@ -1,8 +1,8 @@
 """Refreshing the baseline continuously as published rows land.
 
 Rows are read from the landing folder as a stream in load order.  Each
-micro-batch is landed in the current table (partitioned by ``data``) and
-then:
+micro-batch is landed in the current table (a catalog table partitioned by
+``data``, so its dates are listed without reading it) and then:
 
 * a date is *closed* once rows of a later date have landed (the next weekly
   snapshot has begun) or, with ``close_after``, once the newest load time
@@ -11,7 +11,8 @@ then:
   every closed date newer than the baseline is refreshed, oldest first, with
   the restartable batch refresh step;
 * late rows of a date the baseline already holds as its newest copy are
-  republished into that baseline date, so the baseline stays an exact copy.
+  republished into that baseline date, so the baseline stays an exact copy,
+  and what they change is kept as a correction of that date's audit.
 
 The streaming checkpoint makes each batch count once; a batch replayed after
 a failure overwrites the partitions it landed before (idempotent landing),
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from snapdelta.plans.refresh import Baseline, refresh_step, resume
+from snapdelta.plans.refresh import Baseline, correct_newest, refresh_step, resume
 from snapdelta.sources.parquet import publish_partition, table_dates
 from snapdelta.streaming.ingest import landing_stream
 
@@ -36,49 +37,44 @@ LOADED = "ts_carga"
 BATCH = "_batch"
 
 
-def _land(batch: DataFrame, current_dir: str, batch_id: int) -> list[int]:
+def _land(batch: DataFrame, current_table: str, batch_id: int) -> list[int]:
     """Write one micro-batch into the current table under its own
     ``(data, _batch)`` partitions.  A replayed batch overwrites exactly its
     own partitions, so landing is idempotent."""
-    dates = sorted(r[0] for r in batch.select(DATE).distinct().collect())
-    if dates:
-        (
-            batch.withColumn(BATCH, F.lit(int(batch_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DATE, BATCH)
-            .parquet(current_dir)
-        )
-    return dates
-
-
-def read_current(spark: SparkSession, current_dir: str) -> DataFrame:
+    landed = batch.withColumn(BATCH, F.lit(int(batch_id)))
+    if not batch.sparkSession.catalog.tableExists(current_table):
+        landed.where(F.lit(False)).write.format("parquet").partitionBy(DATE, BATCH).saveAsTable(current_table)
+    publish_partition(landed, current_table)
+    return sorted(r[0] for r in batch.select(DATE).distinct().collect())
+
+
+def read_current(spark: SparkSession, current_table: str) -> DataFrame:
     """The current table built from landed micro-batches."""
-    return spark.read.parquet(current_dir).drop(BATCH)
+    return spark.table(current_table).drop(BATCH)
 
 
 def refresh_batch(
     spark: SparkSession,
     batch: DataFrame,
     batch_id: int,
-    current_dir: str,
+    current_table: str,
     target: Baseline,
     close_after: dt.timedelta | None = None,
 ) -> None:
     """Land one micro-batch and refresh what it closes (see module doc)."""
     batch.persist()
     try:
-        landed = _land(batch, current_dir, batch_id)
+        landed = _land(batch, current_table, batch_id)
     finally:
         batch.unpersist()
-    current = read_current(spark, current_dir)
+    current = read_current(spark, current_table)
     resume(spark, current, target)
     if not landed:
         return
     base = table_dates(spark, target.table, DATE)
     if base and base[-1] in landed:
-        publish_partition(current.where(F.col(DATE) == base[-1]), target.table)
-    known = sorted(r[0] for r in current.select(DATE).distinct().collect())
+        correct_newest(spark, current, target, int(batch_id))
+    known = table_dates(spark, current_table, DATE)
     closed = {d for d in known if d < known[-1]}
     if close_after is not None and base:
         closed |= _closed_by_time(current.where(F.col(DATE) >= base[-1]), close_after)
@@ -102,7 +98,7 @@ def _closed_by_time(pending: DataFrame, close_after: dt.timedelta) -> set[int]:
 def start_continuous_refresh(
     spark: SparkSession,
     landing_dir: str,
-    current_dir: str,
+    current_table: str,
     target: Baseline,
     checkpoint_dir: str,
     available_now: bool = True,
@@ -113,7 +109,7 @@ def start_continuous_refresh(
     turns on closing dates by load time (see module doc)."""
     rows = landing_stream(spark, landing_dir, files_per_batch=files_per_batch)
     writer = rows.writeStream.foreachBatch(
-        lambda b, i: refresh_batch(spark, b, i, current_dir, target, close_after)
+        lambda b, i: refresh_batch(spark, b, i, current_table, target, close_after)
     ).option(
         "checkpointLocation", checkpoint_dir
     )

@@ -238,13 +238,13 @@ def test_replayed_micro_batch_lands_once(spark):
 
     folder = data_dir("sf0.001")
     target = refresh.Baseline(_baseline_table(spark, folder), fresh_dir(spark, "results"), fresh_dir(spark, "journal"))
-    current_dir = fresh_dir(spark, "current")
+    current = target.table.replace("mesh_baseline", "landed")
     rows = tables.mesh(spark, folder)
     first = rows.agg(F.min("data")).first()[0]
     batch = rows.where(F.col("data") == first)
-    continuous.refresh_batch(spark, batch, 0, current_dir, target)
-    continuous.refresh_batch(spark, batch, 0, current_dir, target)
-    landed = continuous.read_current(spark, current_dir).select(*MESH_COLUMNS)
+    continuous.refresh_batch(spark, batch, 0, current, target)
+    continuous.refresh_batch(spark, batch, 0, current, target)
+    landed = continuous.read_current(spark, current).select(*MESH_COLUMNS)
     assert normalise(landed.collect()) == normalise(batch.collect())
 
 
@@ -260,7 +260,7 @@ def test_continuous_refresh_closes_dates(spark, close_after_days):
     dates = sorted(r[0] for r in rows.select("data").distinct().collect())
     base = table_dates(spark, target.table, "data")
     close_after = dt.timedelta(days=close_after_days) if close_after_days else None
-    continuous.refresh_batch(spark, rows, 0, fresh_dir(spark, "current"), target, close_after)
+    continuous.refresh_batch(spark, rows, 0, target.table + "_landed", target, close_after)
     newest = dates[-1] if close_after else dates[-2]
     assert table_dates(spark, target.table, "data") == [*base[:-1], newest]
     assert normalise(spark.table(target.table).where(F.col("data") == newest).select(*MESH_COLUMNS).collect()) == normalise(
