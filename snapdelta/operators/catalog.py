@@ -95,8 +95,9 @@ def resolve_pair(
     return Resolved(last, previous)
 
 
-def resolve_requests(requests: DataFrame, dates: Sequence[int]) -> DataFrame:
+def resolve_requests(requests: DataFrame, dates: Sequence[int], bases: Sequence[str] = ENTITY_BASES) -> DataFrame:
     """Resolve every run request against the available dates, as columns.
+    ``bases`` are the entities that a request may name.
 
     Adds ``last_date``, ``prev_date`` and ``outcome`` (``ok``, ``skipped``,
     ``bad_entity``, ``bad_mode``, ``missing_date`` or ``no_previous``).  The
@@ -114,7 +115,7 @@ def resolve_requests(requests: DataFrame, dates: Sequence[int]) -> DataFrame:
     prev_date = F.when(~delta, F.lit(None)).when(prev_set, prev_pin).otherwise(below)
     outcome: Column = (
         F.when(~F.coalesce(F.col("is_to_process"), F.lit(False)), F.lit("skipped"))
-        .when(~F.coalesce(F.col("base").isin(*ENTITY_BASES), F.lit(False)), F.lit("bad_entity"))
+        .when(~F.coalesce(F.col("base").isin(*bases), F.lit(False)), F.lit("bad_entity"))
         .when(~F.coalesce(F.col("type_process").isin(*MODES), F.lit(False)), F.lit("bad_mode"))
         .when(last_date.isNull(), F.lit("missing_date"))
         .when(last_set & ~F.array_contains(avail, last_pin), F.lit("missing_date"))

@@ -11,12 +11,12 @@ to the crosswalk.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdelta.entities import BRANCH, ROOT, Entity, registry_entity
+from snapdelta.entities import BRANCH, REGISTRY_ENTITIES, ROOT, Entity, registry_entity
 from snapdelta.functions.dates import snapshot_date_text
 from snapdelta.operators import changes
 from snapdelta.operators.catalog import collect_dates, resolve_pair, resolve_requests
@@ -314,9 +314,15 @@ def resolve_snapshot_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 FEED_COLUMNS = ["request_id", "base", "entity_key", "des_nome_cliente_razao_social", "status", "id_chave_dynamics"]
 
 
-def request_feeds(snapshots: DataFrame, resolved: list, crosswalks: dict[str, DataFrame]) -> DataFrame:
-    """The feeds of every resolved request, of any registry entity, from one
-    scan of the snapshots.
+def request_feeds(
+    snapshots: DataFrame,
+    resolved: list,
+    crosswalks: dict[str, DataFrame],
+    known: Mapping[str, Entity] = REGISTRY_ENTITIES,
+) -> DataFrame:
+    """The feeds of every resolved request, of any entity in ``known``, from
+    one scan of the snapshots.  An entity's first tracked column is its name,
+    its first carried column its status.
 
     Requests asking for the same feed (entity, mode and dates) share one
     job.  Each row of a needed date is tagged with every (job, side) that
@@ -328,7 +334,7 @@ def request_feeds(snapshots: DataFrame, resolved: list, crosswalks: dict[str, Da
     ids, and each job's rows then fan out to its request ids.  Tags enter the
     plan as literal maps sized by the number of requests.
     """
-    entities = {r["base"]: registry_entity(r["base"]) for r in resolved}
+    entities = {r["base"]: known[r["base"]] for r in resolved}
     # Requests asking for the same feed are paired once and fanned out after.
     shapes: dict[tuple, list[int]] = {}
     for r in resolved:
@@ -381,7 +387,7 @@ def request_feeds(snapshots: DataFrame, resolved: list, crosswalks: dict[str, Da
         F.col("_t.job").alias("job"),
         F.col("_t.base").alias("base"),
         per_base(lambda e: e.key).alias("entity_key"),
-        F.col(name),
+        per_base(lambda e: e.tracked[0]).alias(name),
         per_base(lambda e: e.carried[0]).alias("status"),
         F.col("_t.is_last").alias(IS_LAST),
     )
@@ -414,9 +420,13 @@ def run_requests(
     requests: DataFrame,
     crosswalks: dict[str, DataFrame],
     out_dir: str,
+    entities: Mapping[str, Entity] = REGISTRY_ENTITIES,
 ) -> tuple[DataFrame, DataFrame]:
     """Run every submitted request from one extraction.
 
+    ``entities`` maps the names that requests use to what they compare; the
+    caller may describe its own, with a crosswalk under the same name.
+
     One date query resolves all requests; the resolved request list (a run
     configuration, one row per request) is read on the driver to build the
     tags.  The feeds of all requests come from one scan and one aggregate
@@ -425,7 +435,7 @@ def run_requests(
     Returns the feed rows read back and the resolution report, whose
     rejected and skipped requests are also logged.
     """
-    resolved = resolve_requests(requests, collect_dates(snapshots, DATE))
+    resolved = resolve_requests(requests, collect_dates(snapshots, DATE), list(entities))
     report = resolved.select("request_id", "base", "type_process", "last_date", "prev_date", "outcome")
     ok = []
     for r in report.collect():
@@ -436,7 +446,7 @@ def run_requests(
     if not ok:
         empty = ", ".join(f"{c} {'bigint' if c == 'request_id' else 'string'}" for c in FEED_COLUMNS)
         return spark.createDataFrame([], empty), report
-    write_text_table(request_feeds(snapshots, ok, crosswalks), out_dir, partition_by=("request_id",))
+    write_text_table(request_feeds(snapshots, ok, crosswalks, entities), out_dir, partition_by=("request_id",))
     columns = ", ".join(f"{c} string" for c in FEED_COLUMNS[1:])
     reader = spark.read.options(**READ_OPTIONS).schema(f"{columns}, request_id bigint")
     filled = {r[0] for r in reader.csv(out_dir).select("request_id").distinct().collect()}

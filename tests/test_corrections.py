@@ -5,7 +5,7 @@ import datetime as dt
 
 import pytest
 
-from snapdelta.entities import MESH_COLUMNS, REGISTRY_COLUMNS
+from snapdelta.entities import MESH_COLUMNS, REGISTRY_COLUMNS, Entity
 from snapdelta.plans import feeds, mesh, registry
 from snapdelta.session import fresh_dir
 from snapdelta.sources.parquet import write_parquet_table
@@ -105,6 +105,21 @@ def test_an_unchanged_pair_leaves_a_feed_with_a_header(spark, save):
         [r[0] for r in spark.read.text(f"{out}/request_id=7").collect()] == [",".join(feeds.FEED_COLUMNS[1:])]
 
 
+def test_a_request_for_an_entity_of_the_caller(spark):
+    columns = "anomesdia string, shop string, sign string, state string"
+    snaps = spark.createDataFrame(
+        [("20250405", "s1", "Old", "open"), ("20250405", "s2", "Same", "open"),
+         ("20250426", "s1", "New", "open"), ("20250426", "s2", "Same", "shut"), ("20250426", "s3", None, "open")], columns)
+    requests = spark.createDataFrame(
+        [(1, "SHOPS", "delta", None, None, True), (2, "CNPJ9", "delta", None, None, True)],
+        "request_id bigint, base string, type_process string, last_partition_date int, previous_partition_date int, is_to_process boolean")
+    shops = Entity("shop", "SHOPS", ("shop",), ("sign",), ("state",), id_column="shop_id")
+    ids = spark.createDataFrame([("s1", "x1")], "shop string, shop_id string")
+    found, report = feeds.run_requests(spark, snaps, requests, {"SHOPS": ids}, fresh_dir(spark, "feeds"), {"SHOPS": shops})
+    assert sorted(map(tuple, found.collect())) == [(1, "SHOPS", "s1", "New", "open", "x1"), (1, "SHOPS", "s3", None, "open", None)]
+    assert {r["request_id"]: r["outcome"] for r in report.collect()} == {1: "ok", 2: "bad_entity"}
+
+
 def test_reappearing_companies(spark, save):
     folder = save(registry_snapshots=[
         registered("20250301", "111111111"), registered("20250315", "111111111"), registered("20250308", "222222222"),
