@@ -11,18 +11,19 @@ to the crosswalk.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdelta.entities import BRANCH, REGISTRY_ENTITIES, ROOT, Entity, registry_entity
 from snapdelta.functions.dates import snapshot_date_text
+from snapdelta.functions.names import composed, single_spaced
 from snapdelta.operators import changes
 from snapdelta.operators.catalog import collect_dates, resolve_pair, resolve_requests
 from snapdelta.operators.dedup import dedup_by_key
 from snapdelta.operators.enrich import attach_external_id
-from snapdelta.operators.pairing import IS_LAST, in_last, in_prev, last, pair_dates, pair_tagged
+from snapdelta.operators.pairing import IS_LAST, in_last, in_prev, last, pair_dates, pair_tagged, prev
 from snapdelta.session import fresh_dir
 from snapdelta.sources import tables
 from snapdelta.sources.text import READ_OPTIONS, read_text_table, write_text_table
@@ -241,17 +242,45 @@ def for_each_entity(counts: DataFrame) -> DataFrame:
     return names.join(counts, "entity", "left").fillna(0)
 
 
-def change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Inserted, renamed, removed and unchanged keys per entity, from one
-    scan and one aggregate for both entities."""
+def _paired_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two newest snapshots paired by entity and key, from one scan and one
+    aggregate for both entities."""
     snaps, last_date, prev_date = _newest_pair(spark, tables_dir)
     rows = snaps.where(F.col(DATE).isin(f"{last_date:08d}", f"{prev_date:08d}"))
     fanned = entity_rows_of(rows, [ROOT, BRANCH]).withColumn(IS_LAST, F.col(DATE) == f"{last_date:08d}")
-    paired = pair_tagged(fanned, ["entity", "key"], [*ROOT.tracked, "status"])
-    counts = changes.change_counts(paired, "key", ROOT.tracked, by=["entity"])
+    return pair_tagged(fanned, ["entity", "key"], [*ROOT.tracked, "status"])
+
+
+def change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inserted, renamed, removed and unchanged keys per entity."""
+    counts = changes.change_counts(_paired_entities(spark, tables_dir), "key", ROOT.tracked, by=["entity"])
     return for_each_entity(counts.select("entity", "inserted", "updated", "deleted", "unchanged"))
 
 
+def cosmetic_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renames in which only case, spacing or the Unicode normal form changed,
+    with a flag for each of the three.
+
+    A flag tells whether the names still differ once the other two are evened
+    out. Only renamed keys reach the normal form, which Spark has no built-in
+    function for."""
+    renamed = _paired_entities(spark, tables_dir).where(in_last() & in_prev() & changes.tracked_differs(ROOT.tracked))
+    name = ROOT.tracked[0]
+
+    def differ(*even: Callable[[Column], Column]) -> Column:
+        old, new = prev(name), last(name)
+        for step in even:
+            old, new = step(old), step(new)
+        return old != new
+
+    return renamed.where(~differ(F.lower, single_spaced, composed)).select(
+        "entity", F.col("key").alias("entity_key"), prev(name).alias("name_prev"), last(name).alias("name_last"),
+        differ(single_spaced, composed).alias("case_differs"),
+        differ(F.lower, composed).alias("spacing_differs"),
+        differ(F.lower, single_spaced).alias("form_differs"),
+    )
+
+
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Companies per (older status, newer status) pair."""
     snaps, last, prev = _newest_pair(spark, tables_dir)

@@ -160,12 +160,12 @@ def scan_snapshot_pair_parquet(spark: SparkSession, tables_dir: str) -> DataFram
 
 def diff_by_table_of(newer: DataFrame, older: DataFrame, table: str) -> DataFrame:
     """Deduplicate both sides, then apply the named table's diff: the key
-    audit for ``CNPJ9`` (after reducing each side to one row per
-    establishment), new key pairs for ``CNPJ14``."""
+    audit for ``CNPJ9`` (after one aggregate has reduced both sides to one row
+    per establishment), new key pairs for ``CNPJ14``."""
     if table == "CNPJ9":
-        return classify_by_key_of(
-            dedup_by_key(newer, MESH_ESTABLISHMENT_KEYS), dedup_by_key(older, MESH_ESTABLISHMENT_KEYS)
-        )
+        sides = newer.withColumn(IS_LAST, F.lit(True)).unionByName(older.withColumn(IS_LAST, F.lit(False)))
+        e, rows = MESH_AUDIT, dedup_by_key(sides, [IS_LAST, *MESH_ESTABLISHMENT_KEYS])
+        return changes.classify_by_key(pair_tagged(rows, e.keys, MESH_COLUMNS), e.key, MESH_COLUMNS, e.tracked)
     if table == "CNPJ14":
         return changes.new_keys(newer, older, ("cnpj_raiz", "cnpj"))
     raise ValueError(f"unknown table {table!r}; expected CNPJ9 or CNPJ14")

@@ -299,6 +299,22 @@ def branch_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_history_of(tables.registry(spark, tables_dir), BRANCH)
 
 
+def rekeyed_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies that vanish under one key while their name appears under a new
+    one, for every pair of consecutive valid dates.
+
+    The feeds report them as new companies. A name that several vanished or
+    several new keys have is left out, since pairing those would be a guess."""
+    changed = change_history_of(tables.registry(spark, tables_dir), ROOT)
+    key, name = F.col(ROOT.key), ROOT.tracked[0]
+    lone = changed.where(key.isNotNull() & F.col(name).isNotNull() & F.col("acao").isin("I", "D"))
+    gone, new = F.when(F.col("acao") == "D", key), F.when(F.col("acao") == "I", key)
+    named = lone.groupBy("snapshot_date", "previous_date", name).agg(
+        F.count(gone).alias("n_old"), F.count(new).alias("n_new"), F.min(gone).alias("old_key"), F.min(new).alias("new_key")
+    )
+    return named.where("n_old = 1 AND n_new = 1").select("snapshot_date", "previous_date", "old_key", "new_key", name)
+
+
 def change_history_of(snaps: DataFrame, entity: Entity) -> DataFrame:
     """Changes of ``entity`` for every pair of consecutive valid dates, in
     one pass.

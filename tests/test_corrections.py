@@ -24,10 +24,10 @@ def registered(date, root, branch="0001", name="NOME", status="ATIVA"):
 
 @pytest.fixture
 def save(spark):
-    """Write tables into one new folder and return it."""
-    folder = fresh_dir(spark, "tables")
+    """Write tables into a new folder and return it."""
 
     def write(**given):
+        folder = fresh_dir(spark, "tables")
         kinds = {
             "mesh_snapshots": "data int, " + ", ".join(f"{c} string" for c in MESH_COLUMNS[1:-1]) + ", ts_carga timestamp",
             "registry_snapshots": ", ".join(f"{c} string" for c in REGISTRY_COLUMNS),
@@ -134,3 +134,94 @@ def test_customer_id_disagreements(spark, save):
         published(20250426, "333333333", ident=None, other=None),
     ])
     assert rows(mesh.customer_id_disagreements(spark, folder)) == [(20250426, "222222222", "C1", None, 2)]
+
+
+OLD, NEW, MOVED = "111111111", "222222222", "333333333"
+#: Three dates: one company is renamed and then gets another key, one arrives and loses its name.
+HISTORY = [
+    registered("20250301", OLD, name="X"), ("20250301", None, None, "0001", "N", "ATIVA", "ABERTA"),
+    registered("20250308", OLD, name="Y"), registered("20250308", OLD, name="Y"), registered("20250308", OLD, "0002", name="SHOP"),
+    registered("20250308", NEW, name="Z"), ("20250308", None, None, "0001", "N", "ATIVA", "ABERTA"),
+    registered("20250315", NEW, name=None), registered("20250315", MOVED, name="Y"), registered("202503", OLD, name="W"),
+]
+
+
+def expect(df, *wanted):
+    found = [tuple(r) for r in df.collect()]
+    assert sorted(found, key=repr) == sorted(wanted, key=repr)
+
+
+def test_change_and_name_history(spark, save):
+    folder = save(registry_snapshots=HISTORY)
+    expect(
+        registry.change_history(spark, folder),
+        (20250308, 20250301, OLD, "Y", "ATIVA", "A"), (20250308, 20250301, NEW, "Z", "ATIVA", "I"),
+        (20250308, 20250301, None, "N", "ATIVA", "I"), (20250308, 20250301, None, "N", "ATIVA", "D"),
+        (20250315, 20250308, OLD, "Y", "ATIVA", "D"), (20250315, 20250308, MOVED, "Y", "ATIVA", "I"),
+        (20250315, 20250308, None, "N", "ATIVA", "D"),
+    )
+    expect(
+        registry.name_history(spark, folder),
+        (OLD, 20250301, 20250308, "X"), (OLD, 20250308, 20250315, "Y"), (NEW, 20250308, 20250315, "Z"),
+        (NEW, 20250315, None, None), (MOVED, 20250315, None, "Y"),
+    )
+    expect(registry.rekeyed_companies(spark, folder), (20250315, 20250308, OLD, MOVED, "Y"))
+    twice = save(registry_snapshots=[*HISTORY, registered("20250315", "444444444", name="Y")])
+    expect(registry.rekeyed_companies(spark, twice))
+
+
+def test_snapshot_profile(spark, save):
+    expect(
+        registry.snapshot_profile(spark, save(registry_snapshots=HISTORY)),
+        ("20250301", 2, 1, 1, 1, 0, 0, 1), ("20250308", 5, 2, 3, 1, 0, 1, 2), ("20250315", 2, 2, 2, 0, 1, 0, 2), ("202503", 1, 1, 1, 0, 0, 0, 1),
+    )
+
+
+def test_catalog_and_requests(spark, save):
+    requests = [
+        (1, "CNPJ9", "delta", None, None, True), (2, "CNPJ9", "full", None, None, True), (3, "CNPJ9", "delta", None, None, None),
+        (4, "CNPJ8", "delta", None, None, True), (5, "CNPJ9", "Delta", None, None, True), (6, "CNPJ14", "delta", 20250301, None, True),
+        (7, "CNPJ9", "delta", 20240101, None, True), (8, "CNPJ9", "delta", 0, 20250301, True), (9, "CNPJ9", "full", 20250308, 20240101, True),
+    ]
+    folder = save(registry_snapshots=HISTORY, run_requests=requests)
+    found = {r[0]: tuple(r)[3:] for r in feeds.resolve_snapshot_pairs(spark, folder).collect()}
+    assert found == {
+        1: (20250315, 20250308, "ok"), 2: (20250315, None, "ok"), 3: (None, None, "skipped"), 4: (None, None, "bad_entity"),
+        5: (None, None, "bad_mode"), 6: (None, None, "no_previous"), 7: (None, None, "missing_date"),
+        8: (20250315, 20250301, "ok"), 9: (20250308, None, "ok"),
+    }
+    expect(
+        registry.snapshot_catalog(spark, folder),
+        (20240101, "", 0, False), (20250301, "", 2, True), (20250308, "prev", 5, True), (20250315, "last", 2, True),
+    )
+
+
+def test_rows_that_fail_validation(spark, save):
+    tail = ("NOME", "ATIVA", "ABERTA")
+    bad = {
+        "bad_date": ("20250230", "011111111", "11111111000100", "0001", *tail),
+        "null_key": ("20250301", None, "11111111000100", "0001", *tail),
+        "bad_root": ("20250301", "11111111", "11111111000100", "0001", *tail),
+        "bad_branch": ("20250301", "011111111", "1111111100010", "0001", *tail),
+        "bad_filial": ("20250301", "011111111", "11111111000100", "0002", *tail),
+        "root_mismatch": ("20250301", "011111111", "22222222000100", "0001", *tail),
+    }
+    folder = save(registry_snapshots=[("20250301", "011111111", "11111111000100", "0001", *tail), *bad.values()])
+    expect(registry.validate_snapshot_rows(spark, folder), *[(*row, reason) for reason, row in bad.items()])
+
+
+def test_cosmetic_renames(spark, save):
+    names = {
+        "111111111": ("PADARIA \u00a0SÃO", "padaria são\n", (True, True, False)),
+        "222222222": ("Jose\u0301", "José", (False, False, True)),
+        "333333333": ("Nº 1", "No 1", None),
+        "444444444": ("Sao", "São", None),
+        "555555555": (None, "Novo", None),
+    }
+    dates = "20250405", "20250426"
+    folder = save(registry_snapshots=[registered(d, k, name=n[i]) for k, n in names.items() for i, d in enumerate(dates)])
+    wanted = [(k, k[:8] + "000100", *n) for k, n in names.items() if n[2]]
+    expect(
+        feeds.cosmetic_renames(spark, folder),
+        *[("root", k, a, b, *flags) for k, _, a, b, flags in wanted], *[("branch", k, a, b, *flags) for _, k, a, b, flags in wanted],
+    )

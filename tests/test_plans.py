@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapdelta.entities import ROOT
-from snapdelta.plans import feeds, registry
+from snapdelta.plans import feeds, mesh, registry
 from snapdelta.sources import tables
 from tests.helpers import data_dir, normalise
 
@@ -39,6 +39,10 @@ def test_delta_feed_plan(spark, no_broadcast):
     assert "ReadSchema: struct<anomesdia:string,num_cpfcnpj:string,filial:string,des_nome_cliente_razao_social:string,des_cpfcnpj_status:string>" in plan
 
 
+def test_table_diff_shuffles_twice(spark, no_broadcast):
+    assert _plan(mesh.diff_by_table(spark, data_dir("sf0.01"))).count("Exchange hashpartitioning") == 2
+
+
 def test_full_feed_reads_one_date(spark, no_broadcast):
     folder = data_dir("sf0.01")
     snaps = tables.registry(spark, folder)
