@@ -18,6 +18,8 @@ import json
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 #: Ids in a segment, unless one document is longer.
 SEGMENT_IDS = 1 << 19
 #: Words whose ids a task remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 #: Bits of a bitmap per entry of its rank directory.
 RANK_BITS = 512
 _COUNTS = np.array([bin(i).count("1") for i in range(256)], dtype=np.uint8)
@@ -119,40 +121,63 @@ class TextEncoder:
         self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
         self.words = _Words()
         self.first: dict[str, bytes | None] = {}
+        self.feed = self.whole("\n")
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return self._ids(text).tobytes()
+
+    def _opening(self, word: str) -> bytes | None:
+        """Ids of a word that no space precedes; None if it ends in white space."""
+        if word not in self.first:
+            if len(self.first) >= KNOWN_WORDS // 8:
+                self.first.clear()
+            self.first[word] = None if word[-1:].isspace() else self.whole(word)
+        return self.first[word]
 
     def _learn(self, words: list[str], into: dict[str, bytes | None]) -> None:
-        """Encode words as they stand after a space; None marks words that touch white space."""
-        for word in [w for w in words if not w or w[0].isspace() or w[-1].isspace()]:
-            into[word] = None
-        words = [w for w in words if w not in into]
-        for i in range(0, len(words), 64):
-            some = words[i : i + 64]
-            ids = np.array(self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False).ids, dtype="<u4")
-            cuts = [*np.flatnonzero(self.opens[ids]).tolist(), len(ids)]
+        """Encode words as they stand after a space; None marks words that touch white space.
+
+        Punctuation after letters, and a line feed after either, are always
+        tokens of their own. So such a word is put together from its parts."""
+        plain, joined = set(), []
+        for word in words:
+            if not word or word[0].isspace() or word[-1].isspace():
+                into[word] = None
+                continue
+            line, feed, rest = word.partition("\n")
+            letters = line.rstrip(punctuation)
+            if len(letters) < len(word) and letters.isalpha() and not rest[:1].isspace():
+                joined.append((word, letters, line[len(letters) :], feed, rest))
+                word = letters
+            plain.add(word)
+        plain = [w for w in plain if w not in self.words and w not in into]
+        for i in range(0, len(plain), 64):
+            some = plain[i : i + 64]
+            ids = self._ids(" " + " ".join(some))
+            cuts = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
             if len(cuts) == len(some) + 1:
-                into.update((w, ids[a:b].tobytes()) for w, a, b in zip(some, cuts, cuts[1:]))
+                data = ids.tobytes()
+                into.update((w, data[a:b]) for w, a, b in zip(some, cuts, cuts[1:]))
             else:
                 into.update((w, self.whole(" " + w)) for w in some)
+        for word, letters, signs, feed, rest in joined:
+            into[word] = self.words[letters] + self._opening(signs) + (self.feed + self._opening(rest) if feed else b"")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return [self.whole(t) for t in texts]
         split = [t.split(" ") for t in texts]
-        new = list({w for words in split for w in words[1:]}.difference(self.words))
+        new = [w for w in set(chain.from_iterable(split)) if w not in self.words]
         self.words.extra = {}
         self._learn(new, self.words if len(self.words) < KNOWN_WORDS else self.words.extra)
         return [self._join(text, words) for text, words in zip(texts, split)]
 
     def _join(self, text: str, words: list[str]) -> bytes:
-        head = words[0]
-        if head not in self.first:
-            if len(self.first) >= KNOWN_WORDS // 8:
-                self.first.clear()
-            self.first[head] = None if head[-1:].isspace() or (not head and len(words) > 1) else self.whole(head)
-        parts = [self.first[head], *map(self.words.__getitem__, words[1:])]
+        # An empty first word is a space that opens the text; two in a row are white space.
+        parts = [self._opening(words[0]), *map(self.words.__getitem__, words[1:])]
         return self.whole(text) if None in parts else b"".join(parts)
 
 
