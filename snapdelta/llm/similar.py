@@ -146,6 +146,8 @@ def _candidates(batches):
     names, rest, chained = ["a", "b", "na", "nb"], None, None
 
     def emit(key, n, ids, chain):
+        if not len(key):  # all rows so far belong to a list that may go on
+            return
         run = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]]))
         long = np.repeat((np.diff(run) > PAIRED_LIST) | (key[run[:-1]] == chain), np.diff(run)) if chain is not None else np.repeat(np.diff(run) > PAIRED_LIST, np.diff(run))
         for d in range(1, min(PAIRED_LIST, len(key))):

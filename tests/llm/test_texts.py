@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from snapdelta.llm.languages import identify_language, language_dictionaries
 from snapdelta.llm.lines import drop_repeated_lines
 from snapdelta.llm.quality import grade_documents, train_grades
 from snapdelta.llm.repeats import drop_repeated_passages
-from snapdelta.llm.similar import group_similar, small_boundary
+from snapdelta.llm.similar import _candidates, group_similar, small_boundary
 from snapdelta.session import fresh_dir
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -93,6 +94,15 @@ def test_boundary_follows_the_cost():
     assert 3 <= small_boundary({n: 10 for n in range(1, 33)}) <= 8
 
 
+@pytest.mark.parametrize("sizes", [(60, 10), (60, 1, 1), (60, 47, 60, 5), (60, 10, 0)])
+def test_long_list_may_end_in_a_short_batch(sizes):
+    """One list of sets, cut into batches of these sizes, becomes one chain."""
+    ids = np.split(np.arange(sum(sizes)), np.cumsum(sizes)[:-1])
+    batches = [pa.RecordBatch.from_arrays([pa.array(x * 0 + 7), pa.array(x * 0 + 100), pa.array(x)], names=["key", "n", "id"]) for x in ids]
+    links = {(r["a"], r["b"], r["na"], r["nb"]) for found in _candidates(batches) for r in found.to_pylist()}
+    assert links == {(i, i + 1, 0, 0) for i in range(sum(sizes) - 1)}
+
+
 def test_components(spark):
     links = spark.createDataFrame([(1, 2), (3, 2), (3, 9), (5, 5), (7, 8), (8, 7), (None, 1)], "a int, b int")
     assert sorted(map(tuple, connected_components(links).collect())) == [(1, 1), (2, 1), (3, 1), (7, 7), (8, 7), (9, 1)]
