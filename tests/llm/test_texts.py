@@ -165,6 +165,26 @@ def test_repeated_lines_match_all_runs(spark):
     assert drop_repeated_lines(docs.where("false")).count() == 0
 
 
+def test_few_long_lines_are_repeats_too(spark):
+    rng = random.Random(4)
+    lines = [" ".join(f"{k}w{i}" for i in range(n)) for k, n in enumerate([50, 49, 60, 25, 25, 20, 20, 10, 1, 1])]
+    texts = ["\n".join(lines[:1]), lines[0], lines[1], lines[1], "\n".join(lines[3:5]), "\n\n".join(lines[3:5]), "\n".join(lines[5:8]), "x\n" + "\n".join(lines[5:8])]
+    texts += ["\n".join(rng.choices(lines, k=rng.randint(1, 6))) for _ in range(80)]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        own, gone = [line for line in text.split("\n") if line], set()
+        for k in range(len(own)):
+            for n in range(1, min(4, len(own) - k) + 1):
+                run = tuple(own[k : k + n])
+                if n == 4 or len(" ".join(run).split()) >= 50:
+                    gone |= set(range(k, k + n)) if run in seen else set()
+                    seen.add(run)
+        expected[i] = (len(own), len(gone))
+    assert [expected[i][1] for i in range(8)] == [0, 1, 0, 0, 0, 2, 0, 3]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {r[0]: tuple(r)[1:3] for r in drop_repeated_lines(docs).collect()} == expected
+
+
 def test_fingerprints_follow_edits(spark):
     text = TEXTS[8][1]
     half = len(text) // 2
