@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from snapdelta.llm.tables import stored
 
-#: Labelled rows used for training; more are left out by a hash of their id.
+#: Labelled rows of each domain used for training, about; more are left out by a hash of their id.
 TRAINING_ROWS = 10_000
-#: Words the classifier knows: the most frequent ones of the training rows.
+#: Words the classifier knows: those with the largest share in any domain, and
+#: more of them if there are many domains, so that each has its own.
 VOCABULARY = 4_000
+DOMAIN_WORDS = 1_000
 #: Steps end when every domain is this close to its target, or after so many.
 TOLERANCE = 0.002
 STEPS = 40
@@ -34,20 +36,30 @@ def _words(text: Column) -> Column:
 def train_domains(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[list[str], DataFrame]:
     """Return the domains and a table of word weights, one column per domain.
 
-    ``labelled`` has an id and a ``domain`` per row; rows lacking either are left
-    out. Texts are read from ``docs``. A word's weight is the logarithm of its
-    share in the domain, less the mean over domains, so unknown words count as zero.
+    ``labelled`` has an id and a ``domain`` per row; rows lacking either, or
+    without a document, are left out. Every other domain is learned, however few
+    rows it has. Texts are read from ``docs``. A word's weight is the logarithm of
+    its share in the domain, less the mean over domains, so unknown words count as
+    zero. Half a word of the largest domain is added to each share: a word that two
+    domains lack then speaks for neither, whatever their sizes.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col("domain").cast("string").alias("domain")).dropna()
-    rows = rows.orderBy(F.xxhash64("id"), "id", "domain").limit(TRAINING_ROWS)
+    rows = rows.join(docs.select(F.col(id_col).alias("id")), "id", "left_semi").distinct()
+    sizes = rows.groupBy("domain").agg(F.count(F.lit(1)).alias("size"))
+    order = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
+    rows = rows.join(F.broadcast(sizes), "domain").where(order * F.col("size") < F.lit(TRAINING_ROWS << 30)).select("id", "domain")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(rows), "id")
     counts = stored(texts.select("domain", F.explode(_words(F.col("text"))).alias("word")).groupBy("word", "domain").agg(F.count(F.lit(1)).alias("n")), "domain-words")
     totals = {r[0]: r[1] for r in counts.groupBy("domain").agg(F.sum("n")).collect()}
     domains = sorted(totals)
-    each = [F.log((F.coalesce(F.sum(F.when(F.col("domain") == d, F.col("n"))), F.lit(0)) + 0.5) / totals[d]) for d in domains]
-    table = counts.groupBy("word").agg(F.sum("n").alias("n"), *[e.alias(f"w{i}") for i, e in enumerate(each)])
-    table = table.orderBy(F.desc("n"), "word").limit(VOCABULARY)
-    mean = sum((F.col(f"w{i}") for i in range(len(domains))), F.lit(0.0)) / max(len(domains), 1)
+    if not domains:
+        return domains, counts.select("word")
+    least = 0.5 / max(totals.values())
+    each = [F.log(F.coalesce(F.sum(F.when(F.col("domain") == d, F.col("n"))), F.lit(0)) / totals[d] + least) for d in domains]
+    table = counts.groupBy("word").agg(*[e.alias(f"w{i}") for i, e in enumerate(each)])
+    largest = F.array_max(F.array(*[F.col(f"w{i}") for i in range(len(domains))]))
+    table = table.orderBy(F.desc(largest), "word").limit(max(VOCABULARY, DOMAIN_WORDS * len(domains)))
+    mean = sum((F.col(f"w{i}") for i in range(len(domains))), F.lit(0.0)) / len(domains)
     return domains, stored(table.select("word", *[(F.col(f"w{i}") - mean).alias(f"w{i}") for i in range(len(domains))]), "domain-weights")
 
 
@@ -61,7 +73,7 @@ def predict_domains(docs: DataFrame, domains: list[str], weights: DataFrame, id_
     """
     words = docs.select(F.col(id_col).alias("id"), F.explode(_words(F.col(text_col))).alias("word"))
     scores = [F.coalesce(F.sum(f"w{i}"), F.lit(0.0)) / F.sqrt(F.count(F.lit(1))) for i in range(len(domains))]
-    # The weights are one row per known word, at most VOCABULARY.
+    # The weights are one row per known word, a few thousand.
     found = words.join(F.broadcast(weights), "word", "left").groupBy("id").agg(
         F.count(F.lit(1)).alias("tokens"), *[s.alias(f"s{i}") for i, s in enumerate(scores)]
     )

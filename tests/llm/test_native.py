@@ -43,3 +43,17 @@ def test_mix_meets_its_targets(spark):
 def test_tempered_targets_only_add():
     targets = tempered_targets([600.0, 100.0, 0.0])
     assert targets[0] == pytest.approx(600) and targets[1] > 100 and targets[2] == 0
+
+
+def test_a_rare_domain_is_learned(spark):
+    """Few documents among 60,000 have a domain of their own and are repeated most.
+    Their ids have large hashes, so a sample of the smallest ones over all domains misses them."""
+    rare = (F.col("doc_id") < 8) & (F.xxhash64("doc_id") > 0)
+    docs = spark.range(60_000).withColumnRenamed("id", "doc_id").select(
+        "doc_id", F.when(rare, "uno dos tres uno").otherwise("red green blue red").alias("text"), F.when(rare, "b").otherwise("a").alias("domain")
+    )
+    mix = mix_documents(docs, docs.select("doc_id", "domain"))
+    found = {r[0]: (r[1], r[2]) for r in mix.groupBy("domain").agg(F.count("*"), F.avg("rate")).collect()}
+    n = docs.where("domain = 'b'").count()
+    assert 0 < n < 8 and found["a"][0] == 60_000 - n and found["b"][0] == n
+    assert found["b"][1] > 2 * found["a"][1]
