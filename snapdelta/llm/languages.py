@@ -38,7 +38,9 @@ def language_dictionaries(labelled: DataFrame, text: Column, lang: Column) -> di
     out."""
     rows = labelled.select(F.substring(text, 1, SAMPLE_CHARS).alias("text"), lang.alias("lang"))
     rows = rows.where((F.length("text") > 0) & F.col("lang").isNotNull())
-    sizes = {r[0]: r[1] for r in rows.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect()}
+    # Copies don't count, or a text repeated often would leave little room for the others.
+    different = rows.select("lang", F.xxhash64("text").alias("key"), F.octet_length("text").alias("size")).distinct()
+    sizes = {r[0]: r[1] for r in different.groupBy("lang").agg(F.sum("size")).collect()}
     if not sizes:
         return {}
     # Twice the wanted share, so that the hash rarely leaves a language short.
@@ -67,7 +69,7 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], id_col: s
 
     A NULL text, a text without any letter, and every text if there are no
     dictionaries, is ``und`` with score 0. Ties go to the language with more
-    labelled text. Other columns are ignored.
+    different labelled text. Other columns are ignored.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(dictionaries)
     names = list(dictionaries)

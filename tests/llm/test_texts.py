@@ -245,3 +245,12 @@ def test_grades_and_languages_on_held_out_texts(spark):
     assert found.where("lang = lang_pred AND reliable").count() >= 198
     assert {tuple(r)[1:] for r in identify_language(odd, dictionaries).collect()} == {("und", 0.0, False)}
     assert identify_language(rest, {}).where("lang_pred = 'und'").count() == 200
+
+
+def test_copies_leave_room_for_other_texts(spark):
+    """Twenty made-up texts, one of them repeated 5,000 times, all reach the dictionary."""
+    texts = [f"text {i} " * 200 for i in range(20)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    copies = rows.select(F.explode(F.sequence(F.lit(1), F.when(F.col("i") == 0, 5000).otherwise(1))), "text")
+    found = language_dictionaries(copies, F.col("text"), F.lit("one"))["one"].decode()
+    assert all(text in found for text in texts)
