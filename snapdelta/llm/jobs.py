@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from snapdelta.llm import tables
 from snapdelta.llm.contamination import find_benchmark_passages
+from snapdelta.llm.filters import audit_filters, measure_texts
 from snapdelta.llm.languages import identify_language, language_dictionaries
 from snapdelta.llm.lines import drop_repeated_lines
 from snapdelta.llm.mixing import mix_documents
+from snapdelta.llm.private import find_private_data, span_list, spans_of
 from snapdelta.llm.quality import grade_documents, train_grades
 from snapdelta.llm.repeats import drop_repeated_passages
 from snapdelta.llm.similar import group_similar
@@ -100,3 +102,30 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words removed from every document as repeats, with a digest of the text kept."""
     cut = drop_repeated_passages(tables.documents(spark, tables_dir))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order."""
+    docs = tables.documents(spark, tables_dir).select("doc_id", "text", "lang")
+    failures = {
+        "A": F.col("n_words") < 100,
+        "B": 100 * F.col("n_distinct") < 80 * F.col("n_words"),
+        "C": 100 * F.col("n_capitals") > 10 * F.col("n_chars"),
+        "D": F.col("n_signs") > 0,
+        "E": F.col("copied"),
+    }
+    rated = tables.labels(spark, tables_dir).groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    measured = measure_texts(docs, keep=["lang"]).join(rated, "doc_id", "left")
+    return audit_filters(measured, failures, F.col("lang"), {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1})
+
+
+#: Kinds of personal data that are found by their form alone.
+BASE_KINDS = ("email", "ip", "card", "phone")
+
+
+def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    found = find_private_data(tables.documents(spark, tables_dir))
+    counts = [F.size(spans_of(F.col("spans"), kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS]
+    base, every = span_list(spans_of(F.col("spans"), *BASE_KINDS)), span_list(F.col("spans"))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), every.alias("spans"))
