@@ -18,7 +18,6 @@ import json
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from string import punctuation
 
 import numpy as np
@@ -27,12 +26,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdelta.llm.words import Words, mix, scan_words, text_slices, word_rule
+
 #: Ids in a segment, unless one document is longer.
 SEGMENT_IDS = 1 << 19
-#: Words whose ids a task remembers.
+#: Words whose ids a Python worker remembers; beyond that it starts again.
 KNOWN_WORDS = 1_000_000
 #: Bits of a bitmap per entry of its rank directory.
 RANK_BITS = 512
+BETWEEN_SPACES = word_rule(b" ", fold_case=False)
 _COUNTS = np.array([bin(i).count("1") for i in range(256)], dtype=np.uint8)
 
 SCHEMA = "part int, start bigint, doc_ids array<bigint>, lengths array<bigint>, codes binary"
@@ -92,13 +94,48 @@ def decode_ids(codes: bytes) -> np.ndarray:
     return out
 
 
-class _Words(dict):
-    """Remembered words; ``extra`` holds those of the current texts beyond the limit."""
-
-    extra: dict[str, bytes | None] = {}
-
-    def __missing__(self, word: str) -> bytes | None:
-        return self.extra[word]
+class _KnownWords:
+    """Token ids of words, found by the words' 64-bit keys for many words at once."""
+
+    def __init__(self) -> None:
+        self.count, self.used = 0, 0
+        self.keys = np.zeros(2 * KNOWN_WORDS, dtype=np.uint64)
+        self.start, self.size = np.zeros(len(self.keys), dtype=np.int64), np.zeros(len(self.keys), dtype=np.int32)
+        self.ids = np.zeros(1 << 16, dtype="<u4")
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys % np.uint64(len(self.keys))).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Slot of each key, or -1. A slot that is taken by another key leads to the next one."""
+        slot, out, rest = self._slots(keys), np.full(len(keys), -1, dtype=np.int64), np.arange(len(keys))
+        while len(rest):
+            at = slot[rest]
+            there = self.keys[at]
+            same = there == keys[rest]
+            out[rest[same]] = at[same]
+            rest = rest[~same & (there != 0)]
+            slot[rest] = (slot[rest] + 1) % len(self.keys)
+        return out
+
+    def add(self, keys: np.ndarray, ids: list[bytes | None]) -> None:
+        """Store the ids of new words, all different; None stands for words without ids of their own."""
+        size = np.array([-1 if i is None else len(i) // 4 for i in ids], dtype=np.int32)
+        flat = np.frombuffer(b"".join(filter(None, ids)), dtype="<u4")
+        if self.used + len(flat) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) + len(flat), dtype="<u4")])
+        self.ids[self.used : self.used + len(flat)] = flat
+        start = self.used + np.cumsum(np.maximum(size, 0)) - np.maximum(size, 0)
+        self.used, self.count = self.used + len(flat), self.count + len(keys)
+        slot, rest = self._slots(keys), np.arange(len(keys))
+        while len(rest):
+            free = rest[self.keys[slot[rest]] == 0]
+            self.keys[slot[free]] = keys[free]
+            placed = self.keys[slot[rest]] == keys[rest]  # of several new words for one slot, the last is in it
+            done = rest[placed]
+            self.start[slot[done]], self.size[slot[done]] = start[done], size[done]
+            rest = rest[~placed]
+            slot[rest] = (slot[rest] + 1) % len(self.keys)
 
 
 class TextEncoder:
@@ -119,9 +156,14 @@ class TextEncoder:
         self.by_word = cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space") and not parts.get("normalizer")
         size = self.tokenizer.get_vocab_size()
         self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-        self.words = _Words()
-        self.first: dict[str, bytes | None] = {}
         self.feed = self.whole("\n")
+        self.forget()
+
+    def forget(self) -> None:
+        """Start again without any known words. Frequent ones are soon known again."""
+        self.known = _KnownWords()
+        self.after_space: dict[str, bytes] = {}
+        self.opening: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
@@ -129,56 +171,82 @@ class TextEncoder:
     def whole(self, text: str) -> bytes:
         return self._ids(text).tobytes()
 
-    def _opening(self, word: str) -> bytes | None:
-        """Ids of a word that no space precedes; None if it ends in white space."""
-        if word not in self.first:
-            if len(self.first) >= KNOWN_WORDS // 8:
-                self.first.clear()
-            self.first[word] = None if word[-1:].isspace() else self.whole(word)
-        return self.first[word]
+    def _opening(self, part: str) -> bytes:
+        """Ids of a part that no space precedes."""
+        if part not in self.opening:
+            self.opening[part] = self.whole(part)
+        return self.opening[part]
 
-    def _learn(self, words: list[str], into: dict[str, bytes | None]) -> None:
-        """Encode words as they stand after a space; None marks words that touch white space.
+    def _learn(self, words: list[str]) -> list[bytes | None]:
+        """Ids of words as they stand after a space; None for words that touch white space.
 
         Punctuation after letters, and a line feed after either, are always
         tokens of their own. So such a word is put together from its parts."""
-        plain, joined = set(), []
+        parts: list[tuple[str, str, str, str] | None] = []
         for word in words:
-            if not word or word[0].isspace() or word[-1].isspace():
-                into[word] = None
+            if word[0].isspace() or word[-1].isspace():
+                parts.append(None)
                 continue
             line, feed, rest = word.partition("\n")
             letters = line.rstrip(punctuation)
             if len(letters) < len(word) and letters.isalpha() and not rest[:1].isspace():
-                joined.append((word, letters, line[len(letters) :], feed, rest))
-                word = letters
-            plain.add(word)
-        plain = [w for w in plain if w not in self.words and w not in into]
+                parts.append((letters, line[len(letters) :], feed, rest))
+            else:
+                parts.append((word, "", "", ""))
+        plain = [w for w in {p[0] for p in parts if p} if w not in self.after_space]
         for i in range(0, len(plain), 64):
             some = plain[i : i + 64]
             ids = self._ids(" " + " ".join(some))
             cuts = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
             if len(cuts) == len(some) + 1:
                 data = ids.tobytes()
-                into.update((w, data[a:b]) for w, a, b in zip(some, cuts, cuts[1:]))
+                self.after_space.update((w, data[a:b]) for w, a, b in zip(some, cuts, cuts[1:]))
             else:
-                into.update((w, self.whole(" " + w)) for w in some)
-        for word, letters, signs, feed, rest in joined:
-            into[word] = self.words[letters] + self._opening(signs) + (self.feed + self._opening(rest) if feed else b"")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+                self.after_space.update((w, self.whole(" " + w)) for w in some)
+        return [
+            p and self.after_space[p[0]] + (self._opening(p[1]) if p[1] else b"") + (self.feed + self._opening(p[3]) if p[2] else b"")
+            for p in parts
+        ]
+
+    def _known(self, words: Words, keys: np.ndarray, opens: np.ndarray) -> np.ndarray:
+        """Slots of all words, after learning the new ones. ``opens`` marks first words of texts."""
+        slots = self.known.find(keys)
+        missing = np.flatnonzero(slots < 0)
+        if len(missing):
+            new, where = np.unique(keys[missing], return_index=True)
+            if self.known.count + len(new) > KNOWN_WORDS:
+                self.forget()
+                missing = np.arange(len(keys))
+                new, where = np.unique(keys, return_index=True)
+            where, data = missing[where], words.data.tobytes()
+            texts = [data[a:b].decode() for a, b in zip(words.start[where].tolist(), words.end[where].tolist())]
+            first = opens[where].tolist()
+            after = iter(self._learn([t for t, f in zip(texts, first) if not f]))
+            # No space comes before a first word, so only white space at its end matters.
+            self.known.add(new, [(None if t[-1].isspace() else self.whole(t)) if f else next(after) for t, f in zip(texts, first)])
+            slots = self.known.find(keys)
+        return slots
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text; NULL reads as empty."""
         if not self.by_word:
-            return [self.whole(t) for t in texts]
-        split = [t.split(" ") for t in texts]
-        new = [w for w in set(chain.from_iterable(split)) if w not in self.words]
-        self.words.extra = {}
-        self._learn(new, self.words if len(self.words) < KNOWN_WORDS else self.words.extra)
-        return [self._join(text, words) for text, words in zip(texts, split)]
-
-    def _join(self, text: str, words: list[str]) -> bytes:
-        # An empty first word is a space that opens the text; two in a row are white space.
-        parts = [self._opening(words[0]), *map(self.words.__getitem__, words[1:])]
-        return self.whole(text) if None in parts else b"".join(parts)
+            return [self.whole(t or "") for t in texts.to_pylist()]
+        out: list[bytes] = []
+        for a, b, data, bounds in text_slices(texts):
+            words = scan_words(data, bounds, BETWEEN_SPACES)
+            n, opens = np.diff(words.first), np.zeros(len(words.keys), dtype=bool)
+            opens[words.first[:-1][n > 0]] = True
+            keys = np.maximum(np.where(opens, mix(words.keys), words.keys), 1)
+            slots = self._known(words, keys, opens)
+            size, begin = self.known.size[slots].astype(np.int64), self.known.start[slots]
+            spaces = np.diff(np.concatenate([[0], np.cumsum(words.data == 32)])[bounds - bounds[0]])
+            odd = (spaces != np.maximum(n - 1, 0)) | (np.diff(np.concatenate([[0], np.cumsum(size < 0)])[words.first]) > 0)
+            size = np.maximum(size, 0)
+            ends = np.cumsum(size)
+            ids = self.known.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + size, size)].tobytes()
+            cuts = 4 * np.concatenate([[0], ends])[words.first]
+            out += [self.whole(texts[a + i].as_py()) if odd[i] else ids[cuts[i] : cuts[i + 1]] for i in range(b - a)]
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -203,7 +271,7 @@ def _segments(definition, end_id: int):
         for batch in batches:
             for low in range(0, len(batch), 256):
                 some = batch.slice(low, 256)
-                encoded = encoder.encode([t or "" for t in some.column(1).to_pylist()])
+                encoded = encoder.encode(some.column(1))
                 for doc_id, ids in zip(some.column(0).to_pylist(), encoded):
                     if texts and size + len(ids) > 4 * SEGMENT_IDS:
                         yield close()

@@ -208,7 +208,7 @@ def test_token_ids_are_addressable():
 def test_token_files_round_trip(spark, docs, empty):
     encoder = tokens.TextEncoder(jobs.tokenizer_definition())
     odd = ["a  b", "a\n b", " a", "a ", "it's. <|endoftext|> b", "x,\ny! z", "a\n\nb c", "é. ü d", "a\r\nb c"]
-    assert encoder.encode(odd) == [encoder.whole(t) for t in odd]
+    assert encoder.encode(pa.array(odd)) == [encoder.whole(t) for t in odd]
     path, at = fresh_dir(spark, "tokens"), 0
     tokens.write_tokens(docs, path, jobs.tokenizer_definition(), 2)
     found = {r[0]: tuple(r)[1:] for r in tokens.read_tokens(spark, path).collect()}
