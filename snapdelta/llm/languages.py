@@ -9,7 +9,6 @@ answer is marked as unreliable.
 from __future__ import annotations
 
 import math
-import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,26 +18,25 @@ from snapdelta.llm.tables import map_batches
 
 #: Labelled text kept per language.
 DICTIONARY_BYTES = 1 << 17
-#: Characters that one labelled text contributes at most.
-SAMPLE_CHARS = 2000
+#: Labelled texts are cut into pieces of so many characters, from which the dictionaries are chosen.
+PIECE_CHARS = 2000
 LEVEL = 3
 #: Bytes of difference that make one language e times as likely as another.
 BYTES_PER_STEP = 4.0
 #: Below this score an answer is unreliable.
 RELIABLE = 0.6
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def language_dictionaries(labelled: DataFrame, text: Column, lang: Column) -> dict[str, bytes]:
     """A dictionary for each language of ``labelled``, of at most ``DICTIONARY_BYTES``.
 
-    The sample is chosen by a hash of the text, so it doesn't depend on how rows
-    are stored. Equal texts count once. Rows without text or language are left
-    out."""
-    rows = labelled.select(F.substring(text, 1, SAMPLE_CHARS).alias("text"), lang.alias("lang"))
-    rows = rows.where((F.length("text") > 0) & F.col("lang").isNotNull())
-    # Copies don't count, or a text repeated often would leave little room for the others.
+    The sample is made of pieces from anywhere in the texts. It is chosen by a hash
+    of each piece, so it doesn't depend on how rows are stored. Equal pieces count
+    once. Rows without text or language are left out."""
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))
+    rows = labelled.where(lang.isNotNull()).select(F.explode(pieces).alias("text"), lang.alias("lang"))
+    # Copies don't count, or a piece repeated often would leave little room for the others.
     different = rows.select("lang", F.xxhash64("text").alias("key"), F.octet_length("text").alias("size")).distinct()
     sizes = {r[0]: r[1] for r in different.groupBy("lang").agg(F.sum("size")).collect()}
     if not sizes:
@@ -79,7 +77,7 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], id_col: s
         found, scores = [], []
         for value in batch.column(1):
             text = value.as_py()
-            if not names or text is None or not _LETTER.search(text):
+            if not names or text is None or not any(map(str.isalpha, text)):
                 found.append(UNKNOWN)
                 scores.append(0.0)
                 continue
