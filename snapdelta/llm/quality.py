@@ -23,8 +23,10 @@ from snapdelta.llm.tables import map_batches
 from snapdelta.llm.words import SPACED_FOLDED, Words, mix, scan_words, text_slices
 
 FEATURES = 1 << 18
-#: Rated rows used for training; more are left out by a hash of their id.
+#: Rated rows used for training, about; more are left out by a hash of their id.
 TRAINING_ROWS = 8192
+#: Each grade keeps about so many rows at least, or all if it has fewer.
+GRADE_ROWS = 256
 STEPS = 150
 LEARNING_RATE = 0.1
 DECAY = 1e-4
@@ -96,12 +98,18 @@ def _fit(grade: np.ndarray, first: np.ndarray, ids: np.ndarray, strength: np.nda
 def train_grades(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", grade_col: str = "grade") -> GradeModel:
     """Fit the model to ``ratings``: an id and an integer grade from 0 up per row.
 
-    At most ``TRAINING_ROWS`` ratings are used. Ratings without an id or a grade,
+    About ``TRAINING_ROWS`` ratings are used, and more only where rare grades need
+    them, so every grade is learned. Ratings without an id or a grade,
     or of no document, are left out. Without ratings the model has no thresholds
     and every document has the top grade, 0.
     """
     rated = ratings.select(F.col(id_col).alias("id"), F.col(grade_col).cast("int").alias("grade")).where("id IS NOT NULL AND grade >= 0")
-    rated = rated.orderBy(F.xxhash64("id"), "id", "grade").limit(TRAINING_ROWS)
+    sizes = {r[0]: r[1] for r in rated.groupBy("grade").count().collect()}
+    if not sizes:
+        return GradeModel(np.zeros(FEATURES, dtype=np.float32), np.empty(0))
+    wanted = {g: max(GRADE_ROWS / n, TRAINING_ROWS / sum(sizes.values())) for g, n in sizes.items()}
+    share = F.create_map(*[F.lit(x) for g, part in wanted.items() for x in (g, min(part, 1.0))])
+    rated = rated.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share[F.col("grade")] * (1 << 30))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(rated), "id")
     table = map_batches(texts.select("text", "grade"), "grade int, ids array<int>, strength array<float>", _rated_features).toArrow()
     grade = table.column("grade").to_numpy().astype(np.int64)
