@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +25,10 @@ TRAINING_ROWS = 10_000
 #: more of them if there are many domains, so that each has its own.
 VOCABULARY = 4_000
 DOMAIN_WORDS = 1_000
-#: Steps end when every domain is this close to its target, or after so many.
-TOLERANCE = 0.002
-STEPS = 40
+#: Steps end when every domain is this close to its target, or when a step closes less than this share of the gap.
+TOLERANCE = 0.001
+#: Rates are stored after so many steps, since each step adds to their expression.
+STORED_STEPS = 16
 
 
 def _words(text: Column) -> Column:
@@ -90,29 +92,49 @@ def tempered_targets(natural: list[float], power: float = 0.7) -> list[float]:
     return [w * scale for w in weights]
 
 
-def fit_rates(members: DataFrame, domains: list[str], targets: Callable[[list[float]], list[float]]) -> DataFrame:
+def fit_rates(members: DataFrame, domains: list[str], targets: Callable[[list[float]], list[float]]) -> tuple[DataFrame, list[float]]:
     """Add ``rate`` to the documents of ``predict_domains``: how often to take each.
+    Also return the share of each domain's target that the rates reach.
 
     ``targets`` turns the natural tokens per domain into the wanted ones. All
-    rates start at one. The natural totals bound the curvature, so a step
-    divided by them never overshoots. A target that no rates can meet is
-    approached as closely as they allow.
+    rates start at one. A step moves each rate along the gradient of the squared
+    gaps and cuts it off at zero. The gradient is scaled by how much the domains
+    overlap in the documents that still count, so documents that share domains
+    don't slow it down. Where cutting off spoils that step, the plain gradient is
+    taken; divided by the natural totals, it never overshoots. A target that no
+    rates can meet is approached as closely as they allow.
     """
-    shares = [F.col(f"p{i}") for i in range(len(domains))]
-
-    def totals(rate: Column) -> list[float]:
-        return [x or 0.0 for x in members.agg(*[F.sum(F.col("tokens") * p * rate) for p in shares]).first()]
-
-    rate = F.lit(1.0)
-    natural = now = totals(rate)
-    wanted = targets(natural)
-    for _ in range(STEPS):
-        if all(abs(a - b) <= TOLERANCE * max(b, 1.0) for a, b in zip(now, wanted)):
+    n = range(len(domains))
+    tokens, shares = F.col("tokens"), [F.col(f"p{i}") for i in n]
+
+    def sums(columns: list[Column]) -> np.ndarray:
+        return np.array([x or 0.0 for x in members.agg(*[F.sum(c) for c in columns]).first()])
+
+    def gap(now: np.ndarray) -> float:
+        return float(np.max(np.abs(now - wanted) / np.maximum(wanted, 1.0)))
+
+    rate, steps = F.lit(1.0), 0
+    natural = now = sums([tokens * p for p in shares])
+    wanted = np.array(targets(natural.tolist()), dtype=float)
+    while gap(now) > TOLERANCE:
+        pairs = [(i, j) for i in n for j in n if i <= j]
+        counts = F.when(rate > 0, tokens).otherwise(0)
+        overlap = np.zeros((len(domains), len(domains)))
+        for (i, j), total in zip(pairs, sums([counts * shares[i] * shares[j] for i, j in pairs])):
+            overlap[i, j] = overlap[j, i] = total
+        missing = wanted - now
+        moves = [np.linalg.pinv(overlap) @ missing, missing / np.maximum(natural, 1.0)]
+        rates = [F.greatest(F.lit(0.0), rate + sum((F.lit(float(m)) * p for m, p in zip(move, shares)), F.lit(0.0))) for move in moves]
+        totals = sums([tokens * p * r for r in rates for p in shares]).reshape(2, -1)
+        left = [float(np.sum((t - wanted) ** 2)) for t in totals]
+        best = int(left[1] < left[0])
+        if left[best] > (1 - TOLERANCE) * float(np.sum(missing**2)):
             break
-        moves = [F.lit((a - b) / n) * p for a, b, n, p in zip(now, wanted, natural, shares) if n]
-        rate = F.greatest(F.lit(0.0), rate - sum(moves[1:], moves[0]))
-        now = totals(rate)
-    return members.withColumn("rate", rate)
+        rate, now, steps = rates[best], totals[best], steps + 1
+        if steps % STORED_STEPS == 0:
+            members = stored(members.withColumn("rate", rate), "rates")
+            rate = F.col("rate")
+    return members.withColumn("rate", rate), (now / np.maximum(wanted, 1.0)).tolist()
 
 
 def mix_documents(
@@ -120,7 +142,8 @@ def mix_documents(
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """Return per document: its id, ``tokens``, ``domain`` (the likeliest),
-    ``p_domain``, ``rate`` and ``copies``.
+    ``p_domain``, ``rate``, ``copies`` and ``reached``, the share of its domain's
+    target that all rates together reach (1 unless no rates can meet it).
 
     ``copies`` rounds the rate up or down by a hash of the id, so that copies
     add up to the rates. Without labelled rows every document is taken once.
@@ -130,13 +153,14 @@ def mix_documents(
     if not domains:
         words = F.size(_words(F.col(text_col))).cast("bigint")
         return docs.groupBy(id_col).agg(F.sum(words).alias("tokens")).withColumns(
-            {"domain": F.lit(None).cast("string"), "p_domain": F.lit(None).cast("double"), "rate": F.lit(1.0), "copies": F.lit(1)}
+            {"domain": F.lit(None).cast("string"), "p_domain": F.lit(None).cast("double"), "rate": F.lit(1.0), "copies": F.lit(1), "reached": F.lit(None).cast("double")}
         )
     members = stored(predict_domains(docs, domains, weights, id_col, text_col), "domain-members")
-    fitted = fit_rates(members, domains, targets)
-    best = F.array_max(F.array(*[F.struct(F.col(f"p{i}").alias("p"), F.lit(d).alias("domain")) for i, d in enumerate(domains)]))
+    fitted, reached = fit_rates(members, domains, targets)
+    each = enumerate(zip(domains, reached))
+    best = F.array_max(F.array(*[F.struct(F.col(f"p{i}").alias("p"), F.lit(d).alias("domain"), F.lit(r).alias("reached")) for i, (d, r) in each]))
     part = F.pmod(F.xxhash64(F.lit("copies"), "id"), F.lit(1 << 20)) / (1 << 20)
     return fitted.select(
         F.col("id").alias(id_col), "tokens", best["domain"].alias("domain"), best["p"].alias("p_domain"),
-        "rate", F.floor(F.col("rate") + part).cast("int").alias("copies"),
+        "rate", F.floor(F.col("rate") + part).cast("int").alias("copies"), best["reached"].alias("reached"),
     )

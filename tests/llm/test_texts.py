@@ -233,13 +233,13 @@ def test_grades_and_languages_on_held_out_texts(spark):
         said[3:3] = ["blargh", "zonk"] if grade == 0 else []
         rows.append((i, " ".join(said), lang, grade))
     table = spark.createDataFrame(rows, "doc_id int, text string, lang string, grade int")
-    odd = spark.createDataFrame([(900, None), (901, ""), (902, "123 ...")], "doc_id int, text string")
+    odd = spark.createDataFrame([(900, None), (901, ""), (902, "123 ..."), (903, "½ ² ① Ⅷ")], "doc_id int, text string")
     train, rest = table.where("doc_id < 400"), table.where("doc_id >= 400")
     model = train_grades(table, train.select("doc_id", "grade"))
     graded = grade_documents(rest, model)
     assert graded.where("keep = (grade = 2)").count() >= 190
-    assert grade_documents(odd, model).where("expected_grade BETWEEN 0 AND 2").count() == 3
-    assert grade_documents(odd, train_grades(table, train.where("false"))).where("keep").count() == 3
+    assert grade_documents(odd, model).where("expected_grade BETWEEN 0 AND 2").count() == 4
+    assert grade_documents(odd, train_grades(table, train.where("false"))).where("keep").count() == 4
     dictionaries = language_dictionaries(train, F.col("text"), F.col("lang"))
     found = identify_language(rest, dictionaries).join(rest, "doc_id")
     assert found.where("lang = lang_pred AND reliable").count() >= 198
@@ -254,3 +254,22 @@ def test_copies_leave_room_for_other_texts(spark):
     copies = rows.select(F.explode(F.sequence(F.lit(1), F.when(F.col("i") == 0, 5000).otherwise(1))), "text")
     found = language_dictionaries(copies, F.col("text"), F.lit("one"))["one"].decode()
     assert all(text in found for text in texts)
+
+
+def test_a_rare_top_grade_is_learned(spark):
+    """Three made-up texts of the top grade among 60,000 ratings keep their grade."""
+    rows = spark.range(60_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") < 3, "superb").otherwise(F.concat(F.lit("word"), F.col("id") % 9)).alias("text"),
+        F.when(F.col("id") < 3, 2).otherwise(F.col("id") % 2).alias("grade"),
+    )
+    model = train_grades(rows, rows.select("doc_id", "grade"))
+    assert len(model.thresholds) == 2
+    assert grade_documents(rows.where("doc_id > 2"), model).where("keep").count() == 0
+
+
+def test_dictionaries_use_whole_texts(spark):
+    """One made-up text that changes halfway: both halves reach the dictionary."""
+    text = " ".join(f"start{i}" for i in range(800)) + " ".join(f"end{i}" for i in range(800))
+    docs = spark.createDataFrame([(text,), (None,), ("",)], "text string")
+    found = language_dictionaries(docs, F.col("text"), F.lit("one"))["one"].decode()
+    assert "start5 " in found and "end700 " in found
