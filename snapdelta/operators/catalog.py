@@ -10,6 +10,7 @@ scan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +23,23 @@ MODES = ("delta", "full")
 
 
 def date_value(snapshots: DataFrame, date_column: str = "anomesdia") -> Column:
-    """The date as an integer: text dates are valid only as eight digits."""
-    return snapshot_date(date_column) if dict(snapshots.dtypes)[date_column] == "string" else F.col(date_column)
+    """The date as an integer ``yyyyMMdd``: text dates are valid only as eight digits."""
+    kind = dict(snapshots.dtypes)[date_column]
+    if kind == "string":
+        return snapshot_date(date_column)
+    if kind.startswith(("date", "timestamp")):
+        return F.date_format(date_column, "yyyyMMdd").cast("int")
+    return F.col(date_column)
+
+
+def on_dates(snapshots: DataFrame, dates: Sequence[int], date_column: str = "anomesdia") -> Column:
+    """Rows of some dates. Literals have the column's own type, so partitions and row groups are pruned."""
+    kind = dict(snapshots.dtypes)[date_column]
+    if kind == "string":
+        return F.col(date_column).isin(*[f"{d:08d}" for d in dates])
+    if kind.startswith(("date", "timestamp")):
+        return F.to_date(date_column).isin(*[datetime.strptime(f"{d:08d}", "%Y%m%d").date() for d in dates])
+    return F.col(date_column).isin(*dates)
 
 
 def valid_dates(snapshots: DataFrame, date_column: str = "anomesdia") -> DataFrame:

@@ -20,12 +20,13 @@ from snapdelta.entities import BRANCH, REGISTRY_ENTITIES, ROOT, Entity, registry
 from snapdelta.functions.dates import snapshot_date_text
 from snapdelta.functions.names import composed, single_spaced
 from snapdelta.operators import changes
-from snapdelta.operators.catalog import collect_dates, resolve_pair, resolve_requests
+from snapdelta.operators.catalog import collect_dates, date_value, on_dates, resolve_pair, resolve_requests
 from snapdelta.operators.dedup import dedup_by_key
 from snapdelta.operators.enrich import attach_external_id
 from snapdelta.operators.pairing import IS_LAST, in_last, in_prev, last, pair_dates, pair_tagged, prev
 from snapdelta.session import fresh_dir
 from snapdelta.sources import tables
+from snapdelta.sources.parquet import write_parquet_table
 from snapdelta.sources.text import READ_OPTIONS, read_text_table, write_text_table
 
 log = logging.getLogger(__name__)
@@ -343,25 +344,20 @@ def resolve_snapshot_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 FEED_COLUMNS = ["request_id", "base", "entity_key", "des_nome_cliente_razao_social", "status", "id_chave_dynamics"]
 
 
-def request_feeds(
-    snapshots: DataFrame,
-    resolved: list,
-    crosswalks: dict[str, DataFrame],
-    known: Mapping[str, Entity] = REGISTRY_ENTITIES,
-) -> DataFrame:
-    """The feeds of every resolved request, of any entity in ``known``, from
-    one scan of the snapshots.  An entity's first tracked column is its name,
-    its first carried column its status.
+def _requested_rows(snapshots: DataFrame, resolved: list, known: Mapping[str, Entity], date_column: str) -> DataFrame:
+    """The rows of every resolved request, of any entity in ``known``, from one
+    scan of the snapshots: ``request_id``, ``base``, ``entity_key``, the tracked
+    columns as ``t0``, ``t1`` and so on, and the carried ones as ``c0``, ``c1``.
 
-    Requests asking for the same feed (entity, mode and dates) share one
+    Requests asking for the same rows (entity, mode and dates) share one
     job.  Each row of a needed date is tagged with every (job, side) that
     uses its date and whose entity accepts the row (company jobs take
     head-office rows only), and fanned out.  One aggregate on
     ``(job, base, entity_key)`` then deduplicates and pairs all jobs at
-    once: full jobs keep every key of their date, delta jobs the new and
-    renamed keys.  One left join to the union of the crosswalks attaches the
-    ids, and each job's rows then fan out to its request ids.  Tags enter the
-    plan as literal maps sized by the number of requests.
+    once: full jobs keep every key of their date, delta jobs the new keys and
+    those of which a tracked column differs.  Each job's rows then fan out to
+    its request ids.  Tags enter the plan as literal maps sized by the number
+    of requests.
     """
     entities = {r["base"]: known[r["base"]] for r in resolved}
     # Requests asking for the same feed are paired once and fanned out after.
@@ -369,15 +365,15 @@ def request_feeds(
     for r in resolved:
         shape = (r["base"], r["type_process"] == "full", r["last_date"], r["prev_date"])
         shapes.setdefault(shape, []).append(int(r["request_id"]))
-    tags: dict[str, list] = {}
+    tags: dict[int, list] = {}
     full: dict[int, bool] = {}
     requests_of: dict[int, list[int]] = {}
     for job, ((base, is_full, last_date, prev_date), rids) in enumerate(sorted(shapes.items(), key=lambda kv: kv[1])):
         full[job] = is_full
         requests_of[job] = rids
-        tags.setdefault(f"{last_date:08d}", []).append((job, True, base))
+        tags.setdefault(last_date, []).append((job, True, base))
         if not is_full:
-            tags.setdefault(f"{prev_date:08d}", []).append((job, False, base))
+            tags.setdefault(prev_date, []).append((job, False, base))
     tag_type = "array<struct<job:int,is_last:boolean,base:string>>"
     tag_map = F.create_map(
         *[
@@ -402,45 +398,115 @@ def request_feeds(
             ok = ok | ((t["base"] == base) & (F.coalesce(cond, F.lit(False)) if cond is not None else F.lit(True)))
         return ok
 
-    def per_base(pick) -> Column:
-        out = None
-        for base, entity in entities.items():
-            value = F.col(pick(entity))
-            out = F.when(F.col("_t.base") == base, value) if out is None else out.when(F.col("_t.base") == base, value)
+    def per_base(pick: Callable[[Entity], Sequence[str]], i: int) -> Column:
+        """The ``i``-th of some columns of the row's entity, NULL if it has fewer."""
+        found = [(base, pick(entity)[i]) for base, entity in entities.items() if i < len(pick(entity))]
+        out = F.when(F.col("_t.base") == found[0][0], F.col(found[0][1]))
+        for base, column in found[1:]:
+            out = out.when(F.col("_t.base") == base, F.col(column))
         return out
 
-    name = ROOT.tracked[0]
-    rows = snapshots.where(F.col(DATE).isin(*sorted(tags)))
-    fanned = rows.select("*", F.explode(F.filter(F.try_element_at(tag_map, F.col(DATE)), accepts)).alias("_t"))
-    tagged = fanned.select(
+    tracked = [f"t{i}" for i in range(max(len(e.tracked) for e in entities.values()))]
+    carried = [f"c{i}" for i in range(max(len(e.carried) for e in entities.values()))]
+    rows = snapshots.where(on_dates(snapshots, sorted(tags), date_column))
+    own_tags = F.filter(F.try_element_at(tag_map, date_value(snapshots, date_column)), accepts)
+    tagged = rows.select("*", F.explode(own_tags).alias("_t")).select(
         F.col("_t.job").alias("job"),
         F.col("_t.base").alias("base"),
-        per_base(lambda e: e.key).alias("entity_key"),
-        per_base(lambda e: e.tracked[0]).alias(name),
-        per_base(lambda e: e.carried[0]).alias("status"),
+        per_base(lambda e: [e.key], 0).alias("entity_key"),
+        *[per_base(lambda e: e.tracked, i).alias(c) for i, c in enumerate(tracked)],
+        *[per_base(lambda e: e.carried, i).alias(c) for i, c in enumerate(carried)],
         F.col("_t.is_last").alias(IS_LAST),
     )
-    keys = ["job", "base", "entity_key"]
-    paired = pair_tagged(tagged, keys, [name, "status"])
+    paired = pair_tagged(tagged, ["job", "base", "entity_key"], [*tracked, *carried])
     full_map = F.create_map(*[x for job, f in sorted(full.items()) for x in (F.lit(job), F.lit(f))])
     is_full = F.coalesce(F.try_element_at(full_map, F.col("job")), F.lit(False))
-    keep = in_last() & (is_full | ~in_prev() | changes.tracked_differs([name]))
+    keep = in_last() & (is_full | ~in_prev() | changes.tracked_differs(tracked))
     rid_map = F.create_map(
         *[x for job, rids in sorted(requests_of.items()) for x in (F.lit(job), F.array(*[F.lit(r).cast("bigint") for r in rids]))]
     )
-    out = paired.where(keep).select(
-        "job", "base", "entity_key", last(name).alias(name), last("status").alias("status")
-    )
+    request_ids = F.try_element_at(rid_map, F.col("job")).alias("request_ids")
+    return paired.where(keep).select(request_ids, "base", "entity_key", *[last(c).alias(c) for c in [*tracked, *carried]])
+
+
+def request_feeds(
+    snapshots: DataFrame,
+    resolved: list,
+    crosswalks: dict[str, DataFrame],
+    known: Mapping[str, Entity] = REGISTRY_ENTITIES,
+    date_column: str = DATE,
+) -> DataFrame:
+    """The feeds of every resolved request, of any entity in ``known``, from
+    one scan of the snapshots and one join to the union of the crosswalks.
+
+    All tracked columns are compared.  The feed shows an entity's first tracked
+    column as its name and its first carried column as its status."""
+    rows = _requested_rows(snapshots, resolved, known, date_column)
+    status = F.col("c0") if "c0" in rows.columns else F.lit(None).cast("string")
+    out = rows.select("request_ids", "base", "entity_key", F.col("t0").alias(ROOT.tracked[0]), status.alias("status"))
     ids = None
-    for base, entity in sorted(entities.items()):
+    for base in sorted({r["base"] for r in resolved}):
         part = crosswalks[base].select(
-            F.lit(base).alias("base"), F.col(entity.key).alias("entity_key"), F.col(entity.id_column).alias("id_chave_dynamics")
+            F.lit(base).alias("base"), F.col(known[base].key).alias("entity_key"), F.col(known[base].id_column).alias("id_chave_dynamics")
         )
         ids = part if ids is None else ids.unionByName(part)
     enriched = out.join(ids, ["base", "entity_key"], "left")
-    return enriched.select(
-        F.explode(F.try_element_at(rid_map, F.col("job"))).alias("request_id"), *FEED_COLUMNS[1:]
-    )
+    return enriched.select(F.explode("request_ids").alias("request_id"), *FEED_COLUMNS[1:])
+
+
+def runnable(report: DataFrame) -> list:
+    """The requests of a resolution report that can run; the others are logged with their reason."""
+    ok = []
+    for r in report.collect():
+        if r["outcome"] == "ok":
+            ok.append(r)
+        else:
+            log.warning("request %s (%s, %s) not run: %s", r["request_id"], r["base"], r["type_process"], r["outcome"])
+    return ok
+
+
+REPORT_COLUMNS = ("request_id", "base", "type_process", "last_date", "prev_date", "outcome")
+
+
+def run_entity_requests(
+    snapshots: DataFrame, requests: DataFrame, entity: Entity, date_column: str, out_dir: str
+) -> tuple[DataFrame, DataFrame]:
+    """Run the requests of one entity that the caller describes, over its own
+    snapshot table.
+
+    Requests of other entities are left alone.  The rows keep the entity's own
+    columns: key, tracked and carried.  They are written below ``out_dir`` as
+    Parquet, one folder per request, next to the report that gives the reason
+    for every request that did not run.  Returns both, read back.
+    """
+    spark = snapshots.sparkSession
+    own = requests.where(F.col("base") == entity.base)
+    report = resolve_requests(own, collect_dates(snapshots, date_column), [entity.base]).select(*REPORT_COLUMNS)
+    write_parquet_table(report, f"{out_dir}/report")
+    report = spark.read.schema(report.schema).parquet(f"{out_dir}/report")
+    ok = runnable(report)
+    kinds = {f.name: f.dataType.simpleString() for f in snapshots.schema}
+    schema = ", ".join(["request_id bigint", *[f"`{c}` {kinds[c]}" for c in entity.columns]])
+    if not ok:
+        return spark.createDataFrame([], schema), report
+    rows = _requested_rows(snapshots, ok, {entity.base: entity}, date_column)
+    values = [F.col(f"t{i}").alias(c) for i, c in enumerate(entity.tracked)] + [F.col(f"c{i}").alias(c) for i, c in enumerate(entity.carried)]
+    feed = rows.select(F.explode("request_ids").alias("request_id"), F.col("entity_key").alias(entity.key), *values)
+    write_parquet_table(feed, f"{out_dir}/rows", partition_by=("request_id",))
+    return spark.read.schema(schema).parquet(f"{out_dir}/rows").select("request_id", *entity.columns), report
+
+
+#: Bank accounts as the published snapshots show them, one per customer id.
+ACCOUNT = Entity(
+    name="account", base="CONTA", keys=("id_chave_cliente",), tracked=("razao_social", "cnpj_raiz"), carried=("status_cnpj",)
+)
+
+
+def custom_entity_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The submitted requests for bank accounts, an entity with its own
+    snapshot table, key and compared columns and without downstream ids."""
+    out = fresh_dir(spark, "runs")
+    return run_entity_requests(tables.mesh(spark, tables_dir), tables.run_requests(spark, tables_dir), ACCOUNT, "data", out)[0]
 
 
 def run_requests(
@@ -450,11 +516,13 @@ def run_requests(
     crosswalks: dict[str, DataFrame],
     out_dir: str,
     entities: Mapping[str, Entity] = REGISTRY_ENTITIES,
+    date_column: str = DATE,
 ) -> tuple[DataFrame, DataFrame]:
     """Run every submitted request from one extraction.
 
     ``entities`` maps the names that requests use to what they compare; the
-    caller may describe its own, with a crosswalk under the same name.
+    caller may describe its own, with a crosswalk under the same name (see
+    ``run_entity_requests`` for one with its own snapshot table).
 
     One date query resolves all requests; the resolved request list (a run
     configuration, one row per request) is read on the driver to build the
@@ -464,21 +532,15 @@ def run_requests(
     Returns the feed rows read back and the resolution report, whose
     rejected and skipped requests are also logged.
     """
-    resolved = resolve_requests(requests, collect_dates(snapshots, DATE), list(entities))
-    report = resolved.select("request_id", "base", "type_process", "last_date", "prev_date", "outcome")
-    ok = []
-    for r in report.collect():
-        if r["outcome"] != "ok":
-            log.warning("request %s (%s, %s) not run: %s", r["request_id"], r["base"], r["type_process"], r["outcome"])
-            continue
-        ok.append(r)
+    report = resolve_requests(requests, collect_dates(snapshots, date_column), list(entities)).select(*REPORT_COLUMNS)
+    ok = runnable(report)
     if not ok:
         empty = ", ".join(f"{c} {'bigint' if c == 'request_id' else 'string'}" for c in FEED_COLUMNS)
         return spark.createDataFrame([], empty), report
-    write_text_table(request_feeds(snapshots, ok, crosswalks, entities), out_dir, partition_by=("request_id",))
+    write_text_table(request_feeds(snapshots, ok, crosswalks, entities, date_column), out_dir, partition_by=("request_id",))
     columns = ", ".join(f"{c} string" for c in FEED_COLUMNS[1:])
     reader = spark.read.options(**READ_OPTIONS).schema(f"{columns}, request_id bigint")
-    filled = {r[0] for r in reader.csv(out_dir).select("request_id").distinct().collect()}
+    filled = {int(part[len("request_id=") :]) for name in reader.csv(out_dir).inputFiles() for part in name.split("/") if part.startswith("request_id=")}
     for r in ok:
         if r["request_id"] not in filled:
             # An empty feed still gets its folder, with a header.

@@ -11,37 +11,35 @@ a managed table removes the stored files as well as the catalog entry.
 
 from __future__ import annotations
 
+import os
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _input_roots(df: DataFrame) -> list:
-    """Root folders (Hadoop paths) of the tables ``df`` reads: a few per table,
-    however many files they hold."""
-    leaves, roots = df._jdf.queryExecution().analyzed().collectLeaves(), []
-    for i in range(leaves.size()):
-        leaf = leaves.apply(i)
-        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
-            paths = leaf.relation().location().rootPaths()
-            roots += [paths.apply(k) for k in range(paths.size())]
-    return roots
+def _place(path: str, encoded: bool = False) -> tuple[str, str]:
+    """Store (scheme and authority, "" if not named) and folder of a path, the folder with a final slash."""
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        scheme, rest = "", path
+    authority, slash, folder = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest)
+    folder = slash + folder
+    if not scheme and not folder.startswith("/"):
+        folder = f"{os.getcwd()}/{folder}"
+    return f"{scheme}:{authority}" if scheme else "", (unquote(folder) if encoded else folder).rstrip("/") + "/"
 
 
 def refuse_input_target(df: DataFrame, path: str) -> None:
-    """Raise if ``path`` is, lies under or lies above a folder ``df`` reads.
-
-    Both sides are full file-system paths, so spaces, accents and percent signs
-    compare as they are stored."""
-    spark = df.sparkSession
-    conf = spark._jsparkSession.sessionState().newHadoopConf()
-
-    def full(p) -> str:
-        return p.getFileSystem(conf).makeQualified(p).toString().rstrip("/") + "/"
-
-    target = full(spark._jvm.org.apache.hadoop.fs.Path(path))
-    for root in map(full, _input_roots(df)):
-        if root.startswith(target) or target.startswith(root):
-            raise ValueError(f"refusing to overwrite {path}: it is also an input ({root})")
+    """Raise if ``path`` is, lies under or lies above a folder whose files ``df``
+    reads, in any file format and also through the catalog.
+
+    A path that names no store is taken to be in every store."""
+    store, target = _place(path)
+    for folder in sorted({name.rpartition("/")[0] for name in df.inputFiles()}):
+        source_store, source = _place(folder, encoded=True)
+        if (not store or store == source_store) and (source.startswith(target) or target.startswith(source)):
+            raise ValueError(f"refusing to overwrite {path}: it is also an input ({folder})")
 
 
 def write_parquet_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
