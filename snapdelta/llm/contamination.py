@@ -5,6 +5,9 @@ shorter item is one window). A document can only contain a window if it
 contains the window's rarest word, so documents are matched on that word alone.
 Its place in the window bounds where the window can start and end; what is left
 is compared in full.
+
+Windows are cut on the executors. Only different ones are shipped to all tasks, as
+a few numbers each, and the items that hold a found window come from a join.
 """
 
 from __future__ import annotations
@@ -14,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdelta.llm.tables import map_batches
-from snapdelta.llm.words import ALNUM_FOLDED, scan_words, text_slices, window_keys
+from snapdelta.llm.tables import map_batches, stored
+from snapdelta.llm.words import ALNUM_FOLDED, scan_words, text_slices, window_keys, window_starts
 
 WINDOW = 13
 #: Benchmark text shipped to the executors at once; a larger benchmark is matched block by block.
@@ -56,7 +59,7 @@ def _count_words(vocabulary):
 
 def _match(windows):
     def convert(batch: pa.RecordBatch):
-        token, first, offset, length, key, item = windows.value
+        token, first, offset, length, key = windows.value
         lookup = _Lookup(token)
         for a, b, data, bounds in text_slices(batch.column(1)):
             words = scan_words(data, bounds, ALNUM_FOLDED)
@@ -79,54 +82,78 @@ def _match(windows):
             hit = np.flatnonzero(np.cumsum(edges)[:-1])
             cuts = np.searchsorted(hit, words.first)
             hit -= np.repeat(words.first[:-1], np.diff(cuts))
-            found = np.unique(np.stack([row, item[window]]), axis=1)
+            order = np.lexsort((key[window], row))
+            row, found = row[order], key[window[order]]
+            new = np.ones(len(row), dtype=bool)
+            new[1:] = (row[1:] != row[:-1]) | (found[1:] != found[:-1])
+            row, found = row[new], found[new]
             yield [
                 batch.column(0).slice(a, b - a),
                 pa.array(np.diff(words.first)),
                 pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(hit)),
-                pa.ListArray.from_arrays(pa.array(np.searchsorted(found[0], np.arange(b - a + 1)), pa.int32()), pa.array(found[1])),
+                pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(b - a + 1)), pa.int32()), pa.array(found.view(np.int64))),
             ]
 
     return convert
 
 
-def _item_windows(texts: pa.ChunkedArray, window: int):
-    """Word keys of the items, and (start, length, item) of each window in them."""
-    keys, rows, base, spans = [], 0, 0, []
-    for a, b, data, bounds in text_slices(texts):
-        words = scan_words(data, bounds, ALNUM_FOLDED)
-        for i in range(b - a):
-            low, high = words.first[i] + base, words.first[i + 1] + base
-            n = min(window, high - low)
-            spans += [(start, n, a + i) for start in range(low, high - n + 1) if n]
-        keys.append(words.keys)
-        base += len(words.keys)
-    flat = np.concatenate(keys) if keys else np.empty(0, dtype=np.uint64)
-    return flat, np.array(spans, dtype=np.int64).reshape(-1, 3)
+def _spans(first: np.ndarray, window: int):
+    """Windows of rows of words: (starts, rows, length) for each length. A row of fewer words is one window."""
+    yield *window_starts(first, window), window
+    counts = np.diff(first)
+    for n in np.unique(counts[(counts > 0) & (counts < window)]):
+        rows = np.flatnonzero(counts == n)
+        yield first[rows], rows, int(n)
+
+
+def _vocabulary(batch: pa.RecordBatch):
+    words = [scan_words(data, bounds, ALNUM_FOLDED).keys for _, _, data, bounds in text_slices(batch.column(0))]
+    yield [pa.array(np.unique(np.concatenate(words)).view(np.int64) if words else np.empty(0, dtype=np.int64))]
+
+
+def _item_windows(window: int):
+    """Each item with the keys of its windows."""
+    def convert(batch: pa.RecordBatch):
+        for a, _, data, bounds in text_slices(batch.column(1)):
+            words = scan_words(data, bounds, ALNUM_FOLDED)
+            for starts, rows, n in _spans(words.first, window):
+                if len(starts):
+                    yield [batch.column(0).take(pa.array(a + rows)), pa.array(window_keys(words.keys, n)[starts].view(np.int64))]
+
+    return convert
+
+
+def _rarest_words(counted, window: int):
+    """Key and length of each window, and its rarest word with its place."""
+    def convert(batch: pa.RecordBatch):
+        vocabulary, counts = counted.value
+        for _, _, data, bounds in text_slices(batch.column(0)):
+            words = scan_words(data, bounds, ALNUM_FOLDED)
+            rarity = counts[np.searchsorted(vocabulary, words.keys)]
+            for starts, _, n in _spans(words.first, window):
+                if len(starts):
+                    offset = np.lib.stride_tricks.sliding_window_view(rarity, n)[starts].argmin(axis=1)
+                    columns = window_keys(words.keys, n)[starts], words.keys[starts + offset]
+                    yield [*[pa.array(c.view(np.int64)) for c in columns], pa.array(offset), pa.array(np.full(len(starts), n))]
+
+    return convert
 
 
-def _match_block(docs: DataFrame, items: pa.Table, kinds: tuple[str, str], window: int) -> DataFrame:
-    """Hit word positions and item rows of every document for one block of items."""
+def _match_block(docs: DataFrame, texts: DataFrame, kind: str, window: int) -> DataFrame:
+    """Hit word positions and found windows of every document for one block of item texts."""
     sc = docs.sparkSession.sparkContext
-    flat, spans = _item_windows(items.column("text"), window)
-    vocabulary = np.unique(flat)
-    counted = map_batches(docs.select("text"), "word bigint, n bigint", _count_words(sc.broadcast(vocabulary)))
+    found = map_batches(texts, "word bigint", _vocabulary).distinct().toArrow().column("word").to_numpy()
+    vocabulary = np.sort(found.view(np.uint64))
     counts = np.zeros(len(vocabulary), dtype=np.int64)
-    for word, n in counted.groupBy("word").agg(F.sum("n")).collect():
-        counts[word] = n
-    rarity = counts[np.searchsorted(vocabulary, flat)]
-    offset = np.array([int(np.argmin(rarity[s : s + n])) for s, n, _ in spans], dtype=np.int64)
-    token = flat[spans[:, 0] + offset] if len(spans) else flat
-    key = np.zeros(len(spans), dtype=np.uint64)
-    for n in np.unique(spans[:, 1]):
-        own = spans[:, 1] == n
-        key[own] = window_keys(flat, n)[spans[own, 0]]
+    counted = map_batches(docs.select("text"), "word bigint, n bigint", _count_words(sc.broadcast(vocabulary))).groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    counts[counted.column("word").to_numpy()] = counted.column("n").to_numpy()
+    rarest = map_batches(texts, "key bigint, token bigint, offset bigint, length bigint", _rarest_words(sc.broadcast((vocabulary, counts)), window))
+    windows = rarest.dropDuplicates(["key"]).toArrow()
+    key, token = (windows.column(c).to_numpy().view(np.uint64) for c in ("key", "token"))
     order = np.argsort(token, kind="stable")
     tokens, first = np.unique(token[order], return_index=True)
-    shipped = (tokens, np.append(first, len(order)), offset[order], spans[order, 1], key[order], spans[order, 2])
-    found = map_batches(docs, f"id {kinds[0]}, n_words bigint, hits array<bigint>, items array<bigint>", _match(sc.broadcast(shipped)))
-    ids = F.array(*[F.lit(x) for x in items.column("item").to_pylist()]).cast(f"array<{kinds[1]}>")
-    return found.withColumn("items", F.array_compact(F.array_distinct(F.transform("items", lambda i: F.get(ids, i.cast("int"))))))
+    shipped = (tokens, np.append(first, len(order)), windows.column("offset").to_numpy()[order], windows.column("length").to_numpy()[order], key[order])
+    return map_batches(docs, f"id {kind}, n_words bigint, hits array<bigint>, windows array<bigint>", _match(sc.broadcast(shipped)))
 
 
 def find_benchmark_passages(
@@ -153,21 +180,23 @@ def find_benchmark_passages(
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
-    kinds = docs.schema["id"].dataType.simpleString(), items.schema["item"].dataType.simpleString()
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    kind, item_kind = docs.schema["id"].dataType.simpleString(), items.schema["item"].dataType.simpleString()
+    texts = items.select("text").where("text != ''").distinct()
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-size // block_chars) or 1
-    parts = [
-        _match_block(docs, items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).toArrow(), kinds, window)
-        for k in range(blocks)
-    ]
-    found = parts[0]
+    found = None
+    for k in range(blocks):
+        part = _match_block(docs, texts.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k), kind, window)
+        found = part if found is None else found.unionByName(part)
     if blocks > 1:
-        for part in parts[1:]:
-            found = found.unionByName(part)
-        together = [F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("hits", "items")]
+        together = [F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("hits", "windows")]
         found = found.groupBy("id").agg(F.max("n_words").alias("n_words"), *together)
-    n_hit = F.size("hits").cast("bigint")
-    return found.select(
-        F.col("id").alias(id_col), "n_words", n_hit.alias("n_hit"), "items",
-        ((n_hit > 0) & (WORDS_PER_HIT * n_hit >= F.col("n_words"))).alias("contaminated"),
+    n_hit = F.size("hits").cast("bigint").alias("n_hit")
+    found = stored(found.select(F.monotonically_increasing_id().alias("row"), "id", "n_words", n_hit, "windows"), "passages")
+    holders = map_batches(items.dropna(), f"item {item_kind}, key bigint", _item_windows(window)).distinct()
+    named = found.select("row", F.explode("windows").alias("key")).join(holders, "key").groupBy("row").agg(F.collect_set("item").alias("items"))
+    out = found.join(named, "row", "left")
+    return out.select(
+        F.col("id").alias(id_col), "n_words", "n_hit", F.coalesce("items", F.array().cast(f"array<{item_kind}>")).alias("items"),
+        ((F.col("n_hit") > 0) & (WORDS_PER_HIT * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
     )
