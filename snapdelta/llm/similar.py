@@ -37,8 +37,9 @@ SHINGLE = 5
 COMMON_SHINGLES = 200_000
 #: Longer inverted lists tie their sets into one cluster instead of listing pairs.
 PAIRED_LIST = 48
-#: Sets compared at once; a larger cluster is cut into blocks, and each two blocks are compared.
+#: A larger cluster is cut into blocks of about so many sets or shingles, and each two blocks are compared.
 BLOCK_SETS = 1024
+BLOCK_SHINGLES = 2_000_000
 #: No set beyond this size is worth listing by subsets.
 LARGEST_SMALL = 16
 
@@ -221,9 +222,11 @@ def _shingle_sets(batch: pa.RecordBatch):
     yield [batch.column(0), batch.column(2), batch.column(3), pa.array(sets, pa.binary())]
 
 
-def _links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
+def _links(docs: DataFrame, clusters: DataFrame, classes: DataFrame) -> DataFrame:
     """Exact links inside each cluster: every set with the smallest one it reaches there."""
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_SETS)).alias("blocks"))
+    sized = clusters.join(classes.select(F.col("leader").alias("node"), "n"), "node")
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_SETS)), F.ceil(F.sum("n") / F.lit(BLOCK_SHINGLES)))
+    sizes = sized.groupBy("component").agg(blocks.alias("blocks"))
     members = clusters.join(sizes, "component").select(F.col("node").alias("id"), "component", "blocks")
     sets = map_batches(docs.join(members.hint("merge"), "id").select("id", "text", "component", "blocks"),
                        "id bigint, component bigint, blocks bigint, shingles binary", _shingle_sets)
@@ -258,7 +261,7 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     classes = stored(sets.where("n > 0").groupBy("name", "n").agg(F.min("id").alias("leader")), "classes")
     leaders = sets.join(classes.select(F.col("leader").alias("id")).hint("merge"), "id", "left_semi")
     clusters = stored(connected_components(_candidate_links(leaders)), "clusters")
-    found = connected_components(_links(docs, clusters))
+    found = connected_components(_links(docs, clusters, classes))
     named = classes.join(found, F.col("leader") == F.col("node"), "left").select("name", "n", F.coalesce("component", "leader").alias("found"))
     out = sets.select("id", "n", "name").join(named, ["name", "n"], "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("found", "id"))

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from snapdelta.llm import jobs, tokens
+from snapdelta.llm import jobs, similar, tokens
 from snapdelta.llm.components import connected_components
 from snapdelta.llm.contamination import find_benchmark_passages
 from snapdelta.llm.fingerprints import fingerprint, likeness, signatures
@@ -73,7 +73,9 @@ def by_id(df):
     return found
 
 
-def test_similar_groups_match_all_pairs(docs, empty):
+@pytest.mark.parametrize("block_shingles", [similar.BLOCK_SHINGLES, 3000])
+def test_similar_groups_match_all_pairs(docs, empty, monkeypatch, block_shingles):
+    monkeypatch.setattr(similar, "BLOCK_SHINGLES", block_shingles)
     sets = {}
     for i, text in TEXTS:
         words = SPACED.findall(fold(text))
