@@ -31,7 +31,6 @@ from pyspark.errors import AnalysisException
 
 from snapdelta.entities import MESH_AUDIT
 from snapdelta.plans.mesh import classify_by_key_of
-from snapdelta.session import shared_dir
 from snapdelta.sources.parquet import drop_partition, publish_partition, table_dates, write_parquet_table
 
 log = logging.getLogger(__name__)
@@ -58,6 +57,10 @@ class Baseline:
         """What the late rows of one micro-batch changed."""
         return f"{self.results_dir.rstrip('/')}/corrections/date={date}/batch={batch}"
 
+    def first_rows_path(self, date: int) -> str:
+        """The rows that a date had before its first late rows arrived."""
+        return f"{self.results_dir.rstrip('/')}/first-rows/{date}"
+
     @property
     def result_table(self) -> str:
         """The change log of the latest refresh, replaced by each."""
@@ -128,7 +131,9 @@ def correct_newest(spark: SparkSession, current: DataFrame, target: Baseline, ba
 
     The correction is recorded before the date is published, so a repeated
     batch keeps the first one instead of finding nothing changed. A date that
-    the baseline did not get from ``current`` keeps the rows it has.
+    the baseline did not get from ``current`` keeps the rows it had, repeats
+    included, and gains those that they lack. These first rows are kept aside
+    before anything is published, so a repeated batch starts from them again.
     """
     date = table_dates(spark, target.table, DATE)[-1]
     newer = current.where(F.col(DATE) == date)
@@ -136,10 +141,10 @@ def correct_newest(spark: SparkSession, current: DataFrame, target: Baseline, ba
     journal = _journal(spark, target)
     past = [] if journal is None else journal.where(F.col("run_last") == date).select("run_prev", "batch").collect()
     if all(r["run_prev"] == date for r in past):
-        columns = older.columns
-        newer = older.unionByName(newer.select(columns)).distinct()
-        shared_dir(spark)
-        newer = newer.checkpoint()
+        if not past:
+            write_parquet_table(older, target.first_rows_path(date))
+        first = spark.read.schema(older.schema).parquet(target.first_rows_path(date))
+        newer = first.unionByName(newer.select(first.columns).exceptAll(first))
     if (date, batch) not in {(r["run_prev"], r["batch"]) for r in past}:
         same = " AND ".join(f"{c}_last <=> {c}_prev" for c in MESH_AUDIT.tracked)
         changed = classify_by_key_of(newer, older).where(f"{MESH_AUDIT.key} IS NOT NULL AND (acao IS NOT NULL OR NOT ({same}))")

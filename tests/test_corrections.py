@@ -6,10 +6,11 @@ import datetime as dt
 import pytest
 
 from snapdelta.entities import MESH_COLUMNS, REGISTRY_COLUMNS, Entity
-from snapdelta.plans import feeds, mesh, registry
+from snapdelta.plans import feeds, mesh, refresh, registry
 from snapdelta.session import fresh_dir
-from snapdelta.sources.parquet import write_parquet_table
+from snapdelta.sources.parquet import create_database, save_partitioned_table, write_parquet_table
 from snapdelta.sources.text import write_text_table
+from snapdelta.streaming import ingest
 
 LOADED = dt.datetime(2025, 4, 26)
 
@@ -225,3 +226,23 @@ def test_cosmetic_renames(spark, save):
         feeds.cosmetic_renames(spark, folder),
         *[("root", k, a, b, *flags) for k, _, a, b, flags in wanted], *[("branch", k, a, b, *flags) for _, k, a, b, flags in wanted],
     )
+
+
+def test_a_corrected_date_keeps_repeated_rows(spark):
+    """Late rows join a baseline date that has a repeated row; a repeated batch changes nothing."""
+    def at(*names):
+        return spark.createDataFrame([published(20250322, n, name=n) for n in names], ingest.MESH_SCHEMA)
+
+    database = fresh_dir(spark, "repeats").rsplit("/", 1)[-1].replace("-", "_")
+    create_database(spark, database, fresh_dir(spark, "warehouse"))
+    target = refresh.Baseline(f"{database}.companies", fresh_dir(spark, "results"), fresh_dir(spark, "journal"))
+    save_partitioned_table(at("1", "1", "2"), target.table, "data")
+
+    def names():
+        return sorted(r[0] for r in spark.table(target.table).select("cnpj9").collect())
+
+    for _ in range(2):
+        refresh.correct_newest(spark, at("2", "3", "3"), target, 0)
+        assert names() == ["1", "1", "2", "3", "3"]
+    refresh.correct_newest(spark, at("2", "3", "3", "4"), target, 1)
+    assert names() == ["1", "1", "2", "3", "3", "4"]
