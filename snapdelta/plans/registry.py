@@ -14,7 +14,7 @@ from snapdelta.entities import BRANCH, REGISTRY_COLUMNS, ROOT, Entity, registry_
 from snapdelta.functions.compare import differs_null_safe
 from snapdelta.functions.dates import is_calendar_date, snapshot_date, snapshot_date_text
 from snapdelta.operators import changes
-from snapdelta.operators.catalog import collect_dates, date_row_counts, latest_date, previous_date, resolve_pair
+from snapdelta.operators.catalog import collect_dates, date_row_counts, latest_date, previous_date
 from snapdelta.operators.dedup import dedup_by_key
 from snapdelta.operators.enrich import attach_external_id
 from snapdelta.operators.pairing import IS_LAST, pair_tagged
