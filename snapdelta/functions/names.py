@@ -22,3 +22,8 @@ def composed(name: Column) -> Column:
         return pc.utf8_normalize(names, "NFC")
 
     return nfc(name)
+
+
+def name_words(name: Column) -> Column:
+    """The distinct runs of letters and numbers of a name, sorted; case and normal form don't matter."""
+    return F.array_sort(F.array_distinct(F.regexp_extract_all(composed(F.lower(name)), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdelta.entities import ROOT, Entity
+from snapdelta.entities import BRANCH, ROOT, Entity
 from snapdelta.functions.compare import any_differs, nulls_last_struct
+from snapdelta.functions.keys import restored_key
 from snapdelta.operators.catalog import collect_dates, on_dates, resolve_pair
 from snapdelta.plans.storage import switch_table
 from snapdelta.session import fresh_dir
@@ -14,6 +15,8 @@ from snapdelta.sources import tables
 from snapdelta.sources.parquet import write_parquet_table
 
 DATE = "anomesdia"
+# Digits of a complete key.
+KEY_LENGTHS = {ROOT.name: 9, BRANCH.name: 14}
 
 
 def ids_by_holder(crosswalk: DataFrame, entity: Entity) -> DataFrame:
@@ -88,3 +91,28 @@ def record_ids(spark: SparkSession, table: str, replies: DataFrame, entity: Enti
     """Record the downstream system's replies in the stored crosswalk ``table``.
     Readers see the old rows until the new version is complete."""
     return switch_table(spark, table, with_new_ids(spark.table(table), replies, entity), versions_dir)
+
+
+def one_id_per_key(crosswalk: DataFrame, entity: Entity) -> DataFrame:
+    """Each key with the smallest of its ids, which stays, and the surplus ids to
+    merge into it. Keys get lost leading zeros back first; rows without a key or
+    an id are left out. An id held by several keys stays with each."""
+    key = restored_key(entity.key, KEY_LENGTHS[entity.name])
+    pairs = crosswalk.select(key.alias("entity_key"), entity.id_column).dropna().distinct()
+    ids = pairs.groupBy("entity_key").agg(F.sort_array(F.collect_list(entity.id_column)).alias("ids"))
+    return ids.select(
+        F.lit(entity.name).alias("entity"), "entity_key",
+        F.get("ids", F.lit(0)).alias(entity.id_column), F.slice("ids", 2, F.size("ids")).alias("surplus_ids"),
+    )
+
+
+def consolidate_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both crosswalks with one id per key. Rows without a key or an id are set
+    aside in a table of their own."""
+    out = fresh_dir(spark, "consolidated")
+    for entity in (ROOT, BRANCH):
+        crosswalk = tables.crosswalk(spark, tables_dir, entity.base)
+        unusable = crosswalk.where(F.col(entity.key).isNull() | F.col(entity.id_column).isNull())
+        write_parquet_table(unusable, f"{out}/set_aside/{entity.name}")
+        write_parquet_table(one_id_per_key(crosswalk, entity), f"{out}/ids/{entity.name}")
+    return spark.read.parquet(f"{out}/ids/{ROOT.name}", f"{out}/ids/{BRANCH.name}")

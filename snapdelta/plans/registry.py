@@ -305,7 +305,12 @@ def rekeyed_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The feeds report them as new companies. A name that several vanished or
     several new keys have is left out, since pairing those would be a guess."""
-    changed = change_history_of(tables.registry(spark, tables_dir), ROOT)
+    return rekeyed_of(change_history_of(tables.registry(spark, tables_dir), ROOT))
+
+
+def rekeyed_of(changed: DataFrame) -> DataFrame:
+    """Names that left exactly one company key and appeared under exactly one
+    other, from the companies' ``change_history_of``."""
     key, name = F.col(ROOT.key), ROOT.tracked[0]
     lone = changed.where(key.isNotNull() & F.col(name).isNotNull() & F.col("acao").isin("I", "D"))
     gone, new = F.when(F.col("acao") == "D", key), F.when(F.col("acao") == "I", key)

@@ -13,6 +13,7 @@ BRANCH_CROSSWALK = "branch_crosswalk"
 MESH = "mesh_snapshots"
 BASELINE = "mesh_baseline"
 RUN_REQUESTS = "run_requests"
+ARRIVALS = "registry_arrivals"
 
 CROSSWALKS = {"CNPJ9": ROOT_CROSSWALK, "CNPJ14": BRANCH_CROSSWALK}
 
@@ -45,3 +46,8 @@ def baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, RUN_REQUESTS)
+
+
+def arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry rows with the time at which each was loaded."""
+    return read_table(spark, tables_dir, ARRIVALS)
