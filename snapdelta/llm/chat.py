@@ -27,6 +27,8 @@ class ChatTemplate(NamedTuple):
 
 
 CHAT = ChatTemplate()
+# Stands for a line feed in a role, since a line feed ends the role.
+LINE_FEED = "<|line_feed|>"
 
 
 def escape(text: Column) -> Column:
@@ -54,17 +56,17 @@ def format_chats(
     (whether the turns follow the template's order).
 
     Turns are ordered by number, then role and text; a NULL number comes first.
-    A NULL text or role is empty, and a line feed in a role becomes a space.
+    A NULL text or role is empty.
     Conversations in a wrong order are formatted too. Rows without an id are one
     conversation. Other columns are ignored.
     """
-    role = F.translate(F.coalesce(F.col(role_col), F.lit("")), "\n", " ")
+    role = F.coalesce(F.col(role_col), F.lit(""))
     turn = F.struct(F.col(turn_col).alias("n"), role.alias("role"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     chats = turns.groupBy(F.col(id_col).alias("id")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def segments(t: Column) -> Column:
         parts = [
-            (F.concat(F.lit(template.turn_start), escape(t["role"]), F.lit("\n")), F.lit(False)),
+            (F.concat(F.lit(template.turn_start), F.replace(escape(t["role"]), F.lit("\n"), F.lit(LINE_FEED)), F.lit("\n")), F.lit(False)),
             (escape(t["text"]), t["role"].isin(*template.trained)),
             (F.lit(template.turn_end + "\n"), F.lit(False)),
         ]
@@ -84,7 +86,7 @@ def read_turns(text: Column, template: ChatTemplate = CHAT) -> Column:
 
     def turn(piece: Column) -> Column:
         head = F.substring_index(piece, "\n", 1)
-        role = F.substring(head, F.lit(len(template.turn_start) + 1), F.length(head))
+        role = F.replace(F.substring(head, F.lit(len(template.turn_start) + 1), F.length(head)), F.lit(LINE_FEED), F.lit("\n"))
         return F.struct(unescape(role).alias("role"), unescape(F.substring(piece, F.length(head) + 2, F.length(piece))).alias("text"))
 
     return F.transform(pieces, turn)
