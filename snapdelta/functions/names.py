@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from unicodedata import normalize
+
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -19,7 +20,8 @@ def composed(name: Column) -> Column:
 
     @F.arrow_udf(StringType())
     def nfc(names: pa.Array) -> pa.Array:
-        return pc.utf8_normalize(names, "NFC")
+        # Arrow's own function leaves names decomposed when asked for NFC.
+        return pa.array([None if n is None else normalize("NFC", n) for n in names.to_pylist()], pa.string())
 
     return nfc(name)
 

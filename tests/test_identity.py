@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import unicodedata
 
 from snapdelta.operators.components import smallest_linked
 from snapdelta.plans import corrections, identity, summaries
@@ -51,14 +52,16 @@ def test_renamed_and_rekeyed(spark):
     old = {
         "1": "Padaria São João Ltda", "2": "ALFA BETA GAMA", "3": "TWIN ONE TWO SIX", "4": " ".join(long), "5": "SAME NAME", "6": None, "7": "--",
         "8": "UNO DUE TRE", "9": "COPY OF MANY SHOPS", "10": "COPY OF MANY SHOPS",
+        "11": unicodedata.normalize("NFD", "JURA COMÉRCIO E SERVIÇOS S/A"), "12": unicodedata.normalize("NFD", "Café Água"),
     }
     new = {
         "a": "LTDA, JOÃO SÃO PADARIA", "b": "ALFA BETA DELTA", "c": "TWIN ONE TWO", "d": "TWIN TWO SIX", "e": " ".join(long[5:][::-1]), "f": "SAME NAME",
         "g": None, "h": "--", "i": "uno due tre quattro", "j": "COPY OF MANY SHOPS LTDA",
+        "k": "BENANHAÁ COMÉRCIO E SERVIÇOS S/A", "l": "CAFÉ ÁGUA",
     }
     found = identity.renamed_and_rekeyed_of(
         identity.change_history_of(copies(spark, {"20250301": old, "20250308": new}), identity.ROOT))
-    assert {(r.old_key, r.new_key): round(r.likeness, 3) for r in found.collect()} == {("1", "a"): 1.0, ("4", "e"): 0.875, ("8", "i"): 0.75}
+    assert {(r.old_key, r.new_key): round(r.likeness, 3) for r in found.collect()} == {("1", "a"): 1.0, ("4", "e"): 0.875, ("8", "i"): 0.75, ("12", "l"): 1.0}
 
 
 def test_renamed_pairs_equal_a_plain_search(spark):
