@@ -12,8 +12,9 @@ sets are one set from the start.
 
 The boundary between small and large is the size that gives the least total
 work, from the sizes of all sets. Sets that may be similar are gathered in
-clusters and compared exactly there, large clusters block by block. Only one
-link per set and comparison leaves a task, never all pairs of a group.
+clusters and compared exactly there, large clusters block by block. Sets already
+linked through one set of their cluster are not compared with each other again.
+Only one link per set and comparison leaves a task, never all pairs of a group.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdelta.llm.components import connected_components
@@ -37,7 +38,7 @@ SHINGLE = 5
 COMMON_SHINGLES = 200_000
 #: Longer inverted lists tie their sets into one cluster instead of listing pairs.
 PAIRED_LIST = 48
-#: A larger cluster is cut into blocks of about so many sets or shingles, and each two blocks are compared.
+#: A larger cluster is cut into blocks of about so many sets or shingles.
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 2_000_000
 #: No set beyond this size is worth listing by subsets.
@@ -188,53 +189,101 @@ def _candidate_links(leaders: DataFrame) -> DataFrame:
     return large.unionByName(keys.join(first, "key").select(F.col("id").alias("a"), "b"))
 
 
-def _similar_in_block(table: pa.Table) -> pa.Table:
-    """Compare all sets of a block, or of two blocks, and link each to the smallest it reaches."""
+def _reach(table: pa.Table, settled: np.ndarray) -> np.ndarray:
+    """Smallest id that each set of ``table`` reaches through similar sets there.
+
+    ``settled`` marks sets that are known to reach each other."""
     ids = table.column("id").to_numpy()
-    order = np.argsort(ids, kind="stable")
-    sets = [np.frombuffer(table.column("shingles")[int(i)].as_buffer(), dtype=np.uint64) for i in order]
-    ids, n = ids[order], np.array([len(s) for s in sets])
+    sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in table.column("shingles")]
+    n = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), n)
-    values, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = count[column] > 1
     column, owner = (np.cumsum(count > 1) - 1)[column[shared]], owner[shared]
     by = np.argsort(column, kind="stable")
     column, owner = column[by], owner[by]
-    overlap = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    free = np.flatnonzero(~settled)
+    overlap = np.zeros((len(free), len(sets)), dtype=np.float32)
     width = 4096
     for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, [low, low + width])
         has = np.zeros((len(sets), width), dtype=np.float32)
         has[owner[a:b], column[a:b] - low] = 1
-        overlap += has @ has.T
-    linked = 7 * overlap >= 3 * (n[:, None] + n[None, :])
+        overlap += has[free] @ has.T
+    linked = settled[:, None] & settled[None, :]
+    linked[free] = 7 * overlap >= 3 * (n[free, None] + n[None, :])
+    linked[:, free] = linked[free].T
     np.fill_diagonal(linked, True)
+    order = np.argsort(ids, kind="stable")
+    linked = linked[np.ix_(order, order)]
     label, before = np.arange(len(sets)), None
     while before is None or (label != before).any():
         before = label
         label = np.where(linked, label[None, :], len(sets)).min(axis=1)
         label = label[label]
-    return pa.table({"a": ids, "b": ids[label]})
+    reached = np.empty_like(ids)
+    reached[order] = ids[order][label]
+    return reached
+
+
+def _compare_block(table: pa.Table) -> pa.Table:
+    """Compare the sets of one block. Those that reach the cluster's pivot, which is in every block, are settled."""
+    reached = _reach(table, np.zeros(len(table), dtype=bool))
+    ids = table.column("id").to_numpy()
+    settled = reached == reached[np.flatnonzero(ids == table.column("pivot")[0].as_py())[0]]
+    return table.drop_columns(["pivot"]).append_column("reached", pa.array(reached)).append_column("settled", pa.array(settled))
+
+
+def _compare_blocks(table: pa.Table) -> pa.Table:
+    """Compare two blocks of a cluster, at least one of which holds sets that are not settled."""
+    return pa.table({"a": table.column("id"), "b": _reach(table, table.column("settled").to_numpy())})
 
 
 def _shingle_sets(batch: pa.RecordBatch):
     sets = [s.tobytes() for s in _sets(batch.column(1))]
-    yield [batch.column(0), batch.column(2), batch.column(3), pa.array(sets, pa.binary())]
+    yield [batch.column(0), *batch.columns[2:], pa.array(sets, pa.binary())]
+
+
+def _blocks(sets: Column, shingles: Column) -> Column:
+    return F.greatest(F.ceil(sets / F.lit(BLOCK_SETS)), F.ceil(shingles / F.lit(BLOCK_SHINGLES)))
+
+
+def _numbers(end: Column) -> Column:
+    """0, 1, ... up to but without ``end``, which is at least 1."""
+    return F.sequence(F.lit(0).cast("bigint"), end - 1)
 
 
 def _links(docs: DataFrame, clusters: DataFrame, classes: DataFrame) -> DataFrame:
-    """Exact links inside each cluster: every set with the smallest one it reaches there."""
+    """Exact links inside each cluster: every set with the smallest one it reaches there.
+
+    First each block is compared together with one set of the cluster, its pivot.
+    Most near copies reach it and are settled: they need no comparison with each
+    other any more. Only the other sets still meet all blocks."""
     sized = clusters.join(classes.select(F.col("leader").alias("node"), "n"), "node")
-    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_SETS)), F.ceil(F.sum("n") / F.lit(BLOCK_SHINGLES)))
-    sizes = sized.groupBy("component").agg(blocks.alias("blocks"))
-    members = clusters.join(sizes, "component").select(F.col("node").alias("id"), "component", "blocks")
-    sets = map_batches(docs.join(members.hint("merge"), "id").select("id", "text", "component", "blocks"),
-                       "id bigint, component bigint, blocks bigint, shingles binary", _shingle_sets)
+    sizes = sized.groupBy("component").agg(
+        _blocks(F.count(F.lit(1)), F.sum("n")).alias("blocks"), F.min_by("node", F.xxhash64("node")).alias("pivot"))
+    members = clusters.join(sizes, "component").select(F.col("node").alias("id"), "component", "blocks", "pivot")
+    sets = map_batches(docs.join(members.hint("merge"), "id").select("id", "text", "component", "blocks", "pivot"),
+                       "id bigint, component bigint, blocks bigint, pivot bigint, shingles binary", _shingle_sets)
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
-    blocks = sets.select("id", "component", "shingles", own.alias("own"), other)
-    pair = F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-    return blocks.select("id", "shingles", "component", *pair).groupBy("component", "low", "high").applyInArrow(_similar_in_block, "a bigint, b bigint")
+    placed = sets.withColumn("own", own).withColumn("block", F.explode(F.when(F.col("id") == F.col("pivot"), _numbers(F.col("blocks"))).otherwise(F.array("own"))))
+    columns = "id bigint, component bigint, blocks bigint, shingles binary, own bigint, block bigint"
+    compared = stored(placed.groupBy("component", "block").applyInArrow(_compare_block, f"{columns}, reached bigint, settled boolean"), "blocks")
+
+    n = F.length("shingles") / 8
+    left = compared.where("blocks > 1 AND own = block")
+    open_ = left.groupBy("component", "blocks").agg(
+        *[_blocks(F.count_if(c), F.sum(F.when(c, n).otherwise(0))).alias(name) for name, c in (("free", ~F.col("settled")), ("fixed", F.col("settled")))]
+    ).where("free > 0")
+    # Joined by block, so that a large cluster is spread over the tasks.
+    open_ = open_.select("component", "free", "fixed", F.explode(_numbers(F.col("blocks"))).alias("block"))
+    spread = F.xxhash64("id", F.lit(1))
+    place = F.when(F.col("settled"), F.col("free") + F.pmod(spread, F.col("fixed"))).otherwise(F.pmod(spread, F.col("free")))
+    others = _numbers(F.when(F.col("settled"), F.col("free")).otherwise(F.col("free") + F.col("fixed")))
+    met = left.join(open_, ["component", "block"]).withColumn("place", place).withColumn("other", F.explode(others)).where("place != other")
+    pair = F.least("place", "other").alias("low"), F.greatest("place", "other").alias("high")
+    rest = met.select("id", "shingles", "settled", "component", *pair).groupBy("component", "low", "high").applyInArrow(_compare_blocks, "a bigint, b bigint")
+    return compared.select(F.col("id").alias("a"), F.col("reached").alias("b")).unionByName(rest)
 
 
 def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

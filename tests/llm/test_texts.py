@@ -73,8 +73,9 @@ def by_id(df):
     return found
 
 
-@pytest.mark.parametrize("block_shingles", [similar.BLOCK_SHINGLES, 3000])
-def test_similar_groups_match_all_pairs(docs, empty, monkeypatch, block_shingles):
+@pytest.mark.parametrize("block_sets, block_shingles", [(similar.BLOCK_SETS, similar.BLOCK_SHINGLES), (similar.BLOCK_SETS, 3000), (3, similar.BLOCK_SHINGLES)])
+def test_similar_groups_match_all_pairs(docs, empty, monkeypatch, block_sets, block_shingles):
+    monkeypatch.setattr(similar, "BLOCK_SETS", block_sets)
     monkeypatch.setattr(similar, "BLOCK_SHINGLES", block_shingles)
     sets = {}
     for i, text in TEXTS:
@@ -91,6 +92,15 @@ def test_similar_groups_match_all_pairs(docs, empty, monkeypatch, block_shingles
     assert group_similar(empty).count() == 0
 
 
+def test_chain_of_similar_texts_is_one_group_in_blocks_of_any_size(spark, monkeypatch):
+    words = [f"w{i}" for i in range(900)]
+    texts = [" ".join(words[10 * k : 10 * k + 150]) for k in range(70)]  # only close neighbours are similar
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(100 + k, t + f" end{k}") for k, t in enumerate(texts[:1] * 30)], "doc_id bigint, text string")
+    for size in (2, 7, 1024):
+        monkeypatch.setattr(similar, "BLOCK_SETS", size)
+        assert {r["component_id"] for r in group_similar(docs).collect()} == {0}
+
+
 def test_boundary_follows_the_cost():
     assert small_boundary({}) == 0
     assert 3 <= small_boundary({n: 10 for n in range(1, 33)}) <= 8
