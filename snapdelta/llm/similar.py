@@ -8,7 +8,9 @@ sets are one set from the start.
   right size is the same as being similar enough, so no other test is needed.
 - Large sets are found through inverted lists. Two similar sets share a shingle
   among the rarest quarter of each, so only those shingles are listed. The
-  number of shared ones rules out most other pairs.
+  number of shared ones rules out most other pairs. Each set lists a few more, so
+  that it can do without its longest lists unless it has many of them: a passage
+  found in many unlike texts ties none of them together.
 
 The boundary between small and large is the size that gives the least total
 work, from the sizes of all sets. Sets that may be similar are gathered in
@@ -25,7 +27,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdelta.llm.components import connected_components
@@ -55,8 +57,8 @@ def _partner_sizes(n: int) -> range:
 
 
 def _listed(n: int) -> int:
-    """How many of its rarest shingles a set of ``n`` must list."""
-    return n - -(-3 * n // 4) + 1
+    """How many of its rarest shingles a set of ``n`` must list, and ``n // 16`` more to spare."""
+    return n - -(-3 * n // 4) + 1 + n // 16
 
 
 def _subset_cost(n: int) -> int:
@@ -179,10 +181,20 @@ def _candidates(batches):
 def _candidate_links(leaders: DataFrame) -> DataFrame:
     """Pairs of sets (by document id) that may be similar."""
     rare = leaders.select(F.explode("rare").alias("key"), "n", "id")
-    lists = rare.repartition("key").sortWithinPartitions("key", "n", "id")
-    pairs = lists.mapInArrow(_candidates, "a bigint, b bigint, na bigint, nb bigint").groupBy("a", "b", "na", "nb").agg(F.count(F.lit(1)).alias("shared"))
-    # A set can miss at most its size less the overlap that similarity needs.
-    enough = "na = 0 OR shared >= (3 * (na + nb) + 6) div 7 + 1 + least(na div 4 - na, nb div 4 - nb)"
+    order = ["key", "n", "id"]
+    lists = rare.repartition("key").sortWithinPartitions(*order).withColumn("long", F.count(F.lit(1)).over(Window.partitionBy("key")) > PAIRED_LIST)
+    # Similar sets share more listed shingles than either has to spare. So a set with
+    # no more long lists than that meets all its partners in short ones.
+    spare = "({0} - {0} div 4) div 16"
+    long = lists.where("long").select(*order)
+    crowded = long.groupBy("id", "n").agg(F.count(F.lit(1)).alias("lists")).where(f"lists > {spare.format('n')}").select("id")
+    long = long.join(crowded, "id", "left_semi").select(*order).repartition("key").sortWithinPartitions(*order)
+    found = [rows.mapInArrow(_candidates, "a bigint, b bigint, na bigint, nb bigint") for rows in (lists.where("NOT long").select(*order), long)]
+    pairs = found[0].unionByName(found[1]).groupBy("a", "b", "na", "nb").agg(F.count(F.lit(1)).alias("shared"))
+    # A set can miss at most its size less the overlap that similarity needs, and what it has to spare.
+    missed = "{0} div 4 - {0} + {0} div 16"
+    enough = (f"na = 0 OR shared >= (3 * (na + nb) + 6) div 7 + 1 + least({missed.format('na')}, {missed.format('nb')})"
+              f" - greatest({spare.format('na')}, {spare.format('nb')})")
     large = pairs.where(enough).select("a", "b")
     keys = leaders.select(F.explode("subsets").alias("key"), "id")
     first = keys.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last")).where(F.col("b") < F.col("last"))

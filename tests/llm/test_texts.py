@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,11 @@ from snapdelta.llm.languages import identify_language, language_dictionaries
 from snapdelta.llm.lines import drop_repeated_lines
 from snapdelta.llm.quality import grade_documents, train_grades
 from snapdelta.llm.repeats import drop_repeated_passages
-from snapdelta.llm.similar import _candidates, group_similar, small_boundary
+from snapdelta.llm.similar import _candidate_links, _candidates, _describe, group_similar, small_boundary
 from snapdelta.session import fresh_dir
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
+NO_COMMON = SimpleNamespace(value=(np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)))
 ALNUM = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
@@ -101,6 +103,17 @@ def test_chain_of_similar_texts_is_one_group_in_blocks_of_any_size(spark, monkey
         assert {r["component_id"] for r in group_similar(docs).collect()} == {0}
 
 
+def test_a_common_passage_does_not_tie_unlike_texts(spark):
+    """Made-up texts of words of their own around one passage; 60 near copies of the first are still found."""
+    passage = " ".join(f"common{k}" for k in range(8))
+    texts = [" ".join([*(f"a{i}x{k}" for k in range(150)), passage, *(f"b{i}x{k}" for k in range(150))]) for i in range(60)]
+    texts += [f"{texts[0]} end{i}" for i in range(60)]
+    rows = [(i, *(c[0].as_py() for c in next(_describe(NO_COMMON, 0)(pa.record_batch([pa.array([i]), pa.array([t])], names=["id", "text"])))[1:])) for i, t in enumerate(texts)]
+    leaders = spark.createDataFrame(rows, "id bigint, n bigint, name bigint, subsets array<bigint>, rare array<bigint>")
+    tied = {r["node"] for r in connected_components(_candidate_links(leaders)).collect()}
+    assert tied == {0, *range(60, 120)}
+
+
 def test_boundary_follows_the_cost():
     assert small_boundary({}) == 0
     assert 3 <= small_boundary({n: 10 for n in range(1, 33)}) <= 8
