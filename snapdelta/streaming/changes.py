@@ -1,82 +1,69 @@
 """Publishing companies' changes while a snapshot is still landing.
 
-Each company's images, one per date, are kept as keyed state. A batch of landed
-rows updates them and sends out only what it changes: new changes, replacements,
+Each company's images, one per date, are stored by batch. A batch of landed
+rows adds to them and sends out only what it changes: new changes, replacements,
 and withdrawals of changes that late rows have made wrong. The published changes
-therefore depend on the rows alone, not on their order.
+therefore depend on the rows alone, not on their order. Only companies with rows
+in the batch are compared, each over all its dates.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from snapdelta.entities import MESH_ROOT
+from snapdelta.functions.compare import any_differs, nulls_last_struct
+from snapdelta.operators.dedup import dedup_by_key
 from snapdelta.streaming.ingest import landing_stream
 
 DATE, KEY = "data", MESH_ROOT.key
 VALUES = MESH_ROOT.values
-TRACKED = len(MESH_ROOT.tracked)
+IMAGES = f"{DATE} int, {KEY} string, " + ", ".join(f"{c} string" for c in VALUES)
 SCHEMA = f"{DATE} int, {KEY} string, acao string, previous_date int, " + ", ".join(f"{c} string" for c in VALUES)
 COLUMNS = [DATE, KEY, "acao", "previous_date", *VALUES]
 
-Image = list[str | None]
 
+def _change(image: Column, before: Column, start_date: int) -> Column:
+    """What an image after ``start_date`` changes: action, date of the image before, and values; NULL if nothing.
 
-def _smallest_images(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep one row per company and date of each batch, so that a company with very many rows sends few on."""
-    for rows in batches:
-        yield rows.sort_values(VALUES, na_position="last").drop_duplicates([DATE, KEY])
+    A first image is an insert (``I``). A later one is a change (``A``) if a tracked
+    value differs from the image before; NULL differs from nothing."""
+    def change(action: str, date: Column) -> Column:
+        return F.struct(F.lit(action).alias("acao"), date.cast("int").alias("previous_date"), *[image[c].alias(c) for c in VALUES])
 
+    differs = any_differs([(image[c], before["image"][c]) for c in MESH_ROOT.tracked])
+    later = image.isNotNull() & (F.col(DATE) > start_date)
+    return F.when(later & before.isNull(), change("I", F.lit(None))).when(later & differs, change("A", before[DATE]))
 
-def _nulls_last(image: Image) -> list[tuple[bool, str]]:
-    return [(value is None, value or "") for value in image]
 
+def changes_of_batch(images: DataFrame, number: int, start_date: int) -> DataFrame:
+    """What batch ``number`` changes, from the images of all batches up to it. A row
+    without ``acao`` withdraws the change that was published for its company and date."""
+    touched = images.where(F.col("batch") == number).select(KEY).distinct()
+    image, known = nulls_last_struct(VALUES), F.col("batch") < number
+    dated = images.where(F.col("batch") <= number).join(touched, KEY, "left_semi").groupBy(KEY, DATE).agg(
+        F.min(image).alias("now"), F.min(F.when(known, image)).alias("was"))
+    earlier = Window.partitionBy(KEY).orderBy(DATE).rowsBetween(Window.unboundedPreceding, -1)
 
-def company_changes(images: dict[int, Image], start_date: int) -> dict[int, tuple]:
-    """The changes of one company after ``start_date``, by date: action, date of the image before, and values.
+    def change(side: str) -> Column:
+        return _change(F.col(side), F.col(f"{side}_before"), start_date)
+
+    def before(side: str) -> Column:
+        return F.last(F.when(F.col(side).isNotNull(), F.struct(DATE, F.col(side).alias("image"))), ignorenulls=True).over(earlier)
+
+    followed = dated.withColumns({"now_before": before("now"), "was_before": before("was")})
+    news = followed.select(DATE, KEY, change("now").alias("right"), change("was").alias("published"))
+    return news.where(~F.col("right").eqNullSafe(F.col("published"))).select(DATE, KEY, "right.*")
 
-    A first image is an insert (``I``). A later one is a change (``A``) if a tracked
-    value differs from the image before; NULL differs from nothing."""
-    found, before = {}, None
-    for date in sorted(images):
-        new, old = images[date], images.get(before)
-        if date > start_date:
-            if old is None:
-                found[date] = ("I", None, *new)
-            elif any(a is not None and b is not None and a != b for a, b in zip(new[:TRACKED], old[:TRACKED])):
-                found[date] = ("A", before, *new)
-        before = date
-    return found
-
-
-def publish_changes(rows: DataFrame, start_date: int) -> DataFrame:
-    """A stream of changes from a stream of published rows. A row without ``acao``
-    withdraws the change that was published for its company and date."""
-
-    def follow(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        images = {int(d): image for d, image in json.loads(state.get[0]).items()} if state.exists else {}
-        published = company_changes(images, start_date)
-        for batch in batches:
-            for date, *values in batch[[DATE, *VALUES]].itertuples(index=False):
-                image = [None if pd.isna(v) else v for v in values]
-                if date not in images or _nulls_last(image) < _nulls_last(images[date]):
-                    images[int(date)] = image
-        state.update((json.dumps(images),))
-        right = company_changes(images, start_date)
-        withdrawn = (None,) * (2 + len(VALUES))
-        news = [(d, key[0], *right.get(d, withdrawn)) for d in sorted(published.keys() | right.keys()) if published.get(d) != right.get(d)]
-        yield pd.DataFrame(news, columns=COLUMNS, dtype=object)
 
+def publish_changes(rows: DataFrame, number: int, start_date: int, images_dir: str, changes_dir: str) -> None:
+    """Store the images of a batch of published rows, then write what they change."""
     used = rows.where(F.col(KEY).isNotNull() & (F.col(DATE) >= start_date)).select(DATE, KEY, *VALUES)
-    return used.mapInPandas(_smallest_images, used.schema).groupBy(KEY).applyInPandasWithState(
-        follow, SCHEMA, "images string", "update", GroupStateTimeout.NoTimeout)
+    dedup_by_key(used, [DATE, KEY], VALUES).write.mode("overwrite").parquet(f"{images_dir}/batch={number}")
+    images = rows.sparkSession.read.schema(f"{IMAGES}, batch bigint").parquet(images_dir)
+    changes_of_batch(images, number, start_date).write.mode("overwrite").parquet(f"{changes_dir}/batch={number}")
 
 
 def start_change_stream(
@@ -87,12 +74,13 @@ def start_change_stream(
 
     The rows of ``baseline_dir`` dated ``start_date`` are the state to start from;
     landed rows up to that date are ignored. Each batch writes a folder of its own,
-    so a batch repeated after a failure replaces what it wrote before.
+    so a batch repeated after a failure replaces what it wrote before. The images
+    are kept beside the checkpoint's own files.
     """
     start = landing_stream(spark, baseline_dir).where(F.col(DATE) == start_date)
     landed = landing_stream(spark, landing_dir, files_per_batch=files_per_batch).where(F.col(DATE) > start_date)
-    writer = publish_changes(start.unionByName(landed), start_date).writeStream.outputMode("update").foreachBatch(
-        lambda batch, number: batch.write.mode("overwrite").parquet(f"{changes_dir}/batch={number}")
+    writer = start.unionByName(landed).writeStream.foreachBatch(
+        lambda batch, number: publish_changes(batch, number, start_date, f"{checkpoint_dir}/images", changes_dir)
     ).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from snapdelta.session import fresh_dir
-from snapdelta.streaming.changes import read_changes, start_change_stream
+from snapdelta.streaming.changes import changes_of_batch, read_changes, start_change_stream
 from snapdelta.streaming.ingest import MESH_SCHEMA
 from tests.helpers import normalise
 
@@ -37,3 +37,13 @@ def test_changes_are_published_early_and_corrected(spark):
     ]
     assert run() == normalise(second)
     assert run() == normalise(second)
+
+
+def test_a_batch_is_compared_without_python_per_company(spark):
+    rows = [(1, "kept", "A", 0), (2, "kept", "B", 0), (2, "kept", "A", 1), (2, "other", "A", 0), (3, "new", "A", 1), (3, "new", "A", 2)]
+    images = spark.createDataFrame(rows, "data int, cnpj_raiz string, razao_social string, batch bigint")
+    images = images.withColumns({c: F.lit(None).cast("string") for c in ("id_chave_cliente", "status_cnpj")}).localCheckpoint()
+    news = changes_of_batch(images, 1, 1)
+    # The change of "kept" is withdrawn; batch 2 is not looked at yet.
+    assert normalise(news.collect()) == normalise([(2, "kept", None, None, None, None, None), (3, "new", "I", None, "A", None, None)])
+    assert "Python" not in news._jdf.queryExecution().toString() and "Pandas" not in news._jdf.queryExecution().toString()
