@@ -293,3 +293,12 @@ def test_checked_rows_split_the_input_exactly(spark):
     assert n_clean + n_bad == snaps.count()
     assert n_bad > 0 and spark.read.parquet(quarantine).where("reason IS NULL").count() == 0
     assert spark.read.parquet(clean).where("reason IS NOT NULL").count() == 0
+
+
+def test_text_is_written_in_files_of_bounded_length(spark):
+    rows = spark.range(0, 10, 1, 1).select(F.col("id").cast("string"), F.lit("two\nlines").alias("name"))
+    path = fresh_dir(spark, "bounded")
+    write_text_table(rows, path, rows_per_file=4)
+    back = read_text_table(spark, path)
+    assert len(back.inputFiles()) == 3
+    assert normalise(back.collect()) == normalise(rows.collect())
