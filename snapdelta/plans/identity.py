@@ -4,10 +4,11 @@ look removed and new, and companies that go on under another key."""
 from __future__ import annotations
 
 import logging
+from itertools import combinations
 from statistics import median
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapdelta.entities import ROOT
@@ -23,6 +24,9 @@ DATE = "anomesdia"
 NAME = ROOT.tracked[0]
 # Share of common words from which two names count as one company's.
 LIKENESS = 0.75
+# Names of more words are compared in pairs.
+SHORT_NAME = 8
+DATES = ("snapshot_date", "previous_date")
 
 log = logging.getLogger(__name__)
 
@@ -98,21 +102,86 @@ def company_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _word_pairs(classes: DataFrame) -> DataFrame:
-    """Add ``pair``: hashes of pairs of a name's rarest words, one row each.
+    """Replace ``words`` by ``pair``: hashes of pairs of a name's rarest words, one row each.
 
     Different names that are alike share three words or more. With words in one
     order, their first two common words are among the first
     ``size - ceil(LIKENESS * size) + 2`` of either name, so both have that pair.
     """
-    words = classes.where(F.size("words") > 2).withColumn("word", F.explode("words"))
+    own = [c for c in classes.columns if c != "words"]
+    words = classes.select(*own, F.explode("words").alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     rarest = F.sort_array(F.collect_list(F.struct("n", "word")))
-    size = F.size("words")
+    size = F.col("size")
     kept = F.slice(F.col("rarest"), F.lit(1), (size - F.ceil(size * LIKENESS) + 2).cast("int"))
-    ranked = words.join(counts, "word").groupBy(*classes.columns).agg(rarest.alias("rarest")).withColumn("rarest", kept)
+    ranked = words.join(counts, "word").groupBy(*own).agg(rarest.alias("rarest")).withColumn("rarest", kept)
     pairs = F.flatten(F.transform("rarest", lambda x, i: F.transform(
         F.slice("rarest", i + 2, F.size("rarest")), lambda y: F.xxhash64(x["word"], y["word"]))))
-    return ranked.select(*classes.columns, F.explode(pairs).alias("pair"))
+    return ranked.select(*own, F.explode(pairs).alias("pair"))
+
+
+def _needed(a: int, b: int) -> int | None:
+    """How many words names of ``a`` and ``b`` words must share to be alike, None if they never are."""
+    return next((n for n in range(1, min(a, b) + 1) if n / (a + b - n) >= LIKENESS), None)
+
+
+def _met(old: Column, new: Column, n_old: Column, n_new: Column) -> Column:
+    """A matching old and new name, as each of the two sees it."""
+    return F.array(
+        F.struct(F.lit(True).alias("is_old"), old.alias("company"), new.alias("other"), n_new.alias("n")),
+        F.struct(F.lit(False).alias("is_old"), new.alias("company"), old.alias("other"), n_old.alias("n")),
+    )
+
+
+def _short_matches(classes: DataFrame) -> DataFrame:
+    """Each company name of up to ``SHORT_NAME`` words with names of the other side that are like it.
+
+    Two such names are alike exactly if they share a set of words of the size
+    that their lengths need. All names with one such set are alike, so a row per
+    name and set, with the number ``n`` of matching companies and the ``other``
+    smallest one, tells whether a name has a single match. Pairs are never listed.
+    """
+    sizes = range(1, SHORT_NAME + 1)
+    places = [(a, b, list(at)) for a in sizes for b in sizes if (n := _needed(a, b)) for at in combinations(range(a), n)]
+    sets = classes.sparkSession.createDataFrame(places, "size int, other_size int, places array<int>")
+    listed = classes.withColumn("size", F.size("words")).join(F.broadcast(sets), "size").withColumn(
+        "shared", F.transform("places", lambda i: F.get("words", i)))
+    sides = None
+    for own, count, is_old in (("old", "n_old", True), ("new", "n_new", False)):
+        lengths = ("size", "other_size") if is_old else ("other_size", "size")
+        side = listed.where(F.col(count) > 0).select(
+            *DATES, "shared", *[F.col(c).alias(name) for c, name in zip(lengths, ("old_size", "new_size"))],
+            F.lit(is_old).alias("is_old"), F.col(own).alias("company"), F.col(count).alias("n"))
+        sides = side if sides is None else sides.unionByName(side)
+    alike = Window.partitionBy(*DATES, "old_size", "new_size", "shared")
+
+    def across(value: str, total) -> Column:
+        """``total`` of a column over the names of the other side."""
+        old, new = (total(F.when(F.col("is_old") == side, F.col(value))).over(alike) for side in (True, False))
+        return F.when(F.col("is_old"), new).otherwise(old)
+
+    found = sides.select(*DATES, "is_old", "company", across("company", F.min).alias("other"), across("n", F.sum).alias("n"))
+    return found.where("n > 0")
+
+
+def _long_matches(classes: DataFrame) -> DataFrame:
+    """The same for pairs with a longer name, which are compared if they share a pair of their rarest words."""
+    long = classes.where(F.size("words") > SHORT_NAME * LIKENESS)
+    # Words are looked up once for each pair of names, not carried along with every word and pair of words.
+    pairs = _word_pairs(long.select(*DATES, F.col("old.key").alias("old_key"), F.col("new.key").alias("new_key"), F.size("words").alias("size"), "words"))
+    old = pairs.where("old_key IS NOT NULL").select(*DATES, "pair", "old_key", F.col("size").alias("old_size"))
+    new = pairs.where("new_key IS NOT NULL").select(*DATES, "pair", "new_key", F.col("size").alias("new_size"))
+    larger, smaller = F.greatest("old_size", "new_size"), F.least("old_size", "new_size")
+    near = old.join(new, [*DATES, "pair"]).where((larger > SHORT_NAME) & (smaller >= larger * LIKENESS)).select(*DATES, "old_key", "new_key").distinct()
+    near = near.join(long.select(*DATES, F.col("old.key").alias("old_key"), "old", "n_old", F.col("words").alias("old_words")), [*DATES, "old_key"])
+    near = near.join(long.select(*DATES, F.col("new.key").alias("new_key"), "new", "n_new", F.col("words").alias("new_words")), [*DATES, "new_key"])
+    alike = near.where(_likeness("old_words", "new_words") >= LIKENESS)
+    return alike.select(*DATES, F.inline(_met(F.col("old"), F.col("new"), F.col("n_old"), F.col("n_new"))))
+
+
+def _likeness(a: str, b: str) -> Column:
+    common = F.size(F.array_intersect(a, b))
+    return common / (F.size(a) + F.size(b) - common)
 
 
 def renamed_and_rekeyed_of(changed: DataFrame) -> DataFrame:
@@ -120,30 +189,28 @@ def renamed_and_rekeyed_of(changed: DataFrame) -> DataFrame:
     if neither is like any other. ``changed`` comes from ``change_history_of``.
 
     Names with the same words are one class with its counts, so many companies of
-    one name never pair up one by one. Other classes are compared only if they
-    share a pair of their rarest words.
+    one name never pair up one by one.
     """
     shared_dir(changed.sparkSession)
-    dates, company = ["snapshot_date", "previous_date"], F.struct(F.col(ROOT.key).alias("key"), F.col(NAME).alias("name"))
+    company = F.struct(F.col(ROOT.key).alias("key"), F.col(NAME).alias("name"))
     lone = changed.where(F.col(ROOT.key).isNotNull() & F.col(NAME).isNotNull() & F.col("acao").isin("I", "D"))
     gone, new = F.col("acao") == "D", F.col("acao") == "I"
-    classes = lone.withColumn("words", name_words(F.col(NAME))).where(F.size("words") > 0).groupBy(*dates, "words").agg(
+    classes = lone.withColumn("words", name_words(F.col(NAME))).where(F.size("words") > 0).groupBy(*DATES, "words").agg(
         F.count_if(gone).alias("n_old"), F.count_if(new).alias("n_new"),
         F.min(F.when(gone, company)).alias("old"), F.min(F.when(new, company)).alias("new"),
     ).checkpoint()
-    same = classes.where("n_old > 0 AND n_new > 0").select(*dates, "n_old", "n_new", "old", "new", F.lit(1.0).alias("likeness"))
-    old = _word_pairs(classes).where("n_old > 0").select(*dates, "pair", "n_old", "old", F.col("words").alias("old_words"))
-    new = _word_pairs(classes).where("n_new > 0").select(*dates, "pair", "n_new", "new", F.col("words").alias("new_words"))
-    common = F.size(F.array_intersect("old_words", "new_words"))
-    near = old.join(new, [*dates, "pair"]).where("old_words != new_words").withColumn(
-        "likeness", common / (F.size("old_words") + F.size("new_words") - common))
-    matches = same.unionByName(near.where(F.col("likeness") >= LIKENESS).select(*same.columns).distinct())
-    one_new = matches.groupBy("snapshot_date", "old").agg(F.sum("n_new").alias("n")).where("n = 1")
-    one_old = matches.groupBy("snapshot_date", "new").agg(F.sum("n_old").alias("n")).where("n = 1")
-    pairs = matches.join(one_new, ["snapshot_date", "old"], "left_semi").join(one_old, ["snapshot_date", "new"], "left_semi")
-    return pairs.where("old.name != new.name").select(
-        *dates, F.col("old.key").alias("old_key"), F.col("new.key").alias("new_key"),
-        F.col("old.name").alias("old_name"), F.col("new.name").alias("new_name"), "likeness",
+    # Long names with equal words are one class and need no comparison.
+    same = classes.where((F.size("words") > SHORT_NAME) & (F.col("n_old") > 0) & (F.col("n_new") > 0)).select(
+        *DATES, F.inline(_met(F.col("old"), F.col("new"), F.col("n_old"), F.col("n_new"))))
+    matches = _short_matches(classes).unionByName(same).unionByName(_long_matches(classes))
+    single = matches.groupBy(*DATES, "is_old", "company").agg(
+        F.max("n").alias("n"), F.min("other").alias("other"), F.max("other").alias("last")).where("n = 1 AND other = last")
+    old, new = (F.when(F.col("is_old") == side, F.col("company")).otherwise(F.col("other")) for side in (True, False))
+    # A pair stands if each of the two has only the other.
+    pairs = single.select(*DATES, old.alias("old"), new.alias("new")).groupBy(*DATES, "old", "new").count().where("count = 2 AND old.name != new.name")
+    return pairs.withColumn("old_words", name_words(F.col("old.name"))).withColumn("new_words", name_words(F.col("new.name"))).select(
+        *DATES, F.col("old.key").alias("old_key"), F.col("new.key").alias("new_key"),
+        F.col("old.name").alias("old_name"), F.col("new.name").alias("new_name"), _likeness("old_words", "new_words").alias("likeness"),
     )
 
 

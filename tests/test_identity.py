@@ -75,6 +75,18 @@ def test_renamed_pairs_equal_a_plain_search(spark):
     assert {(r.old_key, r.new_key) for r in identity.renamed_and_rekeyed_of(changed).collect()} == lone
 
 
+def test_many_alike_names_are_not_listed_in_pairs(spark):
+    """300 names on each side that all match: each is listed by its few sets of words, not with 300 others."""
+    common = "one two three four five six"
+    rows = [([*common.split(), f"{side}{i}"], int(side == "x"), int(side == "y"), (f"{side}{i}", f"{common} {side}{i}")) for side in "xy" for i in range(300)]
+    company = "struct<key: string, name: string>"
+    classes = spark.createDataFrame(
+        [(2, 1, sorted(words), old, new, who if old else None, who if new else None) for words, old, new, who in rows],
+        f"snapshot_date int, previous_date int, words array<string>, n_old bigint, n_new bigint, old {company}, new {company}")
+    found = identity._short_matches(classes).collect()
+    assert len(found) == 600 and {r.n for r in found} == {300}
+
+
 def test_estimated_changes_stay_within_their_error(spark):
     """Far more keys than a sketch has entries: 300,000, then 20,000 fewer and 50,000 others; the last date only loses keys."""
     keys = spark.range(350_000).selectExpr("cast(id as string) AS num_cpfcnpj", "id")
