@@ -2,6 +2,7 @@
 multi-request run against running each request on its own."""
 
 import pytest
+from pyspark.sql import functions as F
 from snapdelta.entities import registry_entity
 from snapdelta.operators.catalog import resolve_pair
 from snapdelta.plans import feeds
@@ -52,6 +53,23 @@ def test_multi_entity_run_equals_single_runs(spark, scale):
     assert got.select("request_id").distinct().count() == len({r["request_id"] for r in report})
 
 
+def test_no_task_aggregates_many_rows_of_all_requests(spark, monkeypatch):
+    """One file with 4,000 rows, half of them of one company: they are dealt out before they are sorted, and the feed stays the same."""
+    rows = spark.range(4000).coalesce(1).selectExpr(
+        "if(id % 4 < 2, '20250301', '20250308') AS anomesdia", "if(id % 2 = 0, '000000000', cast(id div 4 AS string)) AS num_cpfcnpj",
+        "'0001' AS filial", "concat('NAME ', id) AS des_nome_cliente_razao_social", "'x' AS des_cpfcnpj_status")
+    request = [{"request_id": 1, "base": "CNPJ9", "type_process": "delta", "last_date": 20250308, "prev_date": 20250301}]
+    dealt, feed = [], []
+    pair = feeds.pair_tagged
+    monkeypatch.setattr(feeds, "pair_tagged", lambda tagged, *a: dealt.append(tagged) or pair(tagged, *a))
+    for limit in (100_000, 500):
+        monkeypatch.setattr(feeds, "TASK_ROWS", limit)
+        feed.append(normalise(feeds._requested_rows(rows, request, {"CNPJ9": registry_entity("CNPJ9")}, "anomesdia").collect()))
+    largest = [tagged.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] for tagged in dealt]
+    assert feed[0] == feed[1] and feed[0]
+    assert largest[0] == 4000 and largest[1] < 700
+
+
 def test_multi_entity_run_skips_rejected_requests(spark):
     folder = data_dir("sf0.01")
     report = {r["request_id"]: r["outcome"] for r in feeds.resolve_snapshot_pairs(spark, folder).collect()}
