@@ -17,6 +17,9 @@ work, from the sizes of all sets. Sets that may be similar are gathered in
 clusters and compared exactly there, large clusters block by block. Sets already
 linked through one set of their cluster are not compared with each other again.
 Only one link per set and comparison leaves a task, never all pairs of a group.
+
+Texts are read again for each step rather than stored as shingles, which take
+more room than the texts. Only texts that a step needs are shuffled for it.
 """
 
 from __future__ import annotations
@@ -45,6 +48,8 @@ BLOCK_SETS = 1024
 BLOCK_SHINGLES = 2_000_000
 #: No set beyond this size is worth listing by subsets.
 LARGEST_SMALL = 16
+#: Size of the bitmap that tells most other ids from those of a group, 2 MB for any corpus.
+ID_BITS = 1 << 24
 
 
 def _needed(a: int, b: int) -> int:
@@ -146,7 +151,8 @@ def _describe(common, boundary: int):
 
 def _candidates(batches):
     """From (key, n, id) rows sorted by key and size: pairs of short lists, and
-    for long lists a chain through all sets that are close enough in size."""
+    for long lists a chain through all sets that are close enough in size.
+    Subset keys have size 0 and are chained too: sharing one is enough."""
     names, rest, chained = ["a", "b", "na", "nb"], None, None
 
     def emit(key, n, ids, chain):
@@ -154,6 +160,7 @@ def _candidates(batches):
             return
         run = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]]))
         long = np.repeat((np.diff(run) > PAIRED_LIST) | (key[run[:-1]] == chain), np.diff(run)) if chain is not None else np.repeat(np.diff(run) > PAIRED_LIST, np.diff(run))
+        long |= n == 0
         for d in range(1, min(PAIRED_LIST, len(key))):
             i = np.flatnonzero((key[d:] == key[:-d]) & (4 * n[:-d] >= 3 * n[d:]) & (~long[:-d] if d > 1 else True))
             if not len(i) and d > 1 and not (key[d:] == key[:-d]).any():
@@ -180,9 +187,11 @@ def _candidates(batches):
 
 def _candidate_links(leaders: DataFrame) -> DataFrame:
     """Pairs of sets (by document id) that may be similar."""
-    rare = leaders.select(F.explode("rare").alias("key"), "n", "id")
+    kinds = F.array(F.struct(F.lit(0).cast("bigint").alias("n"), F.col("subsets").alias("keys")), F.struct("n", F.col("rare").alias("keys")))
+    listed = leaders.select("id", F.inline(kinds)).select(F.explode("keys").alias("key"), "n", "id")
     order = ["key", "n", "id"]
-    lists = rare.repartition("key").sortWithinPartitions(*order).withColumn("long", F.count(F.lit(1)).over(Window.partitionBy("key")) > PAIRED_LIST)
+    many = F.count(F.lit(1)).over(Window.partitionBy("key")) > PAIRED_LIST
+    lists = listed.repartition("key").sortWithinPartitions(*order).withColumn("long", many & (F.col("n") > 0))
     # Similar sets share more listed shingles than either has to spare. So a set with
     # no more long lists than that meets all its partners in short ones.
     spare = "({0} - {0} div 4) div 16"
@@ -195,10 +204,7 @@ def _candidate_links(leaders: DataFrame) -> DataFrame:
     missed = "{0} div 4 - {0} + {0} div 16"
     enough = (f"na = 0 OR shared >= (3 * (na + nb) + 6) div 7 + 1 + least({missed.format('na')}, {missed.format('nb')})"
               f" - greatest({spare.format('na')}, {spare.format('nb')})")
-    large = pairs.where(enough).select("a", "b")
-    keys = leaders.select(F.explode("subsets").alias("key"), "id")
-    first = keys.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last")).where(F.col("b") < F.col("last"))
-    return large.unionByName(keys.join(first, "key").select(F.col("id").alias("a"), "b"))
+    return pairs.where(enough).select("a", "b")
 
 
 def _reach(table: pa.Table, settled: np.ndarray) -> np.ndarray:
@@ -243,6 +249,8 @@ def _compare_block(table: pa.Table) -> pa.Table:
     reached = _reach(table, np.zeros(len(table), dtype=bool))
     ids = table.column("id").to_numpy()
     settled = reached == reached[np.flatnonzero(ids == table.column("pivot")[0].as_py())[0]]
+    if table.column("blocks")[0].as_py() == 1:  # no other block needs these sets
+        table = table.set_column(table.column_names.index("shingles"), "shingles", pa.nulls(len(table), pa.binary()))
     return table.drop_columns(["pivot"]).append_column("reached", pa.array(reached)).append_column("settled", pa.array(settled))
 
 
@@ -256,6 +264,19 @@ def _shingle_sets(batch: pa.RecordBatch):
     yield [batch.column(0), *batch.columns[2:], pa.array(sets, pa.binary())]
 
 
+def _split(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` that may be in ``ids``, with few others among them, and those that are surely not.
+
+    Nothing is shuffled but one bitmap of hashed ids. Rows without an id are left out."""
+    place = F.pmod(F.xxhash64("id"), F.lit(ID_BITS))
+    bucket, position = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmaps = ids.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(position).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
+    tested = docs.where("id IS NOT NULL").withColumn("bucket", bucket).join(F.broadcast(bitmaps), "bucket", "left").withColumn("marked", marked)
+    return tested.where("marked").select(*docs.columns), tested.where("NOT marked").select(*docs.columns)
+
+
 def _blocks(sets: Column, shingles: Column) -> Column:
     return F.greatest(F.ceil(sets / F.lit(BLOCK_SETS)), F.ceil(shingles / F.lit(BLOCK_SHINGLES)))
 
@@ -275,7 +296,7 @@ def _links(docs: DataFrame, clusters: DataFrame, classes: DataFrame) -> DataFram
     sizes = sized.groupBy("component").agg(
         _blocks(F.count(F.lit(1)), F.sum("n")).alias("blocks"), F.min_by("node", F.xxhash64("node")).alias("pivot"))
     members = clusters.join(sizes, "component").select(F.col("node").alias("id"), "component", "blocks", "pivot")
-    sets = map_batches(docs.join(members.hint("merge"), "id").select("id", "text", "component", "blocks", "pivot"),
+    sets = map_batches(_split(docs, clusters.select(F.col("node").alias("id")))[0].join(members.hint("merge"), "id").select("id", "text", "component", "blocks", "pivot"),
                        "id bigint, component bigint, blocks bigint, pivot bigint, shingles binary", _shingle_sets)
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     placed = sets.withColumn("own", own).withColumn("block", F.explode(F.when(F.col("id") == F.col("pivot"), _numbers(F.col("blocks"))).otherwise(F.array("own"))))
@@ -317,11 +338,16 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     keys = common.column("shingle").to_numpy().view(np.uint64)
     order = np.argsort(keys)
     shipped = spark.sparkContext.broadcast((keys[order], common.column("n").to_numpy()[order]))
-    described = map_batches(docs, "id bigint, n bigint, name bigint, subsets array<bigint>, rare array<bigint>", _describe(shipped, small_boundary(sizes)))
-    sets = stored(described, "sets")
+    describe = _describe(shipped, small_boundary(sizes))
+
+    def described(rows: DataFrame) -> DataFrame:
+        return map_batches(rows, "id bigint, n bigint, name bigint, subsets array<bigint>, rare array<bigint>", describe)
+
+    sets = stored(described(docs).select("id", "n", "name"), "sets")
     classes = stored(sets.where("n > 0").groupBy("name", "n").agg(F.min("id").alias("leader")), "classes")
-    leaders = sets.join(classes.select(F.col("leader").alias("id")).hint("merge"), "id", "left_semi")
-    clusters = stored(connected_components(_candidate_links(leaders)), "clusters")
+    copies, others = _split(docs, sets.join(classes, ["name", "n"]).where("id != leader").select("id"))
+    leaders = described(copies).join(classes.select(F.col("leader").alias("id")).hint("merge"), "id", "left_semi")
+    clusters = stored(connected_components(_candidate_links(leaders.unionByName(described(others)))), "clusters")
     found = connected_components(_links(docs, clusters, classes))
     named = classes.join(found, F.col("leader") == F.col("node"), "left").select("name", "n", F.coalesce("component", "leader").alias("found"))
     out = sets.select("id", "n", "name").join(named, ["name", "n"], "left")

@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import defaultdict
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -21,7 +22,7 @@ from snapdelta.llm.lines import drop_repeated_lines
 from snapdelta.llm.quality import grade_documents, train_grades
 from snapdelta.llm.repeats import drop_repeated_passages
 from snapdelta.llm.similar import _candidate_links, _candidates, _describe, group_similar, small_boundary
-from snapdelta.session import fresh_dir
+from snapdelta.session import fresh_dir, shared_dir
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 NO_COMMON = SimpleNamespace(value=(np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)))
@@ -114,6 +115,20 @@ def test_a_common_passage_does_not_tie_unlike_texts(spark):
     assert tied == {0, *range(60, 120)}
 
 
+@pytest.mark.parametrize("id_bits", [similar.ID_BITS, 2])
+def test_grouping_keeps_no_shingles_on_disk(spark, monkeypatch, id_bits):
+    """Made-up texts with a copy and a near copy; ids that share a bit change nothing."""
+    monkeypatch.setattr(similar, "ID_BITS", id_bits)
+    texts = [" ".join(f"t{i}x{k}" for k in range(1000)) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[7], texts[9] + " end"])), "doc_id bigint, text string")
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(folder.rglob("*.parquet"))
+    group = {r["doc_id"]: r["component_id"] for r in group_similar(docs).collect()}
+    assert group == {i: i for i in range(200)} | {200: 7, 201: 9}
+    stored = sum(p.stat().st_size for p in set(folder.rglob("*.parquet")) - before if p.is_file())
+    assert stored < 200_000  # the texts have as many shingles
+
+
 def test_boundary_follows_the_cost():
     assert small_boundary({}) == 0
     assert 3 <= small_boundary({n: 10 for n in range(1, 33)}) <= 8
