@@ -19,6 +19,16 @@ def test_archive_ends_a_run_when_copies_change(spark):
     assert archive.archive_rows(snaps.where("false")).count() == 0
 
 
+def test_archive_of_calendar_dates(spark):
+    """Copies that return to an earlier number start another run; an empty text is not a missing one."""
+    days = {dt.date(2025, 3, 1): ["", None], dt.date(2025, 3, 8): ["", "", None], dt.date(2025, 3, 15): ["", None, None], None: ["", None]}
+    snaps = spark.createDataFrame([(day, x, 1) for day, found in days.items() for x in found], "day date, x string, y int")
+    assert normalise(archive.archive_rows(snaps, "day").collect()) == normalise([
+        (20250301, 20250308, 1, "", 1), (20250308, 20250315, 2, "", 1), (20250315, None, 1, "", 1),
+        (20250301, 20250315, 1, None, 1), (20250315, None, 2, None, 1),
+    ])
+
+
 def test_every_snapshot_is_restored(spark):
     folder = data_dir("odd")
     snaps = tables.registry(spark, folder)

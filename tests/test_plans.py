@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapdelta.entities import ROOT
-from snapdelta.plans import feeds, mesh, registry
+from snapdelta.plans import archive, feeds, mesh, registry
 from snapdelta.sources import tables
 from tests.helpers import data_dir, normalise
 
@@ -43,6 +43,12 @@ def test_table_diff_shuffles_twice(spark, no_broadcast):
     assert _plan(mesh.diff_by_table(spark, data_dir("sf0.01"))).count("Exchange hashpartitioning") == 2
 
 
+def test_archive_shuffles_counted_rows_once(spark, no_broadcast):
+    plan = _plan(archive.archive_rows(tables.registry(spark, data_dir("sf0.01"))))
+    assert plan.count("Exchange") == 1
+    assert "partial_count(1)" in plan.split("Exchange")[1]
+
+
 def test_full_feed_reads_one_date(spark, no_broadcast):
     folder = data_dir("sf0.01")
     snaps = tables.registry(spark, folder)
