snapshot_profile: compare whole rows only where an establishment occurs twice

Symptom: The profile of the snapshot dates shuffled 161 MB for a 0.04 GB registry table and returned 12 rows.
Evidence: Every distinct row was shuffled whole to count repeats (105 MB), then once for each of the three distinct counts (55 MB).
Fix: A row can only repeat another one if its establishment key occurs again on the same date. Keys are counted first, and a small broadcast of marks, limited to some 10 MB, sets all other rows aside before they are shuffled. Companies and head offices come from one count by company, and the count by establishment serves twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 377 -> 296 s, shuffle 1.68 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.83 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 738 -> 202 MB; at 6 GB of input CPU 1241 -> 1043 s, shuffle 10.30 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 4.99 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 738 -> 673 MB; with hot keys, at 1 GB of input CPU 265 -> 292 s, shuffle 1.57 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.79 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 604 -> 168 MB.

@@ -17,6 +17,7 @@ from snapdelta.operators import changes
 from snapdelta.operators.catalog import collect_dates, date_row_counts, latest_date, previous_date
 from snapdelta.operators.dedup import dedup_by_key
 from snapdelta.operators.enrich import attach_external_id
+from snapdelta.operators.membership import possibly_repeated
 from snapdelta.operators.pairing import IS_LAST, pair_tagged
 from snapdelta.plans.feeds import entity_rows_of, for_each_entity
 from snapdelta.session import fresh_dir
@@ -225,21 +226,31 @@ def crosswalk_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored date: rows, distinct companies and establishments and dirt
-    counts.  Distinct full rows are counted first (NULL equal to NULL), so
-    repeats collapse map-side before the per-date aggregate."""
+    counts.  Only rows whose establishment key occurs again on their date can
+    repeat another row, so no others are compared as a whole (NULL equal to NULL)."""
     snaps = tables.registry(spark, tables_dir).where(F.col(DATE).isNotNull())
-    distinct_rows = snaps.groupBy(*REGISTRY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    n = F.col("n")
-    return distinct_rows.groupBy(DATE).agg(
-        F.sum(n).cast("bigint").alias("rows"),
-        F.count_distinct("num_cpfcnpj").alias("companies"),
-        F.count_distinct("num_cpfcnpj14").alias("establishments"),
-        F.coalesce(F.sum(F.when(F.col("num_cpfcnpj14").isNull(), n)), F.lit(0)).cast("bigint").alias("null_key_rows"),
-        F.coalesce(F.sum(F.when(F.col("des_nome_cliente_razao_social").isNull(), n)), F.lit(0))
-        .cast("bigint")
-        .alias("null_name_rows"),
-        (F.sum(n) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
-        F.count_distinct(F.when(F.col("filial") == "0001", F.col("num_cpfcnpj"))).alias("head_offices"),
+    company, branch, n = "num_cpfcnpj", "num_cpfcnpj14", F.col("n")
+    per_company = snaps.groupBy(DATE, company).agg(
+        F.bool_or(F.coalesce(F.col("filial") == "0001", F.lit(False))).alias("head_office"),
+        F.count_if(F.col("des_nome_cliente_razao_social").isNull()).alias("unnamed"),
+    )
+    companies = per_company.groupBy(DATE).agg(
+        F.count(company).alias("companies"),
+        F.sum("unnamed").alias("null_name_rows"),
+        F.count_if(F.col(company).isNotNull() & F.col("head_office")).alias("head_offices"),
+    )
+    # These counts are shuffled once and serve twice.
+    per_branch = snaps.groupBy(DATE, branch).agg(F.count(F.lit(1)).alias("n"))
+    branches = per_branch.groupBy(DATE).agg(
+        F.sum(n).alias("rows"),
+        F.count(branch).alias("establishments"),
+        F.coalesce(F.sum(F.when(F.col(branch).isNull(), n)), F.lit(0)).alias("null_key_rows"),
+    )
+    variants = possibly_repeated(snaps, [DATE, branch], per_branch).groupBy(*REGISTRY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    repeats = variants.groupBy(DATE).agg(F.sum(n - 1).alias("repeated_rows"))
+    return branches.join(companies, DATE).join(repeats, DATE, "left").select(
+        DATE, "rows", "companies", "establishments", "null_key_rows", "null_name_rows",
+        F.coalesce("repeated_rows", F.lit(0)).alias("repeated_rows"), "head_offices",
     )
 
 
