conflicting_duplicates: shuffle only rows whose establishment occurs twice

Symptom: Finding the few establishments with conflicting rows shuffled 128 MB for a 0.04 GB registry table.
Evidence: Every distinct row was shuffled whole (105 MB) and then counted by date and establishment (23 MB), though most establishments occur once on a date and cannot conflict.
Fix: Hashes of date and establishment are counted first. A small broadcast of marks, limited to some 10 MB, then sets aside all rows that are alone with their key before anything else is shuffled. The rows left are compared in full as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 281 -> 203 s, shuffle 1.32 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.54 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 967 -> 704 s, shuffle 7.95 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 3.24 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 738 -> 575 MB; with hot keys, at 1 GB of input CPU 228 -> 197 s, shuffle 1.26 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.50 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 403 -> 152 MB.

@@ -133,10 +133,11 @@ def roots_without_head_office(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def conflicting_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Establishment keys repeated on one date with different contents."""
+    """Establishment keys repeated on one date with different contents.  Rows
+    whose key occurs once on their date are set aside before any shuffle."""
     snaps = tables.registry(spark, tables_dir)
     rows = snaps.where(F.col(DATE).isNotNull() & F.col("num_cpfcnpj14").isNotNull())
-    variants = rows.groupBy(*REGISTRY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    variants = possibly_repeated(rows, [DATE, "num_cpfcnpj14"]).groupBy(*REGISTRY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_key = variants.groupBy(DATE, "num_cpfcnpj14").agg(
         F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("variants")
     )

@@ -45,6 +45,9 @@ def test_repeated_registry_rows(spark, no_adaptive):
         ("20250301", 4, 1, 2, 0, 1, 1, 1), ("20250308", 4, 2, 1, 3, 0, 1, 1), ("", 1, 0, 0, 1, 1, 0, 0),
     ])
     assert {kind for _, kind in profile.dtypes[1:]} == {"bigint"}
+    conflicts = registry.conflicting_duplicates(spark, folder)
+    assert normalise(conflicts.collect()) == normalise([("20250301", "1a", 3, 2)])
     # The counts of establishments are shuffled once, and whole rows only if they have a mark.
-    plan = profile._jdf.queryExecution().executedPlan().toString()
-    assert "ReusedExchange" in plan and "getbit(_marks" in plan
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (profile, conflicts)]
+    assert "ReusedExchange" in plans[0]
+    assert all("getbit(_marks" in plan for plan in plans)
